@@ -13,13 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetlens.functions.text import WHITE_SPACE, as_col, strip_space
+from sheetlens.functions.text import WHITE_SPACE_CHARS, as_col, strip_space
 
 # A plain decimal number: optional sign, digits, optional fraction.
 PLAIN_NUMBER = "^[+-]?[0-9]+(\\.[0-9]+)?$"
 
 # Currency symbols and the thousands separator dropped before reading money.
-MONEY_SYMBOLS = "[$€£₹¥,]"
+MONEY_SYMBOLS = "$€£₹¥,"
 
 # Yes/no words (compared trimmed and lower-cased).
 TRUE_WORDS = ("true", "yes", "y", "1")
@@ -40,19 +40,20 @@ def read_plain_number(c: Column | str) -> Column:
 
 def parse_money(c: Column | str) -> Column:
     """'$1,234.50', ' £ 12 ', '€3' -> number; placeholders and junk -> null."""
-    stripped = F.regexp_replace(as_col(c), f"{MONEY_SYMBOLS}|{WHITE_SPACE}", "")
+    stripped = F.translate(as_col(c), MONEY_SYMBOLS + WHITE_SPACE_CHARS, "")
     return read_plain_number(stripped)
 
 
 def parse_percent(c: Column | str) -> Column:
     """'23.4%', '23 %', '23.4' -> 0.234; '#DIV/0!', 'n/a' -> null."""
-    return read_plain_number(strip_space(F.regexp_replace(as_col(c), "%", ""))) / F.lit(100.0)
+    return read_plain_number(strip_space(F.translate(as_col(c), "%", ""))) / F.lit(100.0)
 
 
 def parse_bool(c: Column | str) -> Column:
     """true/yes/y/1 -> true, false/no/n/0 -> false (trimmed, any case); else null."""
-    word = F.lower(strip_space(c))
-    return F.when(word.isin(*TRUE_WORDS), F.lit(True)).when(word.isin(*FALSE_WORDS), F.lit(False))
+    words = F.create_map(*[x for w in TRUE_WORDS for x in (F.lit(w), F.lit(True))],
+                         *[x for w in FALSE_WORDS for x in (F.lit(w), F.lit(False))])
+    return F.try_element_at(words, F.lower(strip_space(c)))
 
 
 def finite(c: Column | str) -> Column:
@@ -78,6 +79,9 @@ class DateFormat:
     def parse(self, c: Column | str) -> Column:
         """The text as ``timestamp_ntz`` when it is a real date/time in this layout."""
         col = as_col(c)
+        if self.hour is None:
+            # Date-only layouts: the strict date parser rejects impossible dates.
+            return F.when(col.rlike(self.regex), F.try_to_date(col, self.name).cast("timestamp_ntz"))
 
         def part(group: int | None) -> Column:
             if group is None:
@@ -104,12 +108,19 @@ DATE_FORMATS = (
 )
 
 
-def parse_date(c: Column | str, formats: tuple[DateFormat, ...] = DATE_FORMATS) -> Column:
-    """Trimmed text read in the first layout that matches it as a real date/time."""
-    text = strip_space(c)
+def parse_date_text(text: Column | str, formats: tuple[DateFormat, ...] = DATE_FORMATS) -> Column:
+    """Already trimmed text read in the first layout that matches it as a real date/time.
+
+    Pass a column reference: the text is tested against every layout.
+    """
     return F.coalesce(*[fmt.parse(text) for fmt in formats])
 
 
+def parse_date(c: Column | str, formats: tuple[DateFormat, ...] = DATE_FORMATS) -> Column:
+    """Text trimmed, then read in the first layout that matches it as a real date/time."""
+    return parse_date_text(strip_space(c), formats)
+
+
 def month_key(c: Column | str) -> Column:
     """Calendar month as 'yyyy-MM'."""
     return F.date_format(as_col(c), "yyyy-MM")

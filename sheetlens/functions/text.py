@@ -9,10 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space characters (Java regex class): tab, line feed, vertical
-# tab, form feed, carriage return, space, NEL, no-break space, ogham space,
-# en quad .. hair space, line and paragraph separators, narrow no-break
-# space, medium mathematical space, ideographic space.
+# Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, NEL, no-break space, ogham space, en quad .. hair
+# space, line and paragraph separators, narrow no-break space, medium
+# mathematical space, ideographic space.  As a plain string (for trim and
+# translate, which need no regex) and as a Java regex class.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 WHITE_SPACE = (
     "[\\t\\n\\x0B\\f\\r \\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}"
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
@@ -31,7 +37,7 @@ def as_col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (not only ASCII)."""
-    return F.regexp_replace(as_col(c), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.btrim(as_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def collapse_space(c: Column | str) -> Column:

@@ -10,11 +10,19 @@ when one sheet holds most of the rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetlens.functions.parse import finite, parse_bool, parse_date, parse_money, parse_percent
-from sheetlens.functions.text import clean_text, formula_guard, truncate
+from sheetlens.functions.parse import (
+    finite,
+    parse_bool,
+    parse_date,
+    parse_date_text,
+    parse_money,
+    parse_percent,
+)
+from sheetlens.functions.text import clean_text, formula_guard, null_placeholders, strip_space, truncate
 from sheetlens.plans import sqltext as q
 from sheetlens.sources.tables import ORDER_COLUMNS, read_table
 
@@ -35,16 +43,25 @@ TYPED_COLUMNS = (
 
 
 def type_rows(raw: DataFrame) -> DataFrame:
-    """Typed projection of raw order rows (no de-duplication)."""
-    return raw.select(
+    """Typed projection of raw order rows (no de-duplication).
+
+    Text is trimmed in a first projection and parsed in a second one, so each
+    cell is trimmed once even though the parsers test it several times.
+    """
+    trimmed = raw.select(
+        "upload_id", "line_no", "quantity", "revenue", "cost", "discount", "received_at",
+        *[strip_space(c).alias(c) for c in (*ORDER_TEXT, "order_date", "margin", "returned")],
+        "unit_price",
+    )
+    return trimmed.select(
         "upload_id",
         "line_no",
-        clean_text("order_id").alias("order_id"),
-        parse_date("order_date").alias("order_ts"),
-        clean_text("region").alias("region"),
-        clean_text("product_category").alias("product_category"),
-        clean_text("product").alias("product"),
-        clean_text("sku").alias("sku"),
+        null_placeholders("order_id").alias("order_id"),
+        parse_date_text("order_date").alias("order_ts"),
+        null_placeholders("region").alias("region"),
+        null_placeholders("product_category").alias("product_category"),
+        null_placeholders("product").alias("product"),
+        null_placeholders("sku").alias("sku"),
         "quantity",
         parse_money("unit_price").alias("unit_price"),
         finite("revenue").alias("revenue"),
@@ -52,8 +69,8 @@ def type_rows(raw: DataFrame) -> DataFrame:
         parse_percent("margin").alias("margin_rate"),
         "discount",
         parse_bool("returned").alias("returned"),
-        clean_text("sales_rep").alias("sales_rep"),
-        clean_text("notes").alias("notes"),
+        null_placeholders("sales_rep").alias("sales_rep"),
+        null_placeholders("notes").alias("notes"),
         "received_at",
     )
 
@@ -84,8 +101,31 @@ def quarantined_orders(raw: DataFrame) -> DataFrame:
     )
 
 
+# Typed order tables kept for the life of a session, keyed by source folder.
+_SHARED: dict[tuple[int, str], DataFrame] = {}
+
+
 def load_typed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return typed_orders(read_table(spark, tables_dir, "retail_rows"))
+    """The typed order table of a folder, computed once per session and shared.
+
+    Most reports start from the typed table, so it is persisted (memory, then
+    local disk) the first time a report needs it; lost blocks are recomputed
+    from the source files.  Call ``release_typed_orders`` after the source
+    files change.
+    """
+    key = (id(spark), tables_dir.rstrip("/"))
+    table = _SHARED.get(key)
+    if table is None:
+        table = typed_orders(read_table(spark, tables_dir, "retail_rows")).persist(StorageLevel.MEMORY_AND_DISK)
+        _SHARED[key] = table
+    return table
+
+
+def release_typed_orders(spark: SparkSession, tables_dir: str | None = None) -> None:
+    """Drop shared typed tables of this session (all, or one folder's)."""
+    for key in list(_SHARED):
+        if key[0] == id(spark) and (tables_dir is None or key[1] == tables_dir.rstrip("/")):
+            _SHARED.pop(key).unpersist()
 
 
 def write_typed_orders(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
@@ -102,19 +142,22 @@ def write_typed_orders(spark: SparkSession, tables_dir: str, out_dir: str) -> di
 
 def type_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed order table."""
-    return load_typed_orders(spark, tables_dir)
+    return typed_orders(read_table(spark, tables_dir, "retail_rows"))
 
 
 TYPE_ORDERS_SQL = q.typed_orders_select()
 
 
+def normalize_frame(df: DataFrame) -> DataFrame:
+    """Every text column trimmed, then '', 'nan' and 'None' turned into null."""
+    text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    trimmed = df.select(*[strip_space(c).alias(c) if c in text else F.col(c) for c in df.columns])
+    return trimmed.select(*[null_placeholders(c).alias(c) if c in text else F.col(c) for c in df.columns])
+
+
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw order rows with every text cell trimmed and placeholders nulled."""
-    raw = read_table(spark, tables_dir, "retail_rows")
-    return raw.select(*[
-        clean_text(f.name).alias(f.name) if f.dataType.simpleString() == "string" else F.col(f.name)
-        for f in raw.schema.fields
-    ])
+    return normalize_frame(read_table(spark, tables_dir, "retail_rows"))
 
 
 NORMALIZE_TEXT_SQL = "SELECT " + ", ".join(

@@ -23,6 +23,11 @@ from sheetlens.functions.parse import month_key, month_start
 from sheetlens.operators.quantiles import exact_percentiles
 
 
+def scalar(one_row: DataFrame):
+    """The single value of a one-row, one-column aggregate (a small driver-side result)."""
+    return one_row.first()[0]
+
+
 def _sum0(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0.0)).cast("double")
 
@@ -61,9 +66,9 @@ def category_pivot(df: DataFrame, category: str, measure: str, top_n: int = 10)
         F.avg(measure).alias(f"mean_{measure}"),
         F.count(measure).alias(f"count_{measure}"),
     )
-    total = df.agg(F.sum(measure).alias("_total"))
+    total = scalar(df.agg(F.sum(measure).cast("double")))
     top = _rank_rows(
-        grouped.crossJoin(F.broadcast(total)),
+        grouped.withColumn("_total", F.lit(total).cast("double")),
         [F.col(f"sum_{measure}").desc(), F.col(category).asc_nulls_last()],
         top_n,
     )
@@ -96,9 +101,9 @@ def month_pivot(df: DataFrame, date_col: str, measure: str) -> DataFrame:
 def record_count_pivot(df: DataFrame, category: str, top_n: int = 10) -> DataFrame:
     """Rows per category with their share of all rows, top n by count."""
     grouped = df.groupBy(category).agg(F.count("*").alias("record_count"))
-    total = df.agg(F.count("*").alias("_rows"))
+    total = scalar(df.agg(F.count("*")))
     top = _rank_rows(
-        grouped.crossJoin(F.broadcast(total)),
+        grouped.withColumn("_rows", F.lit(total)),
         [F.col("record_count").desc(), F.col(category).asc_nulls_last()],
         top_n,
     )
@@ -184,8 +189,9 @@ def performers(df: DataFrame, category: str, measure: str) -> DataFrame:
 def segments(df: DataFrame, dimensions: Sequence[str], measure: str, n: int = 5) -> DataFrame:
     """Per dimension: top n categories by total, with average, records and shares.
 
-    All dimensions and the grand total come from one grouping-sets aggregate,
-    so the table is scanned and shuffled once.
+    All dimensions and the grand total come from one grouping-sets aggregate
+    (one scan and one shuffle); the grand-total row is read back as two
+    scalars.
     """
     sets = [[d] for d in dimensions] + [[]]
     gid = F.grouping_id(*dimensions)
@@ -197,9 +203,8 @@ def segments(df: DataFrame, dimensions: Sequence[str], measure: str, n: int = 5)
         gid.alias("_gid"),
     )
     width = len(dimensions)
-    grand = grouped.where(F.col("_gid") == (1 << width) - 1).select(
-        F.col("total").alias("_R"), F.col("rows").alias("_n")
-    )
+    grand_row = grouped.where(F.col("_gid") == (1 << width) - 1).select("total", "rows").first()
+    r_total, n_rows = grand_row[0], grand_row[1]
     parts = []
     for i, d in enumerate(dimensions):
         mask = ((1 << width) - 1) ^ (1 << (width - 1 - i))
@@ -213,7 +218,7 @@ def segments(df: DataFrame, dimensions: Sequence[str], measure: str, n: int = 5)
     for p in parts[1:]:
         cats = cats.unionByName(p)
     ranked = _rank_rows(cats, [F.col("total").desc(), F.col("category").asc()], n, partition=["dimension"])
-    out = ranked.crossJoin(F.broadcast(grand))
+    out = ranked.withColumn("_R", F.lit(r_total).cast("double")).withColumn("_n", F.lit(n_rows).cast("bigint"))
     return out.select(
         "dimension", "category", "total", "average", "record_count",
         F.when(F.col("_R") > 0, F.lit(100.0) * F.col("total") / F.col("_R")).otherwise(F.lit(0.0)).alias(

@@ -63,20 +63,19 @@ def _explode(wide: DataFrame, cols: Sequence[str], fields: dict[str, str], extra
 def column_profile(df: DataFrame) -> DataFrame:
     """Type, non-null, missing and distinct counts per column, all from one aggregate."""
     cols = df.columns
-    wide = df.agg(F.count("*").alias("_rows"), *[
+    wide = df.agg(*[
         e for c in cols for e in (
             F.count(present(df, c)).alias(f"{c}__non_null"),
+            (F.count("*") - F.count(present(df, c))).alias(f"{c}__missing"),
             F.count_distinct(present(df, c)).alias(f"{c}__distinct_values"),
         )
     ])
     long = _explode(
-        wide, cols, {"non_null": "bigint", "distinct_values": "bigint"},
+        wide, cols, {"non_null": "bigint", "missing": "bigint", "distinct_values": "bigint"},
         {c: {"data_type": type_name(df, c)} for c in cols},
     )
-    rows = wide.select("_rows")
-    return long.crossJoin(F.broadcast(rows)).select(
-        "column_name", F.col("position").cast("int"), "data_type", "non_null",
-        (F.col("_rows") - F.col("non_null")).alias("missing"), "distinct_values",
+    return long.select(
+        "column_name", F.col("position").cast("int"), "data_type", "non_null", "missing", "distinct_values",
     ).orderBy("position")
 
 

@@ -222,9 +222,9 @@ def iqr_outlier_report(df: DataFrame, cols: Sequence[str], min_values: int = 8,
 def cap_plan(df: DataFrame, cols: Sequence[str], max_share: float = 0.05) -> DataFrame:
     """Per column: fences, outliers and whether capping applies (share of all rows)."""
     f = iqr_fences(df, cols)
-    rows = df.agg(F.count("*").alias("_rows"))
-    capped = (F.col("q3") - F.col("q1") != 0) & (F.col("outliers") > 0) & (F.col("outliers") <= max_share * F.col("_rows"))
-    return f.crossJoin(F.broadcast(rows)).select(
+    rows = df.count()
+    capped = (F.col("q3") - F.col("q1") != 0) & (F.col("outliers") > 0) & (F.col("outliers") <= max_share * F.lit(rows))
+    return f.select(
         "column_name", "q1", "q3", "lower", "upper", "outliers", F.coalesce(capped, F.lit(False)).alias("capped")
     )
 

@@ -91,61 +91,60 @@ def dataset_overview(df: DataFrame) -> DataFrame:
     )
 
 
-def _text(df: DataFrame, c: str) -> Column:
-    return F.col(c).cast("string")
-
-
-def _bool_facts(df: DataFrame, c: str) -> list[Column]:
-    word = F.lower(strip_space(_text(df, c)))
-    facts = [F.max(F.when(word == w, 1).otherwise(0)).alias(f"{c}__w_{i}") for i, w in enumerate(BOOL_WORDS)]
-    facts.append(F.max(F.when(word.isNotNull() & ~word.isin(*BOOL_WORDS), 1).otherwise(0)).alias(f"{c}__w_other"))
-    return facts
-
-
-def _bool_like(c: str) -> Column:
-    seen = sum((F.col(f"{c}__w_{i}") for i in range(len(BOOL_WORDS))), F.lit(0))
-    return (F.col(f"{c}__w_other") == 0) & (seen >= 1) & (seen <= 2)
-
-
 def column_facts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """One row per column with the rates role detection uses (one aggregate)."""
+    """One row per column with the rates role detection uses.
+
+    The table is turned into one (column, text) row per cell, each cell is
+    trimmed and lower-cased once, and a single group-by on the column name
+    computes every rate (map-side combined, so the shuffle carries one small
+    row per column per task).  Exact distinct counts of the text columns come
+    from a second group-by on (column, text).
+    """
     cols = list(cols or df.columns)
-    exprs = [F.count("*").alias("_rows")]
-    for c in cols:
-        t = type_name(df, c)
-        v = F.col(c) if t != "double" else F.when(~F.isnan(c), F.col(c))
-        text = v.cast("string")
-        exprs += [F.count(v).alias(f"{c}__nonnull"), *_bool_facts(df, c)]
-        if t == "string":
-            trimmed = strip_space(text)
-            exprs += [
-                F.count(F.when(text.rlike(PERCENT_PATTERN), 1)).alias(f"{c}__pct_hits"),
-                F.count(F.when(text.rlike(CURRENCY_PATTERN), 1)).alias(f"{c}__cur_hits"),
-                F.count(parse_money(text)).alias(f"{c}__money_ok"),
-                F.count_distinct(text).alias(f"{c}__distinct"),
-                *[F.count(fmt.parse(trimmed)).alias(f"{c}__date_{i}") for i, fmt in enumerate(DATE_FORMATS)],
-                F.count(read_plain_number(trimmed)).alias(f"{c}__plain_ok"),
-            ]
-    wide = df.agg(*exprs)
-    rows = []
+    cells = []
     for i, c in enumerate(cols):
         t = type_name(df, c)
-        is_text = t == "string"
-        zero = F.lit(None).cast("bigint")
-        fields = [
-            F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), F.lit(t).alias("data_type"),
-            F.col("_rows").alias("rows"), F.col(f"{c}__nonnull").alias("nonnull"), _bool_like(c).alias("bool_like"),
-            (F.col(f"{c}__pct_hits") if is_text else zero).alias("pct_hits"),
-            (F.col(f"{c}__cur_hits") if is_text else zero).alias("cur_hits"),
-            (F.col(f"{c}__money_ok") if is_text else zero).alias("money_ok"),
-            (F.col(f"{c}__distinct") if is_text else zero).alias("distinct"),
-            (F.col(f"{c}__plain_ok") if is_text else zero).alias("plain_ok"),
-            F.array(*[(F.col(f"{c}__date_{j}") if is_text else zero) for j in range(len(DATE_FORMATS))]).alias(
-                "date_ok"
-            ),
-        ]
-        rows.append(F.struct(*fields))
-    return wide.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+        v = F.col(f"`{c}`") if t != "double" else F.when(~F.isnan(F.col(f"`{c}`")), F.col(f"`{c}`"))
+        cells.append(F.struct(F.lit(c).alias("column_name"), F.lit(t == "string").alias("is_text"),
+                              v.cast("string").alias("t")))
+    long = df.select(F.explode(F.array(*cells)).alias("x")).select("x.*")
+    long = long.select("column_name", "is_text", "t", strip_space("t").alias("s"))
+    long = long.select("column_name", "is_text", "t", "s", F.lower("s").alias("w"))
+    text, trimmed, word, is_text = F.col("t"), F.col("s"), F.col("w"), F.col("is_text")
+
+    def when_text(cond: Column) -> Column:
+        return F.count(F.when(is_text & cond, 1))
+
+    facts = long.groupBy("column_name").agg(
+        F.count("*").alias("rows"),
+        F.count(text).alias("nonnull"),
+        F.collect_set(F.when(word.isin(*BOOL_WORDS), word)).alias("_words"),
+        F.max(F.when(word.isNotNull() & ~word.isin(*BOOL_WORDS), 1).otherwise(0)).alias("_other"),
+        when_text(text.rlike(PERCENT_PATTERN)).alias("pct_hits"),
+        when_text(text.rlike(CURRENCY_PATTERN)).alias("cur_hits"),
+        when_text(parse_money(text).isNotNull()).alias("money_ok"),
+        when_text(read_plain_number(trimmed).isNotNull()).alias("plain_ok"),
+        F.array(*[when_text(fmt.parse(trimmed).isNotNull()) for fmt in DATE_FORMATS]).alias("date_ok"),
+    )
+    text_cols = [c for c in cols if type_name(df, c) == "string"]
+    distinct = (
+        long.where(is_text & text.isNotNull()).groupBy("column_name", "t").agg(F.lit(1).alias("_one"))
+        .groupBy("column_name").agg(F.count("*").alias("distinct"))
+    )
+    names = df.sparkSession.createDataFrame(
+        [(c, i + 1, type_name(df, c)) for i, c in enumerate(cols)], "column_name string, position int, data_type string"
+    )
+    out = names.join(facts, "column_name", "left").join(distinct, "column_name", "left")
+    seen = F.size("_words")
+    text_only = F.col("data_type") == "string"
+    return out.select(
+        "column_name", "position", "data_type", "rows", "nonnull",
+        ((F.col("_other") == 0) & (seen >= 1) & (seen <= 2)).alias("bool_like"),
+        *[F.when(text_only, F.col(k)).alias(k) for k in ("pct_hits", "cur_hits", "money_ok")],
+        F.when(text_only, F.coalesce("distinct", F.lit(0))).cast("bigint").alias("distinct"),
+        F.when(text_only, F.col("plain_ok")).alias("plain_ok"),
+        "date_ok",
+    )
 
 
 def _name_has(words: Sequence[str]) -> Column:

@@ -113,15 +113,16 @@ def apply_fills(df: DataFrame, fills: dict[str, object]) -> DataFrame:
     return df.select(*out)
 
 
-def fill_forward_back(df: DataFrame, group_col: str, order_col: str, value_col: str,
+def fill_forward_back(df: DataFrame, group_col: str, order_col: str, value_cols: str | Sequence[str],
                       partitions: int | None = None) -> DataFrame:
-    """Fill nulls of ``value_col`` from the previous non-null row of the same group, else the next.
+    """Fill nulls of each value column from the previous non-null row of the same group, else the next.
 
     Rows are range-partitioned on (group, order), so one large group is split
     over many tasks.  Each task fills within its own slice; a small table of
     per-slice first/last values then carries values across slice borders.
-    Adds ``{value_col}_filled``.
+    All value columns share the one repartition; each gets ``{col}_filled``.
     """
+    cols = [value_cols] if isinstance(value_cols, str) else list(value_cols)
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -131,29 +132,39 @@ def fill_forward_back(df: DataFrame, group_col: str, order_col: str, value_col:
         .checkpoint()
     )
     part = ["_slice", group_col]
-    before = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(*part).orderBy(order_col).rowsBetween(0, Window.unboundedFollowing)
-    local = (
-        sliced.withColumn("_ffill", F.last(value_col, ignorenulls=True).over(before))
-        .withColumn("_bfill", F.first(value_col, ignorenulls=True).over(after))
-    )
-    present = F.col(value_col).isNotNull()
-    ends = sliced.groupBy(*part).agg(
-        F.min_by(F.when(present, F.col(value_col)), F.when(present, F.col(order_col))).alias("_first_v"),
-        F.max_by(F.when(present, F.col(value_col)), F.when(present, F.col(order_col))).alias("_last_v"),
-    )
-    earlier = Window.partitionBy(group_col).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(group_col).orderBy("_slice").rowsBetween(1, Window.unboundedFollowing)
-    carries = ends.select(
-        *part,
-        F.last("_last_v", ignorenulls=True).over(earlier).alias("_carry_in"),
-        F.first("_first_v", ignorenulls=True).over(later).alias("_carry_back"),
-    )
+    # Both directions are running frames (a frame reaching to the end of the
+    # partition would be recomputed for every row).
+    before = Window.partitionBy(*part).orderBy(F.col(order_col).asc()).rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy(*part).orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    local = sliced
+    for c in cols:
+        local = local.withColumn(f"_ff_{c}", F.last(c, ignorenulls=True).over(before))
+    for c in cols:
+        local = local.withColumn(f"_bf_{c}", F.last(c, ignorenulls=True).over(after))
+    ends_exprs = []
+    for c in cols:
+        present = F.col(c).isNotNull()
+        ends_exprs += [
+            F.min_by(F.when(present, F.col(c)), F.when(present, F.col(order_col))).alias(f"_first_{c}"),
+            F.max_by(F.when(present, F.col(c)), F.when(present, F.col(order_col))).alias(f"_last_{c}"),
+        ]
+    ends = sliced.groupBy(*part).agg(*ends_exprs)
+    earlier = Window.partitionBy(group_col).orderBy(F.col("_slice").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(group_col).orderBy(F.col("_slice").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carries = ends.select(*part, *[
+        F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_in_{c}") for c in cols
+    ]).join(ends.select(*part, *[
+        F.last(f"_first_{c}", ignorenulls=True).over(later).alias(f"_back_{c}") for c in cols
+    ]), part)
     if carries.count() <= 1_000_000:
         carries = F.broadcast(carries)
     joined = local.join(carries, part, "left")
-    filled = F.coalesce(F.col(value_col), "_ffill", "_carry_in", "_bfill", "_carry_back")
-    return joined.withColumn(f"{value_col}_filled", filled).drop("_slice", "_ffill", "_bfill", "_carry_in", "_carry_back")
+    for c in cols:
+        joined = joined.withColumn(
+            f"{c}_filled", F.coalesce(F.col(c), f"_ff_{c}", f"_in_{c}", f"_bf_{c}", f"_back_{c}")
+        )
+    helpers = ["_slice"] + [f"_{k}_{c}" for c in cols for k in ("ff", "bf", "in", "back")]
+    return joined.drop(*helpers)
 
 
 def _fix_column(role: str, c: str) -> Column | None:
@@ -257,10 +268,10 @@ def clean_table(df: DataFrame, keys: Sequence[str] = (), group_col: str | None =
             t = current.schema[r["column_name"]].dataType.simpleString()
             fills[r["column_name"]] = (r["fill_value"] == "true") if t == "boolean" else r["fill_value"]
     current = apply_fills(current, fills)
-    if group_col and order_col:
-        for c in dates:
-            current = fill_forward_back(current, group_col, order_col, c).withColumn(c, F.col(f"{c}_filled")).drop(
-                f"{c}_filled")
+    if group_col and order_col and dates:
+        filled = fill_forward_back(current, group_col, order_col, dates)
+        current = filled.select(*[F.col(f"`{c}_filled`").alias(c) if c in dates else F.col(f"`{c}`")
+                                  for c in current.columns])
     current = current.checkpoint()
     missing_after = current.agg(*[F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(c) for c in current.columns]).first()
     report.missing_values_fixed = max(sum(missing_before) - sum(missing_after), 0)

@@ -61,21 +61,20 @@ def _explode(wide: DataFrame, cols: Sequence[str], fields: dict[str, str], extra
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Type, non-null, missing and distinct counts per column, all from one aggregate."""
+    """Type, non-null, missing and distinct counts per column, from one value-count shuffle."""
     cols = df.columns
-    wide = df.agg(*[
-        e for c in cols for e in (
-            F.count(present(df, c)).alias(f"{c}__non_null"),
-            (F.count("*") - F.count(present(df, c))).alias(f"{c}__missing"),
-            F.count_distinct(present(df, c)).alias(f"{c}__distinct_values"),
-        )
-    ])
-    long = _explode(
-        wide, cols, {"non_null": "bigint", "missing": "bigint", "distinct_values": "bigint"},
-        {c: {"data_type": type_name(df, c)} for c in cols},
+    vc = value_counts_long(df, cols)
+    per = vc.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("t").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("non_null"),
+        F.count("t").alias("distinct_values"),
+    )
+    names = df.sparkSession.createDataFrame(
+        [(c, i + 1, type_name(df, c)) for i, c in enumerate(cols)], "column_name string, position int, data_type string"
     )
-    return long.select(
-        "column_name", F.col("position").cast("int"), "data_type", "non_null", "missing", "distinct_values",
+    return names.join(per, "column_name", "left").select(
+        "column_name", "position", "data_type", "non_null", (F.col("rows") - F.col("non_null")).alias("missing"),
+        "distinct_values",
     ).orderBy("position")
 
 
@@ -91,57 +90,64 @@ def dataset_overview(df: DataFrame) -> DataFrame:
     )
 
 
-def column_facts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """One row per column with the rates role detection uses.
+def value_counts_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column_name, is_text, t, n): each distinct value of each column as text, with its row count.
 
-    The table is turned into one (column, text) row per cell, each cell is
-    trimmed and lower-cased once, and a single group-by on the column name
-    computes every rate (map-side combined, so the shuffle carries one small
-    row per column per task).  Exact distinct counts of the text columns come
-    from a second group-by on (column, text).
+    Doubles lose NaN (counted as missing) and -0.0 (written as 0.0) first, so
+    distinct text values are distinct numbers.  The group-by combines rows
+    map-side, so the shuffle carries each task's distinct values once.
     """
-    cols = list(cols or df.columns)
     cells = []
-    for i, c in enumerate(cols):
+    for c in cols:
         t = type_name(df, c)
-        v = F.col(f"`{c}`") if t != "double" else F.when(~F.isnan(F.col(f"`{c}`")), F.col(f"`{c}`"))
+        v = F.col(f"`{c}`")
+        if t in ("double", "float"):
+            v = F.when(~F.isnan(v), v + F.lit(0.0))
         cells.append(F.struct(F.lit(c).alias("column_name"), F.lit(t == "string").alias("is_text"),
                               v.cast("string").alias("t")))
     long = df.select(F.explode(F.array(*cells)).alias("x")).select("x.*")
-    long = long.select("column_name", "is_text", "t", strip_space("t").alias("s"))
-    long = long.select("column_name", "is_text", "t", "s", F.lower("s").alias("w"))
-    text, trimmed, word, is_text = F.col("t"), F.col("s"), F.col("w"), F.col("is_text")
+    return long.groupBy("column_name", "is_text", "t").agg(F.count("*").alias("n"))
 
-    def when_text(cond: Column) -> Column:
-        return F.count(F.when(is_text & cond, 1))
 
-    facts = long.groupBy("column_name").agg(
-        F.count("*").alias("rows"),
-        F.count(text).alias("nonnull"),
+def column_facts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """One row per column with the rates role detection uses.
+
+    Built on ``value_counts_long``: every pattern and parser runs once per
+    distinct value of a column (weighted by its row count) instead of once
+    per cell, and the exact distinct count falls out of the same shuffle.
+    """
+    cols = list(cols or df.columns)
+    vc = value_counts_long(df, cols)
+    vc = vc.select("column_name", "is_text", "t", "n", strip_space("t").alias("s"))
+    vc = vc.select("column_name", "is_text", "t", "n", "s", F.lower("s").alias("w"))
+    text, trimmed, word, is_text, n = F.col("t"), F.col("s"), F.col("w"), F.col("is_text"), F.col("n")
+
+    def rows_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(is_text & cond, n)), F.lit(0)).cast("bigint")
+
+    facts = vc.groupBy("column_name").agg(
+        F.sum(n).alias("rows"),
+        F.coalesce(F.sum(F.when(text.isNotNull(), n)), F.lit(0)).cast("bigint").alias("nonnull"),
         F.collect_set(F.when(word.isin(*BOOL_WORDS), word)).alias("_words"),
         F.max(F.when(word.isNotNull() & ~word.isin(*BOOL_WORDS), 1).otherwise(0)).alias("_other"),
-        when_text(text.rlike(PERCENT_PATTERN)).alias("pct_hits"),
-        when_text(text.rlike(CURRENCY_PATTERN)).alias("cur_hits"),
-        when_text(parse_money(text).isNotNull()).alias("money_ok"),
-        when_text(read_plain_number(trimmed).isNotNull()).alias("plain_ok"),
-        F.array(*[when_text(fmt.parse(trimmed).isNotNull()) for fmt in DATE_FORMATS]).alias("date_ok"),
-    )
-    text_cols = [c for c in cols if type_name(df, c) == "string"]
-    distinct = (
-        long.where(is_text & text.isNotNull()).groupBy("column_name", "t").agg(F.lit(1).alias("_one"))
-        .groupBy("column_name").agg(F.count("*").alias("distinct"))
+        rows_where(text.rlike(PERCENT_PATTERN)).alias("pct_hits"),
+        rows_where(text.rlike(CURRENCY_PATTERN)).alias("cur_hits"),
+        rows_where(parse_money(text).isNotNull()).alias("money_ok"),
+        rows_where(read_plain_number(trimmed).isNotNull()).alias("plain_ok"),
+        F.array(*[rows_where(fmt.parse(trimmed).isNotNull()) for fmt in DATE_FORMATS]).alias("date_ok"),
+        F.count(text).alias("distinct"),
     )
     names = df.sparkSession.createDataFrame(
         [(c, i + 1, type_name(df, c)) for i, c in enumerate(cols)], "column_name string, position int, data_type string"
     )
-    out = names.join(facts, "column_name", "left").join(distinct, "column_name", "left")
+    out = names.join(facts, "column_name", "left")
     seen = F.size("_words")
     text_only = F.col("data_type") == "string"
     return out.select(
         "column_name", "position", "data_type", "rows", "nonnull",
         ((F.col("_other") == 0) & (seen >= 1) & (seen <= 2)).alias("bool_like"),
         *[F.when(text_only, F.col(k)).alias(k) for k in ("pct_hits", "cur_hits", "money_ok")],
-        F.when(text_only, F.coalesce("distinct", F.lit(0))).cast("bigint").alias("distinct"),
+        F.col("distinct").cast("bigint").alias("distinct"),
         F.when(text_only, F.col("plain_ok")).alias("plain_ok"),
         "date_ok",
     )
@@ -228,25 +234,35 @@ def apply_coercion(df: DataFrame, converted: Sequence[str]) -> DataFrame:
 def cardinality(df: DataFrame, table_name: str) -> DataFrame:
     """Distinct values and unique ratio per column with the category/dimension decisions."""
     cols = df.columns
-    wide = df.agg(F.count("*").alias("_rows"), *[F.count_distinct(present(df, c)).alias(c) for c in cols])
-    long = wide.select("_rows", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("distinct_values"), F.lit(i).alias("pos"))
-        for i, c in enumerate(cols)
-    ])).alias("s")).select("_rows", "s.*")
-    ratio = F.col("distinct_values") / F.col("_rows")
-    return long.orderBy("pos").select(
-        F.lit(table_name).alias("table_name"), "column_name", F.col("_rows").alias("rows"), "distinct_values",
-        ratio.alias("unique_ratio"),
+    per = value_counts_long(df, cols).groupBy("column_name").agg(
+        F.sum("n").alias("rows"), F.count("t").alias("distinct_values")
+    )
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, pos int")
+    out = names.join(per, "column_name", "left")
+    ratio = F.col("distinct_values") / F.col("rows")
+    return out.orderBy("pos").select(
+        F.lit(table_name).alias("table_name"), "column_name", F.col("rows").cast("bigint").alias("rows"),
+        F.col("distinct_values").cast("bigint").alias("distinct_values"), ratio.alias("unique_ratio"),
         ((F.col("distinct_values") <= 30) | (ratio <= 0.35)).alias("low_cardinality"),
         F.col("distinct_values").between(2, 50).alias("dimension_ok"),
     )
 
 
-def approx_cardinality(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates (mergeable, one pass) with exact non-null counts."""
+def _sketch_key(c: Column) -> Column:
+    """The value as non-empty text (sketches skip empty strings, which are real values here)."""
+    return F.concat(F.lit("v"), c.cast("string"))
+
+
+def approx_cardinality(df: DataFrame, cols: Sequence[str], lg_k: int = 14) -> DataFrame:
+    """HyperLogLog distinct estimates (one pass, mergeable sketches) with exact non-null counts.
+
+    ``lg_k`` = 14 keeps the relative standard error near 0.8 %.
+    """
     wide = df.agg(*[
         e for c in cols for e in (
-            F.approx_count_distinct(c, rsd).alias(f"{c}__approx_distinct"), F.count(c).alias(f"{c}__non_null"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key(F.col(c)), lg_k)), F.lit(0)).alias(
+                f"{c}__approx_distinct"),
+            F.count(c).alias(f"{c}__non_null"),
         )
     ])
     return _explode(wide, cols, {"approx_distinct": "double", "non_null": "bigint"}).orderBy("position").select(

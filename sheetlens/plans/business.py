@@ -205,8 +205,8 @@ def monthly_order_sketches(typed: DataFrame, lg_k: int = 14) -> DataFrame:
     dated = typed.where(F.col("order_ts").isNotNull())
     return dated.groupBy(month_key("order_ts").alias("month")).agg(
         F.count("*").alias("lines"),
-        F.hll_sketch_agg("order_id", lg_k).alias("orders_sketch"),
-        F.hll_sketch_agg("sales_rep", lg_k).alias("reps_sketch"),
+        F.hll_sketch_agg(F.concat(F.lit("v"), "order_id"), lg_k).alias("orders_sketch"),
+        F.hll_sketch_agg(F.concat(F.lit("v"), "sales_rep"), lg_k).alias("reps_sketch"),
     )
 
 

@@ -22,8 +22,9 @@ from sheetlens.functions.parse import (
     parse_money,
     parse_percent,
 )
-from sheetlens.functions.text import clean_text, formula_guard, null_placeholders, strip_space, truncate
+from sheetlens.functions.text import clean_text, null_placeholders, strip_space, truncate
 from sheetlens.plans import sqltext as q
+from sheetlens.sinks.export import guard_frame, write_csv
 from sheetlens.sources.tables import ORDER_COLUMNS, read_table
 
 # Text columns of the order sheet that are kept as trimmed text.
@@ -214,17 +215,14 @@ SELECT substr(coalesce(CAST(upload_id AS VARCHAR), ''), 1, 34) AS upload_id,
 FROM typed ORDER BY typed.upload_id, typed.line_no LIMIT 12"""
 
 
-def guard_text_columns(df: DataFrame) -> DataFrame:
-    """Every text column passed through the spreadsheet formula guard."""
-    return df.select(*[
-        formula_guard(f.name).alias(f.name) if f.dataType.simpleString() == "string" else F.col(f.name)
-        for f in df.schema.fields
-    ])
-
-
 def export_view_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order rows as they are written to a CSV export (text cells guarded)."""
-    return guard_text_columns(read_table(spark, tables_dir, "retail_rows"))
+    return guard_frame(read_table(spark, tables_dir, "retail_rows"))
+
+
+def write_orders_csv(spark: SparkSession, tables_dir: str, path: str) -> str:
+    """Write the order rows as a guarded UTF-8 CSV folder with a header."""
+    return write_csv(read_table(spark, tables_dir, "retail_rows"), path)
 
 
 EXPORT_VIEW_CSV_SQL = "SELECT " + ", ".join(

@@ -141,6 +141,20 @@ def write_typed_orders(spark: SparkSession, tables_dir: str, out_dir: str) -> di
 # --- jobs -------------------------------------------------------------------
 
 
+def order_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw order cells whose non-empty order date or unit price text does not parse."""
+    return quarantined_orders(read_table(spark, tables_dir, "retail_rows"))
+
+
+ORDER_QUARANTINE_SQL = f"""SELECT DISTINCT ON (upload_id, line_no, column_name) upload_id, line_no, column_name, raw_value,
+       received_at FROM (
+  SELECT upload_id, line_no, 'order_date' AS column_name, order_date AS raw_value, received_at FROM retail_rows
+  WHERE {q.clean('order_date')} IS NOT NULL AND {q.date('order_date')} IS NULL
+  UNION ALL
+  SELECT upload_id, line_no, 'unit_price', unit_price, received_at FROM retail_rows
+  WHERE {q.clean('unit_price')} IS NOT NULL AND {q.money('unit_price')} IS NULL)"""
+
+
 def type_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed order table."""
     return typed_orders(read_table(spark, tables_dir, "retail_rows"))

@@ -59,3 +59,25 @@ def test_parsers_on_made_up_cells(spark):
         (None, None, None, "2024-01-02 23:59:59"),
     ]
     assert df.select(F.lit(1)).count() == 5
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_order_quarantine_matches_sql(spark, folder):
+    import os
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(orders.order_quarantine(spark, tables), run_sql(tables, orders.ORDER_QUARANTINE_SQL),
+                key=["upload_id", "line_no", "column_name"])
+
+
+def test_capped_orders_clip_only_capped_columns(spark, small_dir):
+    from sheetlens.plans import measures
+
+    plan = {r["column_name"]: r for r in measures.cap_outliers(spark, small_dir).collect()}
+    capped = measures.capped_orders(spark, small_dir).toPandas()
+    typed = orders.load_typed_orders(spark, small_dir).toPandas()
+    for c, r in plan.items():
+        if r["capped"]:
+            assert capped[c].dropna().between(r["lower"], r["upper"]).all()
+        else:
+            assert capped[c].dropna().sort_values().tolist() == typed[c].dropna().astype(float).sort_values().tolist()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sheetlens.operators import stats
 from sheetlens.operators.quantiles import exact_percentiles
 from sheetlens.plans import sqltext as q
-from sheetlens.plans.orders import MEASURES, load_typed_orders
+from sheetlens.plans.orders import MEASURES, TYPED_COLUMNS, load_typed_orders
 
 # The first measures shown on shape and outlier reports.
 SHAPE_MEASURES = MEASURES[:3]
@@ -179,6 +179,35 @@ def headline_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.headline_metric(load_typed_orders(spark, tables_dir), MEASURES)
 
 
+_USABLE_SQL = f"""{q.TYPED}, {_LONG},
+c AS (SELECT column_name, value, count(*) AS k FROM long GROUP BY 1, 2),
+d AS (SELECT column_name, max(k) / sum(k) AS dominant_share FROM c GROUP BY 1),
+s AS (SELECT column_name, stddev_pop(value) AS std_pop, count(DISTINCT value) AS distinct_values,
+             min(value) AS mn, max(value) AS mx, count(value) AS n, sum(abs(value)) AS abs_total FROM long GROUP BY 1),
+u AS (SELECT names.column_name, pos, std_pop, coalesce(distinct_values, 0) AS distinct_values, dominant_share,
+             NOT coalesce(coalesce(n, 0) = 0 OR std_pop = 0 OR (distinct_values <= 2 AND mn IN (0, 1) AND mx IN (0, 1))
+                          OR dominant_share > 0.99, TRUE) AS usable,
+             CASE WHEN regexp_matches(names.column_name, 'margin|conversion|rate') THEN 'rate'
+                  WHEN regexp_matches(names.column_name, 'revenue|sales|amount|profit|cost|total|sum|units|quantity|count')
+                  THEN 'additive' ELSE 'continuous' END AS semantics, abs_total
+      FROM {_NAMES} LEFT JOIN s USING (column_name) LEFT JOIN d USING (column_name))"""
+
+USABLE_MEASURES_SQL = f"""WITH {_USABLE_SQL}
+SELECT column_name, std_pop, CAST(distinct_values AS BIGINT) AS distinct_values, dominant_share, usable, semantics
+FROM u ORDER BY pos"""
+
+HEADLINE_METRIC_SQL = f"""WITH {_USABLE_SQL},
+words AS (SELECT * FROM (VALUES ('revenue', 0), ('sales', 1), ('amount', 2), ('profit', 3), ('cost', 4), ('price', 5),
+                                ('total', 6)) AS w(word, wpos)),
+ranked AS (SELECT u.column_name, u.pos, u.abs_total, min(wpos) AS wp FROM u LEFT JOIN words
+             ON contains(lower(u.column_name), word) WHERE usable GROUP BY 1, 2, 3),
+pick AS (SELECT column_name AS measure, CASE WHEN (SELECT count(wp) FROM ranked) > 0 THEN 'name'
+                ELSE 'largest_abs_total' END AS rule, abs_total FROM ranked
+         ORDER BY CASE WHEN (SELECT count(wp) FROM ranked) > 0 THEN coalesce(wp, 99) ELSE 0 END,
+                  CASE WHEN (SELECT count(wp) FROM ranked) > 0 THEN 0 ELSE -abs_total END, pos LIMIT 1)
+SELECT * FROM pick"""
+
+
 def concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much the leading value dominates the top five of region, category and sales rep."""
     return stats.concentration(load_typed_orders(spark, tables_dir), ["region", "product_category", "sales_rep"])
@@ -208,6 +237,13 @@ def missing_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.missing_ratio(load_typed_orders(spark, tables_dir))
 
 
+MISSING_RATIO_SQL = f"""WITH {q.TYPED}, m AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) / count(*) AS missing_ratio FROM typed"
+    for c in TYPED_COLUMNS)})
+SELECT column_name, missing_ratio, missing_ratio >= 0.2 AS flagged,
+       CAST(row_number() OVER (ORDER BY missing_ratio DESC, column_name) AS INTEGER) AS rank FROM m"""
+
+
 def date_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start, end and whole-day span of each date column of the typed orders."""
     return stats.date_ranges(load_typed_orders(spark, tables_dir), ["order_ts", "received_at"])

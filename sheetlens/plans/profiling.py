@@ -97,6 +97,31 @@ def detect_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.detect_roles(_orders(spark, tables_dir))
 
 
+def _role_sql(c: str, t: str) -> str:
+    low = c.lower()
+    text = c if t == "string" else (f"CASE WHEN isnan({c}) THEN NULL ELSE CAST({c} AS VARCHAR) END" if t == "double"
+                                    else f"CAST({c} AS VARCHAR)")
+    w = f"lower({q.strip(text)})"
+    words = "('true','false','yes','no','y','n','0','1')"
+    pct_name = any(k in low for k in ("rate", "percent", "margin"))
+    cur_name = any(k in low for k in ("revenue", "sales", "price", "cost", "amount", "profit", "total"))
+    dates = ", ".join(f"count({q.date_in(q.strip(text), layout)})" for layout in q.DATE_LAYOUTS)
+    numeric = t in ("bigint", "double")
+    return f"""SELECT '{c}' AS column_name, CASE
+  WHEN count({text}) = 0 THEN 'text'
+  WHEN count(DISTINCT {w}) BETWEEN 1 AND 2 AND count(*) FILTER (WHERE {w} IS NOT NULL AND {w} NOT IN {words}) = 0
+    THEN 'boolean'
+  WHEN {str(t.startswith('timestamp')).upper()} THEN 'datetime'
+  WHEN {str(numeric and pct_name).upper()} THEN 'percentage'
+  WHEN {str(numeric).upper()} THEN 'numeric'
+  WHEN count(*) FILTER (WHERE regexp_matches({text}, '{_PCT_RE}')) >= 0.75 * count({text}) THEN 'percentage'
+  WHEN (count(*) FILTER (WHERE regexp_matches({text}, '{_CUR_RE}')) >= 0.75 * count({text}) OR {str(cur_name).upper()})
+       AND count({q.money(text)}) >= 0.65 * count(*) THEN 'currency'
+  WHEN greatest({dates}) >= 0.8 * count(*) THEN 'datetime'
+  WHEN count(DISTINCT {text}) <= 30 OR count(DISTINCT {text}) <= 0.35 * count(*) THEN 'categorical'
+  ELSE 'text' END AS role FROM retail_rows"""
+
+
 def value_pattern_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Percent, currency, money-parse rates and yes/no likeness of each raw text column."""
     return profile.value_pattern_rates(_orders(spark, tables_dir))
@@ -114,6 +139,8 @@ def _bool_like_sql(c: str) -> str:
     )
 
 
+DETECT_ROLES_SQL = " UNION ALL ".join(_role_sql(c, _order_types()[c]) for c in ORDER_COLUMNS)
+
 VALUE_PATTERN_RATES_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, "
     f"CASE WHEN count({c}) > 0 THEN count(*) FILTER (WHERE regexp_matches({c}, '{_PCT_RE}')) / count({c}) END AS percent_rate, "

@@ -87,3 +87,17 @@ def test_approx_describe_within_one_percent(spark, small_dir):
                 assert pd.isna(got.loc[c, a])
             else:
                 assert abs(got.loc[c, a] - exact.loc[c, e]) <= 0.01 * abs(exact.loc[c, e]) + 1e-12
+
+
+SQL_CASES = [
+    (measures.missing_ratio, measures.MISSING_RATIO_SQL, ["column_name"]),
+    (measures.usable_measures, measures.USABLE_MEASURES_SQL, ["column_name"]),
+    (measures.headline_metric, measures.HEADLINE_METRIC_SQL, None),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql,key", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_measure_choice_matches_sql(spark, folder, job, sql, key):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(job(spark, tables), run_sql(tables, sql), key=key, rel=1e-7)

@@ -67,3 +67,9 @@ def test_approx_cardinality_within_five_percent(spark, mid_dir):
         exact = raw[c].dropna().nunique()
         assert got.loc[c, "non_null"] == raw[c].notna().sum()
         assert abs(got.loc[c, "approx_distinct"] - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_detect_roles_matches_sql(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(profiling.detect_roles(spark, tables), run_sql(tables, profiling.DETECT_ROLES_SQL), key=["column_name"])

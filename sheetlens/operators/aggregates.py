@@ -55,33 +55,45 @@ def _null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "lef
     return left.join(r, left[key].eqNullSafe(r["_k"]), how).drop("_k")
 
 
+def category_pivots(df: DataFrame, category: str, measures: Sequence[str], top_n: int = 10) -> dict[str, DataFrame]:
+    """``category_pivot`` for several measures of one category from shared passes.
+
+    Sums, means and counts of every measure come from one grouped aggregate,
+    the medians of every measure from one percentile pass, and the grand
+    totals from one small aggregate, instead of one set of jobs per measure.
+    """
+    grouped = df.groupBy(category).agg(*[
+        e for m in measures for e in (
+            _sum0(m).alias(f"sum_{m}"), F.avg(m).cast("double").alias(f"mean_{m}"), F.count(m).alias(f"count_{m}"),
+        )
+    ])
+    totals = df.agg(*[F.sum(m).cast("double").alias(m) for m in measures]).first()
+    medians = exact_percentiles(df, list(measures), [0.5], [category])
+    out = {}
+    for m in measures:
+        ranked = _rank_rows(
+            grouped.select(category, f"sum_{m}", f"mean_{m}", f"count_{m}").withColumn(
+                "_total", F.lit(totals[m]).cast("double")),
+            [F.col(f"sum_{m}").desc(), F.col(category).asc_nulls_last()],
+            top_n,
+        )
+        med = medians.where(F.col("column_name") == m).select(category, F.col("p_0").alias(f"median_{m}"))
+        joined = _null_safe_join(ranked, med, category)
+        out[m] = joined.select(
+            category, f"sum_{m}", f"mean_{m}", f"median_{m}", f"count_{m}",
+            F.coalesce(_ratio_pct(F.col(f"sum_{m}"), F.col("_total")), F.lit(0.0)).alias("share_pct"),
+            F.col("rank").cast("int"),
+        ).orderBy("rank")
+    return out
+
+
 def category_pivot(df: DataFrame, category: str, measure: str, top_n: int = 10) -> DataFrame:
     """Measure by category: sum, mean, median, count, share of the full total, top n by sum.
 
     A null category is its own group.  share_pct divides by the total of all
     values (not only the shown rows); it is 0 when that total is not positive.
     """
-    grouped = df.groupBy(category).agg(
-        _sum0(measure).alias(f"sum_{measure}"),
-        F.avg(measure).alias(f"mean_{measure}"),
-        F.count(measure).alias(f"count_{measure}"),
-    )
-    total = scalar(df.agg(F.sum(measure).cast("double")))
-    top = _rank_rows(
-        grouped.withColumn("_total", F.lit(total).cast("double")),
-        [F.col(f"sum_{measure}").desc(), F.col(category).asc_nulls_last()],
-        top_n,
-    )
-    medians = exact_percentiles(df, [measure], [0.5], [category]).select(
-        category, F.col("p_0").alias(f"median_{measure}")
-    )
-    out = _null_safe_join(top, medians, category)
-    return out.select(
-        category,
-        f"sum_{measure}", f"mean_{measure}", f"median_{measure}", f"count_{measure}",
-        F.coalesce(_ratio_pct(F.col(f"sum_{measure}"), F.col("_total")), F.lit(0.0)).alias("share_pct"),
-        F.col("rank").cast("int"),
-    ).orderBy("rank")
+    return category_pivots(df, category, [measure], top_n)[measure]
 
 
 def month_pivot(df: DataFrame, date_col: str, measure: str) -> DataFrame:

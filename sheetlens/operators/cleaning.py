@@ -251,8 +251,9 @@ def clean_table(df: DataFrame, keys: Sequence[str] = (), group_col: str | None =
     if date_cols:
         after = current.agg(*[F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(c) for c in date_cols]).first()
         report.invalid_dates_fixed = sum(after[c] - before[c] for c in date_cols)
-    roles = {r["column_name"]: r["role"] for r in profile.detect_roles(current).collect()}
-    roles = {c: (report.roles.get(c) if report.roles.get(c) in ("currency", "percentage") else r) for c, r in roles.items()}
+    # Roles are kept from the first detection: a fixed column's role follows
+    # from its new type, so the table is not profiled a second time.
+    roles = dict(report.roles)
     numeric = [c for c, r in roles.items() if r in ("numeric", "currency", "percentage") and c not in keys
                and current.schema[c].dataType.simpleString() in NUMERIC_TYPES]
     dates = [c for c, r in roles.items() if r == "datetime" and c not in keys

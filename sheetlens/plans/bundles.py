@@ -52,8 +52,9 @@ def plan_pivots(typed: DataFrame, max_pivots: int = 12) -> list[Pivot]:
         planned.append(Pivot(title, s, kind, data))
 
     for d in dims:
+        per_measure = agg.category_pivots(typed, d, usable, 10) if usable else {}
         for m in usable:
-            add(f"{m} by {d}", "category", agg.category_pivot(typed, d, m, 10))
+            add(f"{m} by {d}", "category", per_measure[m])
     for d in dates:
         for m in usable[:2]:
             add(f"{m} by month of {d}", "month", agg.month_pivot(typed, d, m))

@@ -102,6 +102,11 @@ def quarantined_orders(raw: DataFrame) -> DataFrame:
     )
 
 
+# Session setting naming a typed order table written by ``write_typed_orders``;
+# when set, reports read that table (with column pruning and filter pushdown)
+# instead of typing the raw rows again.
+TYPED_TABLE_SETTING = "sheetlens.typedOrdersPath"
+
 # Typed order tables kept for the life of a session, keyed by source folder.
 _SHARED: dict[tuple[int, str], DataFrame] = {}
 
@@ -112,8 +117,12 @@ def load_typed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     Most reports start from the typed table, so it is persisted (memory, then
     local disk) the first time a report needs it; lost blocks are recomputed
     from the source files.  Call ``release_typed_orders`` after the source
-    files change.
+    files change.  For very large tables, write the typed table once with
+    ``write_typed_orders`` and set ``sheetlens.typedOrdersPath`` to its folder.
     """
+    written = spark.conf.get(TYPED_TABLE_SETTING, None)
+    if written:
+        return spark.read.parquet(written).select(*TYPED_COLUMNS)
     key = (id(spark), tables_dir.rstrip("/"))
     table = _SHARED.get(key)
     if table is None:

@@ -81,3 +81,22 @@ def test_capped_orders_clip_only_capped_columns(spark, small_dir):
             assert capped[c].dropna().between(r["lower"], r["upper"]).all()
         else:
             assert capped[c].dropna().sort_values().tolist() == typed[c].dropna().astype(float).sort_values().tolist()
+
+
+def test_reports_can_read_a_written_typed_table(spark, small_dir):
+    import tempfile
+
+    from sheetlens.plans import revenue
+
+    out = tempfile.mkdtemp(prefix="typed-")
+    paths = orders.write_typed_orders(spark, small_dir, out)
+    expected = sorted(map(tuple, revenue.pivot_by_month(spark, small_dir).collect()))
+    spark.conf.set(orders.TYPED_TABLE_SETTING, paths["typed"])
+    try:
+        got = sorted(map(tuple, revenue.pivot_by_month(spark, small_dir).collect()))
+    finally:
+        spark.conf.unset(orders.TYPED_TABLE_SETTING)
+    assert [g[0] for g in got] == [e[0] for e in expected]
+    for g, e in zip(got, expected):
+        assert g[1:] == pytest.approx(e[1:])
+    assert spark.read.parquet(paths["quarantine"]).count() > 0

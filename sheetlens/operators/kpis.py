@@ -30,15 +30,25 @@ def _completeness(df: DataFrame) -> tuple[int, float]:
     return rows, missing
 
 
-def kpi_cards(df: DataFrame, measure: str, date_col: str, semantics: str | None = None) -> DataFrame:
+def kpi_cards(df: DataFrame, measure: str | None, date_col: str | None, semantics: str | None = None) -> DataFrame:
     """Records, Data Quality, measure cards by semantics, and Growth when two months exist.
 
     Additive measures show a total and an average (monthly sums for growth);
     continuous ones an average and a median and rate ones an average
     (monthly means for growth).
     """
-    semantics = semantics or measure_semantics(measure)
     rows, missing = _completeness(df)
+    if measure is None:
+        numeric = [f.name for f in df.schema.fields if f.dataType.simpleString() in ("bigint", "int", "double", "float")]
+        text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+        cards = [
+            ("Records", float(rows), fmt.thousands(rows, 0), f"{len(df.columns)} columns analyzed"),
+            ("Data Quality", 100.0 - missing, fmt.percent_text(100.0 - missing, 1), "Completeness score"),
+            ("Numeric Fields", float(len(numeric)), str(len(numeric)), "No usable measure found"),
+            ("Segments", float(len(text)), str(len(text)), "Text columns available for grouping"),
+        ]
+        return df.sparkSession.createDataFrame(cards, CARD_SCHEMA)
+    semantics = semantics or measure_semantics(measure)
     stats = df.agg(F.sum(measure).cast("double").alias("s"), F.avg(measure).cast("double").alias("a")).first()
     cards: list[tuple] = [
         ("Records", float(rows), fmt.thousands(rows, 0), f"{len(df.columns)} columns analyzed"),
@@ -53,7 +63,7 @@ def kpi_cards(df: DataFrame, measure: str, date_col: str, semantics: str | None
             med = exact_percentiles(df, [measure], [0.5]).first()
             median = med["p_0"] if med else None
             cards.append((f"Median {measure}", median, fmt.plain(median, 2), f"Median {measure}"))
-    g = growth(df, date_col, measure, "sum" if semantics == "additive" else "mean").first()
+    g = growth(df, date_col, measure, "sum" if semantics == "additive" else "mean").first() if date_col else None
     if g is not None:
         note = f"{g['start'].isoformat()} → {g['end'].isoformat()}"
         cards.append(("Growth", g["growth_pct"], fmt.growth_text(g["growth_pct"]), note))

@@ -27,6 +27,9 @@ from sheetlens.functions.text import strip_space
 
 NUMERIC_TYPES = ("bigint", "int", "smallint", "tinyint", "double", "float")
 
+# The business roles a column can have.
+ROLES = ("numeric", "currency", "percentage", "boolean", "datetime", "categorical", "text")
+
 # Column-name words that decide a role on their own.
 PERCENT_NAME_WORDS = ("rate", "percent", "margin")
 CURRENCY_NAME_WORDS = ("revenue", "sales", "price", "cost", "amount", "profit", "total")
@@ -185,6 +188,20 @@ def detect_roles(df: DataFrame) -> DataFrame:
     return roles_from_facts(column_facts(df)).orderBy("position").select("column_name", "role")
 
 
+def structure_snapshot(df: DataFrame) -> DataFrame:
+    """One row: rows, columns, columns per role, missing cells and percent, has dates, has measures."""
+    roles = detect_roles(df)
+    counts = roles.groupBy().pivot("role", list(ROLES)).count()
+    overview = dataset_overview(df)
+    row = {**overview.first().asDict(), **{k: (v or 0) for k, v in counts.first().asDict().items()}}
+    row["has_dates"] = row["datetime"] > 0
+    row["has_measures"] = (row["numeric"] + row["currency"] + row["percentage"]) > 0
+    fields = ["rows", "columns", *ROLES, "missing_cells", "missing_pct", "has_dates", "has_measures"]
+    schema = ("rows bigint, columns int, " + ", ".join(f"{r} bigint" for r in ROLES)
+              + ", missing_cells bigint, missing_pct double, has_dates boolean, has_measures boolean")
+    return df.sparkSession.createDataFrame([tuple(row[f] for f in fields)], schema)
+
+
 def value_pattern_rates(df: DataFrame) -> DataFrame:
     """Per text column: percent, currency and money-parse rates and yes/no likeness."""
     text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]

@@ -122,6 +122,11 @@ def _role_sql(c: str, t: str) -> str:
   ELSE 'text' END AS role FROM retail_rows"""
 
 
+def structure_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, columns, role counts, missing share and date/measure presence of the raw order rows."""
+    return profile.structure_snapshot(_orders(spark, tables_dir))
+
+
 def value_pattern_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Percent, currency, money-parse rates and yes/no likeness of each raw text column."""
     return profile.value_pattern_rates(_orders(spark, tables_dir))

@@ -73,3 +73,33 @@ def test_approx_cardinality_within_five_percent(spark, mid_dir):
 def test_detect_roles_matches_sql(spark, folder):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(profiling.detect_roles(spark, tables), run_sql(tables, profiling.DETECT_ROLES_SQL), key=["column_name"])
+
+
+def test_structure_snapshot(spark, small_dir):
+    snap = profiling.structure_snapshot(spark, small_dir).first()
+    roles = dict(profiling.detect_roles(spark, small_dir).toPandas().values.tolist())
+    assert snap["columns"] == 19 and sum(snap[r] for r in set(roles.values())) == 19
+    assert snap["has_dates"] and snap["has_measures"]
+
+
+def test_csv_read_round_trip(spark):
+    import tempfile
+
+    from sheetlens.sinks.export import write_csv
+    from sheetlens.sources.tables import read_csv
+
+    # Rows made up for the test, with a comma, a quote and a line break inside cells.
+    df = spark.createDataFrame([(1, 'a, "b"', 2.5), (2, "line\\nbreak", None)], "id bigint, txt string, x double")
+    path = write_csv(df, tempfile.mkdtemp(prefix="csvr-") + "/t", guard=False)
+    back = read_csv(spark, path, "id bigint, txt string, x double").orderBy("id").collect()
+    assert [tuple(r) for r in back] == [(1, 'a, "b"', 2.5), (2, "line\\nbreak", None)]
+
+
+def test_kpi_fallback_without_measures(spark):
+    from sheetlens.operators.kpis import kpi_cards
+
+    # A text-only sheet made up for the test.
+    df = spark.createDataFrame([("Ann", "Paris"), ("Bob", "Lyon"), ("Cid", None)], "name string, city string")
+    cards = {r["kpi"]: r for r in kpi_cards(df, None, None).collect()}
+    assert set(cards) == {"Records", "Data Quality", "Numeric Fields", "Segments"}
+    assert cards["Records"]["value"] == "3" and cards["Numeric Fields"]["raw_value"] == 0

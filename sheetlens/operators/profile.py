@@ -287,6 +287,24 @@ def approx_cardinality(df: DataFrame, cols: Sequence[str], lg_k: int = 14) -> Da
     )
 
 
+def dimension_columns(df: DataFrame, cols: Sequence[str], low: int = 2, high: int = 50) -> list[str]:
+    """Columns whose exact number of distinct non-null values lies in [low, high], in order.
+
+    One sketch pass estimates every column; only columns whose estimate is
+    within twice ``high`` (so their values are few) get an exact count.  The
+    sketch is exact-count accurate far below its 16K buckets, so a column
+    estimated above 2 x ``high`` cannot hold ``high`` or fewer values.
+    """
+    est = approx_cardinality(df, cols).collect()
+    maybe = [r["column_name"] for r in est if r["approx_distinct"] <= 2 * high]
+    if not maybe:
+        return []
+    exact = value_counts_long(df, maybe).where(F.col("t").isNotNull()).groupBy("column_name").agg(
+        F.count("*").alias("d")).collect()
+    counts = {r["column_name"]: r["d"] for r in exact}
+    return [c for c in cols if c in counts and low <= counts[c] <= high]
+
+
 def value_report(df: DataFrame, column: str, parse, table_name: str | None = None) -> DataFrame:
     """Every distinct raw value of a column with its parsed value and row count.
 

@@ -323,32 +323,28 @@ def measure_semantics(name: str) -> str:
 
 
 def usable_measures(df: DataFrame, cols: Sequence[str], near: float = 0.99) -> DataFrame:
-    """Whether each numeric column is a usable measure, and its semantics."""
-    stats = df.agg(*[
-        e for c in cols for e in (
-            F.stddev_pop(F.col(c).cast("double")).alias(f"{c}__std"),
-            F.count_distinct(c).alias(f"{c}__d"),
-            F.min(F.col(c).cast("double")).alias(f"{c}__min"),
-            F.max(F.col(c).cast("double")).alias(f"{c}__max"),
-            F.count(c).alias(f"{c}__n"),
-        )
-    ])
-    long = stats.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__std").alias("std_pop"),
-                 F.col(f"{c}__d").alias("distinct_values"), F.col(f"{c}__min").alias("mn"),
-                 F.col(f"{c}__max").alias("mx"), F.col(f"{c}__n").alias("n"), F.lit(measure_semantics(c)).alias("semantics"),
-                 F.lit(i).alias("pos"))
-        for i, c in enumerate(cols)
-    ])).alias("s")).select("s.*")
-    dom = dominant_share(df, cols, near).select("column_name", F.col("top_share").alias("dominant_share"))
-    out = long.join(dom, "column_name", "left")
-    binary = (F.col("distinct_values") <= 2) & (F.col("mn") >= 0) & (F.col("mx") <= 1) & (
-        ((F.col("mn") == 0) | (F.col("mn") == 1)) & ((F.col("mx") == 0) | (F.col("mx") == 1))
+    """Whether each numeric column is a usable measure, and its semantics.
+
+    Distinct values, the dominant value's share and the value range come
+    from one (column, value) count shuffle; the population std from one
+    plain aggregate.
+    """
+    std = df.agg(*[F.stddev_pop(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], list(cols), "column_name", "v")
+    counts = long.where(F.col("v").isNotNull() & ~F.isnan("v")).groupBy("column_name", (F.col("v") + 0.0).alias("v")).agg(
+        F.count("*").alias("k"))
+    per = counts.groupBy("column_name").agg(
+        F.count("*").alias("distinct_values"), (F.max("k") / F.sum("k")).alias("dominant_share"),
+        F.min("v").alias("mn"), F.max("v").alias("mx"), F.sum("k").alias("n"),
     )
-    unusable = (F.col("n") == 0) | (F.col("std_pop") == 0) | binary | (F.col("dominant_share") > near)
+    names = _rows(df.sparkSession, [(c, i, std[c], measure_semantics(c)) for i, c in enumerate(cols)],
+                  "column_name string, pos int, std_pop double, semantics string")
+    out = names.join(per, "column_name", "left")
+    binary = (F.col("distinct_values") <= 2) & F.col("mn").isin(0.0, 1.0) & F.col("mx").isin(0.0, 1.0)
+    unusable = F.col("n").isNull() | (F.col("std_pop") == 0) | binary | (F.col("dominant_share") > near)
     return out.orderBy("pos").select(
-        "column_name", "std_pop", "distinct_values", "dominant_share",
-        (~F.coalesce(unusable, F.lit(True))).alias("usable"), "semantics",
+        "column_name", "std_pop", F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+        "dominant_share", (~F.coalesce(unusable, F.lit(True))).alias("usable"), "semantics",
     )
 
 

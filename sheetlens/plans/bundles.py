@@ -35,8 +35,7 @@ def plan_pivots(typed: DataFrame, max_pivots: int = 12) -> list[Pivot]:
     """Measures by category (4 dimensions x 3 measures), by month (2 dates x 2 measures)
     and record counts (4 dimensions); unique slugs, first ``max_pivots``."""
     candidates_ = [f.name for f in typed.schema.fields if f.dataType.simpleString() in ("string", "boolean")]
-    card = {r["column_name"]: r["distinct_values"] for r in profile.cardinality(typed.select(*candidates_), "t").collect()}
-    dims = [c for c in candidates_ if 2 <= card[c] <= 50][:4]
+    dims = [c for c in profile.dimension_columns(typed, candidates_, 2, 50)][:4]
     usable = [r["column_name"] for r in stats.usable_measures(typed, MEASURES).where("usable").collect()][:3]
     dates = [f.name for f in typed.schema.fields if f.dataType.simpleString().startswith("timestamp")][:2]
     planned: list[Pivot] = []

@@ -80,10 +80,8 @@ def anomaly_rows(typed: DataFrame) -> DataFrame:
                           _position("column_name", OUTLIER_COLUMNS))
     missing = stats.missing_ratio(typed).where(F.col("missing_ratio") >= 0.2)
     missing_rows = candidates(missing, 2, "missing", F.col("column_name"), F.col("missing_ratio") * 100.0, F.col("rank"))
-    rows = ranked([month_rows, iqr_rows, missing_rows], 8)
-    if rows.isEmpty():
-        return typed.sparkSession.createDataFrame([(1, "stable", None, None)], INSIGHT_SCHEMA)
-    return rows
+    rows = [tuple(r) for r in ranked([month_rows, iqr_rows, missing_rows], 8).collect()]
+    return typed.sparkSession.createDataFrame(rows or [(1, "stable", None, None)], INSIGHT_SCHEMA)
 
 
 def anomaly_insights(spark: SparkSession, tables_dir: str) -> DataFrame:

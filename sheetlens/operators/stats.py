@@ -322,6 +322,26 @@ def measure_semantics(name: str) -> str:
     return "continuous"
 
 
+# Name words that mark a column as a possible identifier (matched as substrings).
+ID_NAME_WORDS = ("id", "number", "code", "row", "index")
+
+
+def _sequence_columns(counts: DataFrame) -> DataFrame:
+    """Columns whose values (at least three, none repeated) form an arithmetic progression
+    with a positive step: row numbers and generated identifiers, in any row order."""
+    per = counts.groupBy("column_name").agg(
+        F.count("*").alias("d"), F.sum("k").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
+    )
+    step = (F.col("hi") - F.col("lo")) / (F.col("d") - 1)
+    grid = counts.join(F.broadcast(per), "column_name").withColumn("pos", (F.col("v") - F.col("lo")) / step)
+    off = grid.groupBy("column_name", "d", "n", "hi", "lo").agg(F.max(F.abs(F.col("pos") - F.round("pos"))).alias("off"))
+    return off.select(
+        "column_name",
+        ((F.col("d") >= 3) & (F.col("n") == F.col("d")) & (F.col("hi") > F.col("lo")) & (F.col("off") < 1e-9)).alias(
+            "is_sequence"),
+    )
+
+
 def usable_measures(df: DataFrame, cols: Sequence[str], near: float = 0.99) -> DataFrame:
     """Whether each numeric column is a usable measure, and its semantics.
 
@@ -337,11 +357,17 @@ def usable_measures(df: DataFrame, cols: Sequence[str], near: float = 0.99) -> D
         F.count("*").alias("distinct_values"), (F.max("k") / F.sum("k")).alias("dominant_share"),
         F.min("v").alias("mn"), F.max("v").alias("mx"), F.sum("k").alias("n"),
     )
-    names = _rows(df.sparkSession, [(c, i, std[c], measure_semantics(c)) for i, c in enumerate(cols)],
-                  "column_name string, pos int, std_pop double, semantics string")
+    id_like = [c for c in cols if any(w in c.lower() for w in ID_NAME_WORDS)]
+    names = _rows(df.sparkSession, [(c, i, std[c], measure_semantics(c), c in id_like) for i, c in enumerate(cols)],
+                  "column_name string, pos int, std_pop double, semantics string, id_like boolean")
     out = names.join(per, "column_name", "left")
+    if id_like:
+        out = out.join(_sequence_columns(counts.where(F.col("column_name").isin(*id_like))), "column_name", "left")
+    else:
+        out = out.withColumn("is_sequence", F.lit(False))
     binary = (F.col("distinct_values") <= 2) & F.col("mn").isin(0.0, 1.0) & F.col("mx").isin(0.0, 1.0)
-    unusable = F.col("n").isNull() | (F.col("std_pop") == 0) | binary | (F.col("dominant_share") > near)
+    sequence = F.col("id_like") & F.coalesce(F.col("is_sequence"), F.lit(False))
+    unusable = F.col("n").isNull() | (F.col("std_pop") == 0) | binary | (F.col("dominant_share") > near) | sequence
     return out.orderBy("pos").select(
         "column_name", "std_pop", F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
         "dominant_share", (~F.coalesce(unusable, F.lit(True))).alias("usable"), "semantics",

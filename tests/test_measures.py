@@ -101,3 +101,14 @@ SQL_CASES = [
 def test_measure_choice_matches_sql(spark, folder, job, sql, key):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(job(spark, tables), run_sql(tables, sql), key=key, rel=1e-7)
+
+
+def test_identifier_sequences_are_not_measures(spark):
+    from sheetlens.operators.stats import headline_metric, usable_measures
+
+    # A table made up for the test: a shuffled row number, an id with a gap and two measures.
+    rows = [(5, 10, 3.0, 7.5), (1, 20, 1.0, 2.5), (3, 30, 4.0, 1.0), (2, 45, 1.0, 9.0), (4, 50, 5.0, 3.5)]
+    df = spark.createDataFrame(rows, "`Row Number` bigint, `Customer ID` bigint, Units double, Score double")
+    got = {r["column_name"]: r["usable"] for r in usable_measures(df, df.columns).collect()}
+    assert got == {"Row Number": False, "Customer ID": True, "Units": True, "Score": True}
+    assert headline_metric(df, ["Row Number", "Units"]).first()["measure"] == "Units"

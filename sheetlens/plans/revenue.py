@@ -9,7 +9,6 @@ headline measure, ``region`` and ``product_category`` the dimensions and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sheetlens.operators import aggregates as agg
 from sheetlens.plans import sqltext as q

@@ -23,6 +23,7 @@ from sheetlens.functions.parse import (
     parse_percent,
 )
 from sheetlens.functions.text import clean_text, null_placeholders, strip_space, truncate
+from sheetlens.operators.cleaning import normalize_text as normalize_text_columns
 from sheetlens.plans import sqltext as q
 from sheetlens.sinks.export import guard_frame, write_csv
 from sheetlens.sources.tables import ORDER_COLUMNS, read_table
@@ -174,9 +175,7 @@ TYPE_ORDERS_SQL = q.typed_orders_select()
 
 def normalize_frame(df: DataFrame) -> DataFrame:
     """Every text column trimmed, then '', 'nan' and 'None' turned into null."""
-    text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    trimmed = df.select(*[strip_space(c).alias(c) if c in text else F.col(c) for c in df.columns])
-    return trimmed.select(*[null_placeholders(c).alias(c) if c in text else F.col(c) for c in df.columns])
+    return normalize_text_columns(df)
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,3 +74,13 @@ def test_upsert_is_batch_and_order_independent(spark):
     for v, b in enumerate(batches[::-1]):
         path = upserts.upsert_to_path(spark, base, b, v)
     assert_same(spark.read.parquet(path), expected, key=["order_id"])
+
+
+def test_replayed_batch_replaces_its_output(spark):
+    # Two rows made up for the test, written twice under the same batch id.
+    out = tempfile.mkdtemp(prefix="replay-") + "/t"
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    st._write_partition(df, out, 7)
+    st._write_partition(df, out, 7)
+    st._write_partition(df.limit(1), out, 8)
+    assert spark.read.parquet(out).count() == 3

@@ -53,13 +53,16 @@ def stat_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stat_insight_rows(load_typed_orders(spark, tables_dir))
 
 
-def key_insight_rows(typed: DataFrame) -> DataFrame:
-    """Best and worst region, overall trend, then statistical insights 2-4; first six."""
+def key_insight_rows(typed: DataFrame, stat_rows: DataFrame | None = None) -> DataFrame:
+    """Best and worst region, overall trend, then statistical insights 2-4; first six.
+
+    ``stat_rows`` may pass already computed statistical insight rows.
+    """
     perf = agg.performers(typed, "region", "revenue")
     top = candidates(perf, 0, "top_performer", F.col("top"), F.col("top_share"))
     worst = candidates(perf.where(F.col("categories") >= 3), 1, "worst_performer", F.col("worst"), F.col("worst_value"))
     trend = candidates(agg.growth(typed, "order_ts", "revenue"), 2, "trend", "revenue", F.col("growth_pct"))
-    stat = stat_insight_rows(typed).where(F.col("rank").between(2, 4))
+    stat = (stat_rows if stat_rows is not None else stat_insight_rows(typed)).where(F.col("rank").between(2, 4))
     stat_rows = candidates(stat, 3, F.col("rule"), F.col("item"), F.col("value"), F.col("rank"))
     return ranked([top, worst, trend, stat_rows], 6)
 
@@ -162,7 +165,9 @@ def report_rows(typed: DataFrame) -> list[tuple]:
     out.append(("summary", 1, "rows", None, float(overview), f"The order table holds {overview:,} rows."))
     out.append(("summary", 2, "columns", None, float(len(typed.columns)),
                 f"It has {len(typed.columns)} columns with {100 - missing:.1f}% of cells filled."))
-    for section, frame in (("key_insights", key_insight_rows(typed)), ("anomalies", anomaly_rows(typed)),
+    spark = typed.sparkSession
+    stat = spark.createDataFrame([tuple(r) for r in stat_insight_rows(typed).collect()], INSIGHT_SCHEMA)
+    for section, frame in (("key_insights", key_insight_rows(typed, stat)), ("anomalies", anomaly_rows(typed)),
                            ("recommendations", recommendation_rows(typed))):
         for r in frame.collect():
             out.append((section, r["rank"], r["rule"], r["item"], r["value"], _sentence(r["rule"], r["item"], r["value"])))

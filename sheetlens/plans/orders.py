@@ -166,8 +166,8 @@ ORDER_QUARANTINE_SQL = f"""SELECT DISTINCT ON (upload_id, line_no, column_name)
 
 
 def type_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed order table."""
-    return typed_orders(read_table(spark, tables_dir, "retail_rows"))
+    """The typed order table (the session's shared copy, which later reports reuse)."""
+    return load_typed_orders(spark, tables_dir)
 
 
 TYPE_ORDERS_SQL = q.typed_orders_select()

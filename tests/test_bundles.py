@@ -64,3 +64,12 @@ def test_summary_bundle_tables(spark, small_dir):
     assert list(tables)[:5] == ["Overview", "KPIs", "Cleaning Report", "Insights", "Recommendations"]
     long = bundles.summary_bundle(spark, small_dir)
     assert set(long.select("table_name").distinct().toPandas()["table_name"]) == set(tables)
+
+
+def test_write_summary_bundle(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="summary-")
+    written = bundles.write_summary_bundle(spark, small_dir, out)
+    assert {"Overview", "KPIs", "Cleaning Report", "Insights", "Recommendations"} <= set(written)
+    assert all(len(name) <= 31 for name in written)
+    overview = _read_csv_folder(written["Overview"])
+    assert list(overview.columns) == ["Metric", "Value"] and "rows" in set(overview["Metric"])

@@ -68,3 +68,19 @@ def test_safe_names_on_made_up_titles(spark):
     assert names[3] == "report.csv - Sheet1 (2)"
     assert names[5] == ("a" * 40)[:27] + " (2)"
     assert len(set(names.values())) == len(names)
+
+
+def test_write_ingested_keeps_accepted_sheets_only(spark, small_dir):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="ingest-")
+    paths = uploads.write_ingested(spark, small_dir, out)
+    registry = spark.read.parquet(paths["registry"]).toPandas()
+    accepted = set(registry.loc[registry["status"] == "accepted", "upload_id"])
+    written = {r["upload_id"] for r in spark.read.parquet(paths["orders"]).select("upload_id").distinct().collect()}
+    written |= {r["upload_id"] for r in spark.read.parquet(paths["staff"]).select("upload_id").distinct().collect()}
+    assert written <= accepted
+    rejected = registry.loc[registry["status"] == "unsupported_format", "message"]
+    assert all(all(f in m for f in ("csv", "xlsx", "xls")) for m in rejected)
+    headers = spark.read.parquet(paths["headers"]).toPandas()
+    assert not headers["clean_name"].dropna().str.contains(r"^\s|\s$|\s\s").any()

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetlens.functions.parse import finite, month_start
+from sheetlens.operators.aggregates import numbered
 from sheetlens.operators.quantiles import exact_percentiles
 
 
@@ -64,10 +65,7 @@ SORT_ORDERS = ("desc", "asc", "alpha")
 
 
 def sorted_category_series(df: DataFrame, category: str, measure: str, orders: Sequence[str] = SORT_ORDERS) -> DataFrame:
-    """Category sums listed in each chosen order: by value desc/asc or alphabetically.
-
-    The grouped table has one row per category of a chart axis.
-    """
+    """Category sums listed in each chosen order: by value desc/asc or alphabetically."""
     if category not in df.columns or measure not in df.columns:
         raise ChartError(f"unknown column; available columns: {', '.join(df.columns)}")
     unknown = [o for o in orders if o not in SORT_ORDERS]
@@ -82,8 +80,7 @@ def sorted_category_series(df: DataFrame, category: str, measure: str, orders: S
         "alpha": [F.col("category").asc()],
     }
     parts = [
-        groups.select(F.lit(o).alias("sort_order"), F.row_number().over(Window.orderBy(*keys[o])).cast("int").alias(
-            "position"), "category", "value")
+        numbered(groups, keys[o]).select(F.lit(o).alias("sort_order"), "position", "category", "value")
         for o in orders
     ]
     out = parts[0]
@@ -109,7 +106,7 @@ def custom_line_series(df: DataFrame, x: str, y: str) -> DataFrame:
     pts = df.where(F.col(x).isNotNull()).groupBy(x).agg(
         F.avg(y).cast("double").alias("value"), F.count(y).alias("points")
     )
-    return pts.withColumn("position", F.row_number().over(Window.orderBy(x)).cast("int"))
+    return numbered(pts, [F.col(x).asc()])
 
 
 def pie_series(df: DataFrame, category: str, measure: str, max_segments: int = 8) -> DataFrame:

@@ -65,3 +65,16 @@ def test_describe_and_median_fill_match_pandas(spark, rows):
         assert fill["fill_value"] is None and fill["filled"] == 0
     else:
         assert fill["fill_value"] == pytest.approx(v.median()) and fill["filled"] == x.isna().sum()
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(-20, 20), st.text("abc", min_size=1, max_size=3)), min_size=1, max_size=60,
+                unique=True))
+def test_numbered_in_slices_matches_sorting(spark, rows):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame(rows, "v bigint, k string")
+    order = [F.col("v").desc(), F.col("k").asc()]
+    got = {(r["v"], r["k"]): r["position"] for r in agg.numbered(df, order, single_task_rows=5).collect()}
+    expected = sorted(rows, key=lambda r: (-r[0], r[1]))
+    assert got == {r: i + 1 for i, r in enumerate(expected)}

@@ -1,4 +1,4 @@
-"""Recorded steps and filters checked against SQL, plus the step error contract."""
+"""Recorded steps and filters checked against SQL, plus the step error rules."""
 
 from __future__ import annotations
 

@@ -74,7 +74,13 @@ def exact_percentiles(
         pct = F.percentile("value", F.array(*[F.lit(float(p)) for p in probs]))
         out = long.groupBy(*keys).agg(F.count("*").alias("n"), pct.alias("_p"))
         return out.select(*keys, "n", *[F.col("_p")[i].alias(c) for i, c in enumerate(prob_cols)])
-    return _refine(long, keys, probs, prob_cols, rank_limit, bins, max_rounds)
+    # The refinement joins its small tables on the group key, so groups get a
+    # non-null key (their values as JSON) and a null group stays a group.
+    tagged = long.withColumn("_g", F.to_json(F.struct(*[F.col(g) for g in group_cols])))
+    groups = tagged.select("_g", *group_cols).distinct()
+    refined = _refine(tagged.select("_g", "column_name", "value"), ["_g", "column_name"], probs, prob_cols,
+                      rank_limit, bins, max_rounds)
+    return refined.join(groups, "_g").select(*keys, "n", *prob_cols)
 
 
 def _wanted_ranks(stats: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:

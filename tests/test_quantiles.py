@@ -30,3 +30,31 @@ def test_refinement_matches_numpy(spark, direct_limit, rank_limit, bins):
 def test_no_values_gives_no_rows(spark):
     df = spark.createDataFrame([("a", None)], "g string, v double")
     assert exact_percentiles(df, ["v"], [0.5], ["g"]).count() == 0
+
+
+def test_refinement_on_order_rows_matches_direct(spark, mid_dir):
+    from sheetlens.plans.orders import MEASURES, load_typed_orders
+
+    typed = load_typed_orders(spark, mid_dir)
+    probs = [0.25, 0.5, 0.75]
+    direct = {(r["region"], r["column_name"]): r for r in
+              exact_percentiles(typed, MEASURES, probs, ["region"]).collect()}
+    refined = {(r["region"], r["column_name"]): r for r in
+               exact_percentiles(typed, MEASURES, probs, ["region"], direct_limit=100, rank_limit=300, bins=64).collect()}
+    assert direct.keys() == refined.keys()
+    for key, d in direct.items():
+        assert refined[key]["n"] == d["n"]
+        for i in range(len(probs)):
+            assert refined[key][f"p_{i}"] == pytest.approx(d[f"p_{i}"], rel=1e-12, abs=1e-12)
+
+
+def test_refinement_without_groups(spark):
+    rng = np.random.default_rng(3)
+    # Values made up for the test, with many repeats.
+    vals = [float(v) for v in rng.integers(0, 30, 500)] + [float(v) for v in rng.normal(0, 1, 300)]
+    df = spark.createDataFrame([(v, v * 2) for v in vals], "a double, b double")
+    got = {r["column_name"]: r for r in
+           exact_percentiles(df, ["a", "b"], [0.1, 0.5, 0.95], direct_limit=50, rank_limit=40, bins=8).collect()}
+    for c, scale in (("a", 1), ("b", 2)):
+        for i, p in enumerate([0.1, 0.5, 0.95]):
+            assert got[c][f"p_{i}"] == pytest.approx(np.quantile(np.array(vals) * scale, p), rel=1e-12, abs=1e-12)

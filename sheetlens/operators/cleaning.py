@@ -153,12 +153,14 @@ def fill_forward_back(df: DataFrame, group_col: str, order_col: str, value_cols:
     later = Window.partitionBy(group_col).orderBy(F.col("_slice").desc()).rowsBetween(Window.unboundedPreceding, -1)
     carries = ends.select(*part, *[
         F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_in_{c}") for c in cols
-    ]).join(ends.select(*part, *[
+    ], *[
         F.last(f"_first_{c}", ignorenulls=True).over(later).alias(f"_back_{c}") for c in cols
-    ]), part)
+    ])
     if carries.count() <= 1_000_000:
         carries = F.broadcast(carries)
-    joined = local.join(carries, part, "left")
+    carries = carries.withColumnRenamed("_slice", "_c_slice").withColumnRenamed(group_col, "_c_group")
+    on = (F.col("_slice") == F.col("_c_slice")) & F.col(group_col).eqNullSafe(F.col("_c_group"))
+    joined = local.join(carries, on, "left").drop("_c_slice", "_c_group")
     for c in cols:
         joined = joined.withColumn(
             f"{c}_filled", F.coalesce(F.col(c), f"_ff_{c}", f"_in_{c}", f"_bf_{c}", f"_back_{c}")

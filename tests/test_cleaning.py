@@ -69,3 +69,13 @@ def test_clean_table_on_made_up_dirty_sheet(spark):
     assert types["Order Date"] == "timestamp_ntz"
     assert report.missing_values_fixed >= 8
     assert table.where(" or ".join(f"`{c}` is null" for c in table.columns)).count() == 0
+
+
+def test_forward_back_fill_keeps_a_null_group(spark):
+    # Rows made up for the test: the group key itself is missing for one group.
+    rows = [(None, i, dt.datetime(2024, 1, 1) if i == 30 else None) for i in range(60)] + [(1, 1, None)]
+    df = spark.createDataFrame(rows, "g bigint, o bigint, v timestamp_ntz")
+    got = cleaning.fill_forward_back(df, "g", "o", "v", partitions=7).collect()
+    null_group = [r["v_filled"] for r in got if r["g"] is None]
+    assert len(null_group) == 60 and all(v == dt.datetime(2024, 1, 1) for v in null_group)
+    assert [r["v_filled"] for r in got if r["g"] == 1] == [None]

@@ -184,14 +184,14 @@ def safe_sheet_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A unique workbook-safe name (at most 31 characters) and a slug for every uploaded sheet.
 
     Names are given in upload_id order; a taken name gets ' (k)'.  A name made
-    from a base always starts with the base's first character, so only titles
-    sharing a first character can collide, and the ordered pass runs per such
-    group.
+    from a base keeps the base's first two characters (a one-character base
+    gives that character and a space), so only titles sharing those two
+    characters can ever collide, and the ordered pass runs per such group.
     """
     uploads = _uploads(spark, tables_dir)
     title = F.concat_ws(" - ", F.col("file_name"), F.col("sheet_name"))
     based = uploads.select("upload_id", slug(title).alias("slug"), _base_title(title).alias("base"))
-    groups = based.select("upload_id", "base", F.substring("base", 1, 1).alias("lead"))
+    groups = based.select("upload_id", "base", F.substring(F.concat("base", F.lit(" ")), 1, 2).alias("lead"))
     titles = groups.groupBy("lead").applyInPandas(
         lambda pdf: _unique_titles(pdf), "upload_id bigint, sheet_title string"
     )

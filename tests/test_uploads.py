@@ -84,3 +84,15 @@ def test_write_ingested_keeps_accepted_sheets_only(spark, small_dir):
     assert all(all(f in m for f in ("csv", "xlsx", "xls")) for m in rejected)
     headers = spark.read.parquet(paths["headers"]).toPandas()
     assert not headers["clean_name"].dropna().str.contains(r"^\s|\s$|\s\s").any()
+
+
+def test_safe_names_group_short_titles_with_their_suffixed_forms(spark):
+    from pyspark.sql import functions as F
+
+    # Titles made up for the test: a one-character base whose suffixed form is also a real title.
+    rows = [(1, "A"), (2, "A"), (3, "A (2)"), (4, "A (2)")]
+    df = spark.createDataFrame(rows, "upload_id bigint, base string")
+    grouped = df.select("upload_id", "base", F.substring(F.concat("base", F.lit(" ")), 1, 2).alias("lead"))
+    assert grouped.select("lead").distinct().count() == 1
+    names = uploads._unique_titles(grouped.toPandas()).set_index("upload_id")["sheet_title"].to_dict()
+    assert names == {1: "A", 2: "A (2)", 3: "A (2) (2)", 4: "A (2) (3)"}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetlens.functions.parse import parse_bool, parse_date, parse_money
-from sheetlens.operators import kpis
+from sheetlens.operators import cleaning, kpis
 from sheetlens.plans import sqltext as q
 from sheetlens.plans.orders import normalize_frame
 from sheetlens.sources.tables import read_table
@@ -66,3 +66,14 @@ UNION ALL SELECT 'Data Quality', 100 - m, printf('%.1f%%', 100 - m) FROM c
 UNION ALL SELECT 'Average salary', a, printf('%.2f', a) FROM c
 UNION ALL SELECT 'Median salary', med, printf('%.2f', med) FROM c
 UNION ALL SELECT 'Growth', g, CASE WHEN round(g, 1) >= 0 THEN '▲ ' ELSE '▼ ' END || printf('%.1f%%', abs(g)) FROM gg"""
+
+
+def staff_cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counters of the full cleaning run applied to the staff sheets, one (step, value) row each.
+
+    Dates are filled forward then backward within each sheet in employee order.
+    """
+    raw = read_table(spark, tables_dir, "staff_rows")
+    _, report = cleaning.clean_table(raw, keys=("employee_id", "upload_id"), group_col="upload_id",
+                                     order_col="employee_id")
+    return spark.createDataFrame(report.as_rows(), "step string, value bigint")

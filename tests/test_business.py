@@ -66,3 +66,14 @@ def test_sketches_merge_across_parts(spark, small_dir):
     )
     whole = business.monthly_order_sketches(typed).select("month", "lines", F.hll_sketch_estimate("orders_sketch").alias("o"))
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_staff_cleaning_report(spark, small_dir):
+    import pandas as pd
+
+    report = dict(staff.staff_cleaning_report(spark, small_dir).toPandas().values.tolist())
+    raw = pd.read_parquet(f"{small_dir}/staff_rows.parquet")
+    assert report["starting_rows"] == len(raw) and report["starting_columns"] == 13
+    assert report["duplicates_removed"] == len(raw) - len(raw.drop_duplicates())
+    assert report["final_rows"] == report["starting_rows"] - report["rows_removed"]
+    assert report["columns_corrected"] >= 2

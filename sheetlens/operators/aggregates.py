@@ -56,15 +56,16 @@ SINGLE_TASK_ROWS = 100_000
 
 
 def numbered(df: DataFrame, order: list[Column], name: str = "position",
-             single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+             single_task_rows: int = SINGLE_TASK_ROWS, rows: int | None = None) -> DataFrame:
     """Add a 1-based position in ``order`` over the whole frame (``order`` must be a total order).
 
     Up to ``single_task_rows`` rows (counted first) a window without partition
     numbers them in one task.  Beyond that the rows are range-partitioned on
     the order and checkpointed, each slice numbers its own rows, and the
     slice sizes (one small row per slice) give every slice its offset.
+    ``rows`` may pass a known row count.
     """
-    if df.count() <= single_task_rows:
+    if (rows if rows is not None else df.count()) <= single_task_rows:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     spark = df.sparkSession
     checkpoint_root(spark)

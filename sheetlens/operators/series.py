@@ -79,8 +79,9 @@ def sorted_category_series(df: DataFrame, category: str, measure: str, orders: S
         "asc": [F.col("value").asc(), F.col("category").asc()],
         "alpha": [F.col("category").asc()],
     }
+    n = groups.count()
     parts = [
-        numbered(groups, keys[o]).select(F.lit(o).alias("sort_order"), "position", "category", "value")
+        numbered(groups, keys[o], rows=n).select(F.lit(o).alias("sort_order"), "position", "category", "value")
         for o in orders
     ]
     out = parts[0]

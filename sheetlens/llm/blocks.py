@@ -18,11 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from sheetlens.llm.pieces import text_column, utf8_bytes
+from sheetlens.llm.pieces import piece_hashes, text_column, utf8_bytes
 
 Splitter = Callable[[pa.Array], tuple[np.ndarray, pa.Array]]
-BLOCK_BYTES = 16 << 20
-SLICE_BYTES = 3 << 20
+BLOCK_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 
 @dataclass
@@ -86,14 +86,66 @@ def _block(held: list[tuple[pa.RecordBatch, np.ndarray, pa.DictionaryArray]]) ->
     )
 
 
-def pack(codes: np.ndarray) -> bytes:
-    """Codes as four planes of bytes; frequent pieces have low codes, so most planes shrink to nothing."""
-    return codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def pack(values: np.ndarray, width: int = 4) -> bytes:
+    """The low ``width`` bytes of each value, all first bytes, then all second ones and so on.
+
+    Frequent pieces have low codes, so most of these planes shrink to nothing when compressed.
+    """
+    kind = "<u4" if width <= 4 else "<u8"
+    return values.astype(kind).view(np.uint8).reshape(-1, int(kind[2]))[:, :width].T.tobytes()
+
+
+def unpack(packed: bytes, width: int = 4) -> np.ndarray:
+    """The values that ``pack`` has packed."""
+    kind = "<u4" if width <= 4 else "<u8"
+    planes = np.frombuffer(packed, np.uint8).reshape(width, -1)
+    full = np.zeros((planes.shape[1], int(kind[2])), np.uint8)
+    full[:, :width] = planes.T
+    return full.view(kind).ravel()
+
+
+PACKET = "part int, block bigint, codes binary, sizes binary, letters binary, uses binary"
 
 
-def unpack(packed: bytes) -> np.ndarray:
-    """The codes that ``pack`` has packed."""
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def dictionary_packets(docs: DataFrame, text: str, split: Splitter, used: str | None = None) -> DataFrame:
+    """The distinct pieces of every block, parted by their hash: all packets of a part hold the same pieces.
+
+    ``uses`` has how often each piece occurs in documents where the boolean column ``used`` is true.
+    """
+    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, text, split):
+            if not len(block.pieces):
+                continue
+            part = (piece_hashes(block.pieces) % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            pieces, key = block.pieces.take(pa.array(order)), block.key()
+            shown = np.repeat(block.rows[used].to_numpy(), block.counts) if used else np.zeros(len(block.codes), bool)
+            uses = np.bincount(block.codes[shown], minlength=len(order))[order]
+            raw, bounds = utf8_bytes(pieces)
+            cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=parts))
+            rows = [
+                (int(part[order[a]]), key, pack(order[a:b]), pack(np.diff(bounds[a : b + 1])), compress(raw[bounds[a] : bounds[b]]), pack(uses[a:b]))
+                for a, b in zip(cuts, cuts[1:])
+            ]
+            names = [field.split()[0] for field in PACKET.split(", ")]
+            kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+    return docs.mapInArrow(run, PACKET)
+
+
+def compress(data: np.ndarray) -> bytes:
+    """Bytes in Zstandard's format."""
+    return pa.compress(np.ascontiguousarray(data), codec="zstd", asbytes=True)
+
+
+def packet_pieces(sizes: bytes, letters: bytes) -> pa.Array:
+    """The pieces of one packet."""
+    offsets = np.concatenate([[0], np.cumsum(unpack(sizes), dtype=np.int64)]).astype(np.int32)
+    raw = pa.decompress(letters, decompressed_size=int(offsets[-1]), codec="zstd")
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), raw])
 
 
 def code_rows(docs: DataFrame, text: str, split: Splitter) -> DataFrame:

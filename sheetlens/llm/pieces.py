@@ -63,13 +63,14 @@ def words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, pa.Array]:
 @lru_cache(maxsize=1)
 def _character_classes() -> np.ndarray:
     """The class of every code point, as the tokenizer library itself sees letters, numbers and white space."""
-    text = "".join(map(chr, (c for c in range(0x110000) if not 0xD800 <= c < 0xE000)))
     single = {bytes([i]): i for i in range(256)}
     table = np.full(0x110000, _OTHER, np.uint8)
     for pattern, kind in ((r"\p{L}", _LETTER), (r"\p{N}", _NUMBER), (r"\s", _SPACE)):
         probe = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single, special_tokens={})
-        found = bytes(probe.encode_ordinary(text)).decode()
-        table[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
+        for plane in range(0, 0x110000, 0x4000):  # in parts, to keep the worker small
+            text = "".join(chr(c) for c in range(plane, plane + 0x4000) if not 0xD800 <= c < 0xE000)
+            found = bytes(probe.encode_ordinary(text)).decode()
+            table[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     table[ord(" ")], table[ord("'")] = _BLANK, _APOSTROPHE
     return table
 

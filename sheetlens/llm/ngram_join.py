@@ -78,21 +78,38 @@ def _sketch(docs: DataFrame, key: str, text: str, size: int, bands: int, rows: i
     return docs.select(key, text).mapInArrow(run, f"id {kind}, same binary, bands array<bigint>")
 
 
-def _sets(docs: DataFrame, text: str, size: int) -> DataFrame:
-    """Replaces texts by their sorted n-gram hashes."""
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A bitmap of the ids' hashes, of MARKS bits whatever their number."""
+    places = ids.select(F.pmod(F.xxhash64("id"), F.lit(MARKS)).alias("place"))
+    found = places.groupBy(F.expr("place DIV 32").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place % 32 AS int)))").alias("bits"))
+    bits = np.zeros(MARKS // 32, np.uint32)
+    for row in found.collect():
+        bits[row["word"]] = row["bits"]
+    return bits
+
+
+def _sets(docs: DataFrame, key: str, text: str, size: int, ids: DataFrame) -> DataFrame:
+    """The sorted n-gram hashes of the texts whose key is in ``ids``, and of a few others that share its mark."""
+    marks = docs.sparkSession.sparkContext.broadcast(_marked(ids))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
-            _, _, runs, n = _shingles(text_column(batch, text), size)
-            ends = np.cumsum(n)
-            sets = [np.unique((runs[b - c : b] >> np.uint64(32)).astype("<u4")).tobytes() for b, c in zip(ends, n)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "grams"])
+        for batch in batches:
+            place = batch.column("place").to_numpy()
+            batch = batch.filter(pa.array((marks.value[place >> 5] >> (place & 31).astype(np.uint32) & 1).astype(bool)))
+            for part in slices([batch], text):
+                _, _, runs, n = _shingles(text_column(part, text), size)
+                ends = np.cumsum(n)
+                sets = [np.unique((runs[b - c : b] >> np.uint64(32)).astype("<u4")).tobytes() for b, c in zip(ends, n)]
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], ["id", "grams"])
 
-    return docs.select("id", text).mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, grams binary")
+    placed = docs.select(F.col(key).alias("id"), F.pmod(F.xxhash64(key), F.lit(MARKS)).alias("place"), text)
+    return placed.mapInArrow(run, f"id {docs.schema[key].dataType.simpleString()}, grams binary")
 
 
 #: Members of a band's bucket that one task compares with as many others.
 PART = 256
+#: Bits of the map that tells workers which texts are compared at all.
+MARKS = 1 << 23
 
 
 def _alike(group: pa.Table, similarity: float) -> pa.Table:
@@ -154,8 +171,7 @@ def similar_documents(
     path = scratch_path(spark, "buckets")
     shared.write.parquet(path)
     shared = spark.read.parquet(path)
-    texts = docs.select(F.col(key).alias("id"), text).join(shared.select("id").distinct(), "id", "left_semi")
-    grams = _sets(texts, text, size).dropDuplicates(["id"])
+    grams = _sets(docs, key, text, size, shared.select("id")).dropDuplicates(["id"])
     own = F.pmod(F.xxhash64("id"), "parts").cast("int")
     pairs = F.explode(F.expr("transform(sequence(0, parts - 1), p -> struct(least(p, part) AS left, greatest(p, part) AS right))"))
     tasks = (

@@ -58,8 +58,8 @@ def clean_text(c: Column | str) -> Column:
 
 def slug(c: Column | str) -> Column:
     """Lower-case, every non letter/digit character to '_', outer '_' removed."""
-    replaced = F.regexp_replace(F.lower(as_col(c)), "[^\\p{L}\\p{N}]", "_")
-    return F.regexp_replace(replaced, "^_+|_+$", "")
+    replaced = F.regexp_replace(as_col(c), "[^\\p{L}\\p{N}]", "_")
+    return F.lower(F.regexp_replace(replaced, "^_+|_+$", ""))
 
 
 def formula_guard(c: Column | str) -> Column:

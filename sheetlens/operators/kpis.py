@@ -58,7 +58,10 @@ def kpi_cards(df: DataFrame, measure: str | None, date_col: str | None, semantic
         cards.append((f"Total {measure}", stats["s"], fmt.thousands(stats["s"], 2), f"Sum of {measure}"))
         cards.append((f"Average {measure}", stats["a"], fmt.thousands(stats["a"], 2), f"Avg {measure}"))
     else:
-        cards.append((f"Average {measure}", stats["a"], fmt.plain(stats["a"], 2), f"Avg {measure}"))
+        shown = fmt.plain(stats["a"], 2)
+        if semantics == "rate" and stats["a"] is not None:
+            shown = fmt.percent_text(100 * stats["a"], 1)
+        cards.append((f"Average {measure}", stats["a"], shown, f"Avg {measure}"))
         if semantics == "continuous":
             med = exact_percentiles(df, [measure], [0.5]).first()
             median = med["p_0"] if med else None

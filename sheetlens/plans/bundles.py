@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetlens.functions.naming import NameBook
 from sheetlens.operators import aggregates as agg
 from sheetlens.operators import profile, stats
 from sheetlens.plans import insights
@@ -27,39 +29,24 @@ class Pivot:
     data: DataFrame
 
 
-def _slug_text(text: str) -> str:
-    return re.sub(r"[^\w]|_", "_", text.lower()).strip("_")
-
-
-def plan_pivots(typed: DataFrame, max_pivots: int = 12) -> list[Pivot]:
-    """Measures by category (4 dimensions x 3 measures), by month (2 dates x 2 measures)
-    and record counts (4 dimensions); unique slugs, first ``max_pivots``."""
-    candidates_ = [f.name for f in typed.schema.fields if f.dataType.simpleString() in ("string", "boolean")]
-    dims = [c for c in profile.dimension_columns(typed, candidates_, 2, 50)][:4]
-    usable = [r["column_name"] for r in stats.usable_measures(typed, MEASURES).where("usable").collect()][:3]
-    dates = [f.name for f in typed.schema.fields if f.dataType.simpleString().startswith("timestamp")][:2]
-    planned: list[Pivot] = []
-    taken: set[str] = set()
-
-    def add(title: str, kind: str, data: DataFrame) -> None:
-        s = _slug_text(title)
-        base, k = s, 2
-        while s in taken:
-            s = f"{base}_{k}"
-            k += 1
-        taken.add(s)
-        planned.append(Pivot(title, s, kind, data))
-
-    for d in dims:
-        per_measure = agg.category_pivots(typed, d, usable, 10) if usable else {}
-        for m in usable:
-            add(f"{m} by {d}", "category", per_measure[m])
-    for d in dates:
-        for m in usable[:2]:
-            add(f"{m} by month of {d}", "month", agg.month_pivot(typed, d, m))
-    for d in dims:
-        add(f"records by {d}", "count", agg.record_count_pivot(typed, d, 10))
-    return planned[:max_pivots]
+def _planned(typed: DataFrame) -> Iterator[tuple[str, str, DataFrame]]:
+    """Title, kind and data of every pivot that the table supports."""
+    kinds = {f.name: f.dataType.simpleString() for f in typed.schema.fields}
+    dimensions = profile.dimension_columns(typed, [c for c, k in kinds.items() if k in ("string", "boolean")], 2, 50)
+    measures = [r["column_name"] for r in stats.usable_measures(typed, MEASURES).where("usable").collect()]
+    for d in dimensions:
+        if measures:
+            yield from ((f"{m} by {d}", "category", data) for m, data in agg.category_pivots(typed, d, measures, 10).items())
+        yield f"records by {d}", "count", agg.record_count_pivot(typed, d, 10)
+    for date in (c for c, k in kinds.items() if k.startswith("timestamp")):
+        yield from ((f"{m} by month of {date}", "month", agg.month_pivot(typed, date, m)) for m in measures)
+
+
+def plan_pivots(typed: DataFrame) -> list[Pivot]:
+    """Every usable measure by every dimension and month, and record counts by every dimension."""
+    slugs = NameBook("_{}")
+    name = lambda title: slugs.take(re.sub(r"\W", "_", title.lower()).strip("_"))
+    return [Pivot(title, name(title), kind, data) for title, kind, data in _planned(typed)]
 
 
 def _long(p: Pivot) -> DataFrame:

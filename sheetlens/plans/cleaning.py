@@ -89,7 +89,7 @@ def _clean(spark: SparkSession, tables_dir: str):
     if key not in _RUNS:
         raw = read_table(spark, tables_dir, "retail_rows")
         _RUNS[key] = cleaning.clean_table(raw, keys=("upload_id", "line_no"), group_col="upload_id",
-                                          order_col="line_no")
+                                          order_col="line_no", places=("line_no", "received_at"))
     return _RUNS[key]
 
 

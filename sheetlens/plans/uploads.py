@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sheetlens.functions.naming import NameBook
 from sheetlens.functions.text import WHITE_SPACE, clean_header, collapse_space, formula_guard, slug
 from sheetlens.plans import sqltext as q
 from sheetlens.sources.tables import read_table
@@ -165,19 +166,10 @@ def _base_title(title: F.Column) -> F.Column:
 
 
 def _unique_titles(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential uniqueness inside one group of titles that can collide."""
-    taken: set[str] = set()
-    out = []
-    for upload_id, base in pdf.sort_values("upload_id")[["upload_id", "base"]].itertuples(index=False):
-        name = base
-        k = 2
-        while name in taken:
-            suffix = f" ({k})"
-            name = base[: SHEET_NAME_MAX - len(suffix)].rstrip() + suffix
-            k += 1
-        taken.add(name)
-        out.append((upload_id, name))
-    return pd.DataFrame(out, columns=["upload_id", "sheet_title"])
+    """Unique titles, in upload order, inside one group of titles that can collide."""
+    names = NameBook(longest=SHEET_NAME_MAX)
+    ordered = pdf.sort_values("upload_id")
+    return pd.DataFrame({"upload_id": ordered["upload_id"], "sheet_title": ordered["base"].map(names.take)})
 
 
 def safe_sheet_names(spark: SparkSession, tables_dir: str) -> DataFrame:

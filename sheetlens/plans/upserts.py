@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sheetlens.plans import sqltext as q
 from sheetlens.plans.orders import load_typed_orders
+from sheetlens.sources.tables import read_existing
 
 LINE_KEY = ["upload_id", "line_no"]
 CURRENT_SCHEMA = (
@@ -61,10 +62,13 @@ def upsert_to_path(spark: SparkSession, table_dir: str, batch: DataFrame, versio
 
     Each version is written to its own folder, so readers keep a consistent
     snapshot while a merge runs, and a merge that fails half-way leaves the
-    previous version in place.
+    previous version in place.  A version names its batch: one that is already
+    merged is left as it is, so a batch can be run again.
     """
     base = table_dir.rstrip("/")
     previous = latest_version(spark, base)
+    if previous is not None and version <= previous:
+        return f"{base}/current/v={previous}"
     if previous is None:
         lines, current = empty_tables(spark, batch)
     else:
@@ -77,12 +81,9 @@ def upsert_to_path(spark: SparkSession, table_dir: str, batch: DataFrame, versio
 
 
 def latest_version(spark: SparkSession, base: str) -> int | None:
-    """The highest version number written under ``base`` (read through Spark's file listing)."""
-    try:
-        versions = spark.read.parquet(f"{base}/current").select("v").distinct().collect()
-    except Exception:
-        return None
-    return max((r["v"] for r in versions), default=None)
+    """The highest version number merged under ``base``; None before the first merge."""
+    table = read_existing(spark, f"{base}/current")
+    return None if table is None else table.agg(F.max("v")).first()[0]
 
 
 def upsert_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetlens.functions.naming import NameBook
 from sheetlens.functions.text import formula_guard
 
 SHEET_NAME_FORBIDDEN = re.compile(r"[\\/*?:\[\]]")
@@ -32,20 +33,15 @@ def write_csv(df: DataFrame, path: str, guard: bool = True, mode: str = "overwri
     """Write a CSV folder with a header row in UTF-8 (header only when the frame is empty)."""
     out = guard_frame(df) if guard else df
     (out.write.mode(mode).option("header", True).option("encoding", "UTF-8").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
 
 
-def safe_table_name(name: str, taken: set[str]) -> str:
+def safe_table_name(name: str, names: NameBook) -> str:
     """A spreadsheet-safe, unique name of at most 31 characters ('Sheet' when blank)."""
-    base = re.sub(r"\s+", " ", SHEET_NAME_FORBIDDEN.sub("-", name))[:SHEET_NAME_MAX].strip() or "Sheet"
-    candidate, k = base, 2
-    while candidate in taken:
-        suffix = f" ({k})"
-        candidate = base[: SHEET_NAME_MAX - len(suffix)].rstrip() + suffix
-        k += 1
-    taken.add(candidate)
-    return candidate
+    plain = re.sub(r"\s+", " ", SHEET_NAME_FORBIDDEN.sub("-", name))
+    return names.take(plain[:SHEET_NAME_MAX].strip() or "Sheet")
 
 
 def folder_name(name: str) -> str:
@@ -55,11 +51,11 @@ def folder_name(name: str) -> str:
 
 def write_bundle(tables: Mapping[str, DataFrame], path: str, fmt: str = "parquet") -> dict[str, str]:
     """Write each table to its own folder under ``path``; returns table name -> folder."""
-    taken: set[str] = set()
+    names, folders = NameBook(longest=SHEET_NAME_MAX), NameBook("_{}")
     written = {}
     for name, df in tables.items():
-        safe = safe_table_name(name, taken)
-        target = f"{path.rstrip('/')}/{folder_name(safe)}"
+        safe = safe_table_name(name, names)
+        target = f"{path.rstrip('/')}/{folders.take(folder_name(safe))}"
         if fmt == "csv":
             write_csv(df, target)
         else:

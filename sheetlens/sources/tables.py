@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Column layout of each raw table, in sheet order.
@@ -72,3 +73,13 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         .schema(schema)
         .csv(path)
     )
+
+
+def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The parquet table at ``path``, or None if there is none yet; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

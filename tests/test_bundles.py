@@ -8,6 +8,7 @@ import tempfile
 
 import pandas as pd
 
+from sheetlens.functions.naming import NameBook
 from sheetlens.plans import bundles, orders
 from sheetlens.sinks import export
 
@@ -37,7 +38,7 @@ def test_csv_round_trip_with_guard_and_unicode(spark):
 
 
 def test_safe_table_names():
-    taken: set[str] = set()
+    taken = NameBook(longest=31)
     names = [export.safe_table_name(n, taken) for n in ["=Tricky/Name?", "a" * 40, "a" * 40, "", "Sheet"]]
     assert names[0] == "=Tricky-Name-"
     assert names[1] == "a" * 31 and names[2] == "a" * 27 + " (2)"
@@ -48,7 +49,7 @@ def test_safe_table_names():
 def test_pivot_bundle_plans_and_writes(spark, small_dir):
     typed = orders.load_typed_orders(spark, small_dir)
     pivots = bundles.plan_pivots(typed)
-    assert 0 < len(pivots) <= 12
+    assert {p.kind for p in pivots} == {"category", "count", "month"}
     assert len({p.slug for p in pivots}) == len(pivots)
     long = bundles.pivot_bundle(spark, small_dir)
     assert set(long.select("pivot").distinct().toPandas()["pivot"]) == {p.slug for p in pivots}
@@ -73,3 +74,20 @@ def test_write_summary_bundle(spark, small_dir):
     assert all(len(name) <= 31 for name in written)
     overview = _read_csv_folder(written["Overview"])
     assert list(overview.columns) == ["Metric", "Value"] and "rows" in set(overview["Metric"])
+
+
+def test_bundle_keeps_spaces_and_gives_every_table_a_folder(spark, tmp_path):
+    cells = spark.createDataFrame([("  lead",), ("trail  ",), (" -5",)], "a string")
+    written = export.write_bundle({"Q1 Q2": cells, "Q1+Q2": cells}, str(tmp_path / "out"), "csv")
+    assert len(set(written.values())) == 2
+    for folder in written.values():
+        assert sorted(r["a"] for r in spark.read.csv(folder, header=True).collect()) == ["  lead", " -5", "trail  "]
+
+
+def test_every_dimension_measure_and_month_has_its_pivot(spark, small_dir):
+    typed = orders.load_typed_orders(spark, small_dir)
+    titles = {p.title for p in bundles.plan_pivots(typed)}
+    assert {"revenue by region", "records by region", "revenue by month of order_ts"} <= titles
+    dimensions = {t.removeprefix("records by ") for t in titles if t.startswith("records by ")}
+    measures = {t.split(" by ")[0] for t in titles} - {"records"}
+    assert {f"{m} by {d}" for m in measures for d in dimensions} <= titles

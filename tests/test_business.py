@@ -6,7 +6,7 @@ import os
 
 import pandas as pd
 import pytest
-from conftest import assert_same, run_sql
+from comparing import assert_same, run_sql
 
 from sheetlens.plans import business, orders, staff
 

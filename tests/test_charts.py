@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same, run_sql
+from comparing import assert_same, run_sql
 
 from sheetlens.operators import series
 from sheetlens.plans import charts

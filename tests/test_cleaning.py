@@ -7,7 +7,7 @@ import datetime as dt
 import os
 
 import pytest
-from conftest import assert_same, run_sql
+from comparing import assert_same, run_sql
 
 from sheetlens.operators import cleaning
 from sheetlens.plans import cleaning as jobs

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import run_sql
+from comparing import run_sql
 
 from sheetlens.plans import insights, measures, orders, revenue
 

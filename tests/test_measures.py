@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
-from conftest import assert_same, run_sql
+from comparing import assert_same, run_sql
 
 from sheetlens.plans import measures, orders
 

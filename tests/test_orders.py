@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, run_sql
+from comparing import assert_same, run_sql
 
 from sheetlens.plans import orders
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same, run_sql
+from comparing import assert_same, run_sql
 
 from sheetlens.operators import transforms as tf
 from sheetlens.plans import steps
+from sheetlens.plans.orders import load_typed_orders
 
 CASES = [
     (steps.select_rename, steps.SELECT_RENAME_SQL, None),
@@ -32,49 +33,35 @@ def test_step_job_matches_sql(spark, folder, job, sql, key):
 
 
 @pytest.fixture()
-def base(spark):
-    # A four-row customer table made up for the test.
-    return spark.createDataFrame(
-        [("Alice", "Paris", 100.0, 3), ("Bob", "Lyon", 300.0, 5), ("Carol", "Nice", 50.0, 1), ("Dan", None, 500.0, 2)],
-        "Customer string, City string, Revenue double, Units bigint",
-    )
-
-
-def test_select_and_rename_errors_name_the_step(base):
-    result = tf.replay(base, [{"op": "select", "columns": ["Customer", "Nope"]}, {"op": "rename", "old": "a", "new": "b"}])
-    assert len(result.errors) == 1 and result.errors[0].startswith("Step 1")
-    assert "Nope" in result.errors[0] and "available columns" in result.errors[0]
-    result = tf.replay(base, [{"op": "rename", "old": "City", "new": "Customer"}])
-    assert "already exists" in result.errors[0]
-    result = tf.replay(base, [{"op": "rename", "old": "City", "new": "  "}])
-    assert "blank" in result.errors[0]
-
-
-def test_stop_at_first_failure_keeps_earlier_steps(base):
-    result = tf.replay(base, [
-        {"op": "range", "column": "Revenue", "min": 300, "max": 100},
-        {"op": "range", "column": "Customer", "min": 0, "max": 1},
-        {"op": "select", "columns": ["Customer"]},
+def sold(spark, small_dir):
+    return load_typed_orders(spark, small_dir).select("order_id", "region", "product", "quantity", "revenue")
+
+
+def test_failing_step_is_numbered_and_ends_the_replay(sold):
+    done = tf.replay(sold, [
+        tf.Range("quantity", 5, 2), {"op": "select", "columns": ["region", "colour"]}, {"op": "rename", "old": "region", "new": "area"},
     ])
-    assert [r["Customer"] for r in result.frame.orderBy("Customer").collect()] == ["Alice", "Bob"]
-    assert result.applied == ["keep Revenue between 300 and 100"]
-    assert result.errors[0].startswith("Step 2") and "not numeric" in result.errors[0]
-
-
-def test_merge_split_and_join(spark, base):
-    merged = tf.merge_columns(base, ["Customer", "City"], " @ ")
-    assert merged.where("Customer = 'Dan'").first()["Merged"] == "Dan @ "
-    split = tf.split_column(spark.createDataFrame([("John Smith",), ("Ada Lovelace",)], "Name string"), "Name", " ")
-    assert [tuple(r) for r in split.collect()] == [("John Smith", "John", "Smith"), ("Ada Lovelace", "Ada", "Lovelace")]
-    with pytest.raises(tf.StepError, match="separator"):
-        tf.split_column(base, "Customer", "|")
-    right = spark.createDataFrame([("Paris", 0.2), (None, 0.1)], "City string, `Tax Rate` double")
-    left = tf.join_tables(base, right, "City", "City", "left")
-    assert left.count() == 4 and left.where("Customer = 'Dan'").first()["Tax Rate"] == 0.1
-    inner = tf.join_tables(base, right, "City", "City", "inner")
-    assert sorted(r["Customer"] for r in inner.collect()) == ["Alice", "Dan"]
-    tokyo = spark.createDataFrame([("Tokyo",)], "City string")
+    assert len(done.applied) == 1 and done.frame.columns == sold.columns
+    assert done.errors[0].startswith("Step 2") and "colour" in done.errors[0] and "available columns" in done.errors[0]
+    assert done.frame.count() == sold.where("quantity BETWEEN 2 AND 5").count()
+
+
+@pytest.mark.parametrize("step,reason", [
+    (tf.Rename("region", "product"), "already exists"), (tf.Rename("region", " "), "blank"),
+    (tf.Range("product", 0, 1), "not numeric"), ({"op": "sort"}, "unknown step"),
+])
+def test_refused_steps_say_why(sold, step, reason):
+    assert reason in tf.replay(sold, [step]).errors[0]
+
+
+def test_merged_numbers_are_written_in_full(spark):
+    rows = spark.createDataFrame([("SO-1", 12345678.5), ("SO-2", 0.25), ("SO-3", None)], "order_id string, revenue double")
+    merged = tf.merge_columns(rows, ["order_id", "revenue"], "/")
+    assert [r["Merged"] for r in merged.orderBy("order_id").collect()] == ["SO-1/12345678.5", "SO-2/0.25", "SO-3/"]
+
+
+def test_join_refuses_what_cannot_match(spark, sold):
     with pytest.raises(tf.StepError, match="0 rows"):
-        tf.join_tables(base, tokyo, "City", "City", "inner")
+        tf.join_tables(sold, spark.createDataFrame([("nowhere",)], "region string"), "region", "region", "inner")
     with pytest.raises(tf.StepError, match="different value types"):
-        tf.join_tables(base, spark.createDataFrame([(1,)], "City bigint"), "City", "City")
+        tf.join_tables(sold, spark.createDataFrame([(1,)], "region bigint"), "region", "region")

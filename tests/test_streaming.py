@@ -6,7 +6,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import assert_same, run_sql
+from comparing import assert_same, run_sql
 
 from sheetlens.plans import orders, upserts
 from sheetlens.streaming import orders_stream as st

@@ -40,6 +40,8 @@ _MARKS = re.compile(
     r"related|recommended|comments?|commentlist|discussion|replies|respond|popup|modal|widget|toolbar|pagination|pager|"
     r"contentinfo|complementary|disclaimer|copyright)(?=$|[\s_-])"
 )
+#: A tag that the end of the page cuts off.
+_UNFINISHED = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
 
 
@@ -106,7 +108,7 @@ class _Blocks(HTMLParser):
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The article of one page: its blocks in page order, white space made one space, joined by one space."""
     parser = _Blocks()
-    parser.feed(html)
+    parser.feed(_UNFINISHED.sub("", html))
     parser.close()
     parser.flush()
     blocks = [b for b in parser.blocks if not b[2]]

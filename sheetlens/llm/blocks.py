@@ -55,8 +55,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES
                 yield batch.slice(a, b - a)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: str, split: Splitter) -> Iterator[Block]:
-    """The documents of one task as blocks."""
+def blocks(batches: Iterator[pa.RecordBatch], text: str, split: Splitter, most: int = BLOCK_BYTES) -> Iterator[Block]:
+    """The documents of one task as blocks of about ``most`` bytes of text."""
     held: list[tuple[pa.RecordBatch, np.ndarray, pa.DictionaryArray]] = []
     size = 0
     for batch in slices(batches, text):
@@ -64,7 +64,7 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str, split: Splitter) -> Ite
         counts, found = split(texts)
         held.append((batch.drop_columns([text]), counts, found.dictionary_encode()))
         size += texts.nbytes
-        if size >= BLOCK_BYTES:
+        if size >= most:
             yield _block(held)
             held, size = [], 0
     if held:
@@ -107,7 +107,9 @@ def unpack(packed: bytes, width: int = 4) -> np.ndarray:
 PACKET = "part int, block bigint, codes binary, sizes binary, letters binary, uses binary"
 
 
-def dictionary_packets(docs: DataFrame, text: str, split: Splitter, used: str | None = None) -> DataFrame:
+def dictionary_packets(
+    docs: DataFrame, text: str, split: Splitter, used: str | None = None, most: int = BLOCK_BYTES
+) -> DataFrame:
     """The distinct pieces of every block, parted by their hash: all packets of a part hold the same pieces.
 
     ``uses`` has how often each piece occurs in documents where the boolean column ``used`` is true.
@@ -115,7 +117,7 @@ def dictionary_packets(docs: DataFrame, text: str, split: Splitter, used: str |
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text, split):
+        for block in blocks(batches, text, split, most):
             if not len(block.pieces):
                 continue
             part = (piece_hashes(block.pieces) % np.uint64(parts)).astype(np.int32)
@@ -148,14 +150,14 @@ def packet_pieces(sizes: bytes, letters: bytes) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), raw])
 
 
-def code_rows(docs: DataFrame, text: str, split: Splitter) -> DataFrame:
+def code_rows(docs: DataFrame, text: str, split: Splitter, most: int = BLOCK_BYTES) -> DataFrame:
     """A row for each document: its other columns, its block, and its text as packed codes.
 
     ``docs`` must give the same rows in the same order each time it is read, as a written table does.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text, split):
+        for block in blocks(batches, text, split, most):
             ends = np.cumsum(block.counts)
             packed = [pack(block.codes[b - n : b]) for b, n in zip(ends, block.counts)]
             table = block.rows.append_column("codes", pa.array(packed, pa.binary()))

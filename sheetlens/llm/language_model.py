@@ -15,10 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from sheetlens.llm.blocks import blocks, code_rows, pack, unpack
-from sheetlens.llm.pieces import words
+from sheetlens.llm.blocks import code_rows, dictionary_packets, pack, packet_pieces, unpack
+from sheetlens.llm.pieces import piece_hashes, words
 from sheetlens.session import scratch_path
 
 #: The least share of all words that a pair must have: at most 2 ** 25 pairs, two levels each on average.
@@ -29,6 +28,8 @@ BINS = 96
 #: Word pairs that one task counts.
 PAIRS_PER_TASK = 4_000_000
 KEY_BITS = 48
+#: Bytes of text in one block: its word pairs are counted and scored at once.
+BLOCK = 4 << 20
 END = b"\n"
 
 
@@ -42,26 +43,27 @@ def _words_and_end(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 def _counted(docs: DataFrame, text: str, train: str) -> DataFrame:
     """Blocks of documents as word codes, with the training count and hash of every word.  One row a block."""
 
-    def dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text, _words_and_end):
-            used = np.repeat(block.rows[train].to_numpy(), block.counts)
-            n = np.bincount(block.codes[used], minlength=len(block.pieces))
-            codes = np.arange(len(n), dtype=np.int32)
-            columns = [pa.repeat(block.key(), len(n)), pa.array(codes), block.pieces, pa.array(n, pa.int64())]
-            yield from pa.table(columns, ["block", "code", "piece", "n"]).to_batches(50_000)
-
-    same = Window.partitionBy("piece")
-    counts = (
-        docs.mapInArrow(dictionary, "block bigint, code int, piece binary, n bigint")
-        .withColumn("count", F.sum("n").over(same))
-        .withColumn("first", F.row_number().over(same.orderBy("block")) == 1)
-        .select("block", "code", "count", F.xxhash64("piece").alias("hash"), "first")
+    def total(packets: pa.Table) -> pa.Table:
+        pieces = [packet_pieces(a, b) for a, b in zip(packets["sizes"].to_pylist(), packets["letters"].to_pylist())]
+        coded = pa.concat_arrays(pieces).dictionary_encode()
+        places = coded.indices.to_numpy()
+        uses = np.concatenate([unpack(x) for x in packets["uses"].to_pylist()])
+        counts = np.bincount(places, weights=uses, minlength=len(coded.dictionary)).astype(np.int64)
+        hashes, cuts = piece_hashes(coded.dictionary), np.cumsum([len(p) for p in pieces])[:-1]
+        kinds = [int((counts > 0).sum()), *[0] * (len(pieces) - 1)]
+        columns = [[pack(v, w) for v in np.split(values[places], cuts)] for values, w in ((counts, 6), (hashes, 8))]
+        return packets.select(["block", "codes"]).append_column("counts", pa.array(columns[0], pa.binary())).append_column(
+            "hashes", pa.array(columns[1], pa.binary())).append_column("kinds", pa.array(kinds, pa.int64()))
+
+    counts = dictionary_packets(docs, text, _words_and_end, train, BLOCK).groupBy("part").applyInArrow(
+        total, "block bigint, codes binary, counts binary, hashes binary, kinds bigint"
     )
     names = [c for c in docs.columns if c != text]
 
     def gather(texts: pa.Table, found: pa.Table) -> pa.Table:
-        order = np.argsort(found["code"].to_numpy())
-        count, hashes = found["count"].to_numpy()[order], found["hash"].to_numpy()[order]
+        joined = lambda name, width: np.concatenate([unpack(x, width) for x in found[name].to_pylist()])
+        order = np.argsort(joined("codes", 4))
+        count, hashes = joined("counts", 6)[order].astype(np.int64), joined("hashes", 8)[order]
         each = [unpack(packed) for packed in texts["codes"].to_pylist()]
         codes, lengths = np.concatenate(each), np.array([len(c) for c in each])
         if codes.max() >= len(count):
@@ -77,9 +79,9 @@ def _counted(docs: DataFrame, text: str, train: str) -> DataFrame:
         return pa.table({
             "docs": pa.ListArray.from_arrays(pa.array([0, len(inner)], pa.int32()), inner),
             "codes": pa.array([pack(codes)], pa.binary()),
-            "counts": pa.array([count.astype("<i8").tobytes()], pa.binary()),
-            "hashes": pa.array([hashes.astype("<i8").tobytes()], pa.binary()),
-            "kinds": pa.array([int((found["first"].to_numpy() & (found["count"].to_numpy() > 0)).sum())], pa.int64()),
+            "counts": pa.array([pack(count, 6)], pa.binary()),
+            "hashes": pa.array([pack(hashes, 8)], pa.binary()),
+            "kinds": pa.array([int(found["kinds"].to_numpy().sum())], pa.int64()),
             "trained": pa.array([int(lengths[used].sum())], pa.int64()),
         })
 
@@ -88,15 +90,21 @@ def _counted(docs: DataFrame, text: str, train: str) -> DataFrame:
         f"docs array<struct<{fields},n_tokens:bigint,n_known:bigint,log_sum:double>>,"
         "codes binary, counts binary, hashes binary, kinds bigint, trained bigint"
     )
-    return code_rows(docs, text, _words_and_end).groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(gather, schema)
+    return code_rows(docs, text, _words_and_end, BLOCK).groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(gather, schema)
 
 
-def _pairs(row: dict, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Rows one by one, for each holds a whole block."""
+    for i in range(len(batch)):
+        yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For every token of a block: key of the pair with the word before, both counts, and which text it is in.
 
     An end stands before the first word of a text.
     """
-    codes, counts, hashes = unpack(row["codes"]), np.frombuffer(row["counts"], "<i8"), np.frombuffer(row["hashes"], "<u8")
+    codes, counts, hashes = unpack(row["codes"]), unpack(row["counts"], 6).astype(np.int64), unpack(row["hashes"], 8)
     lengths = np.array([d["n_tokens"] for d in row["docs"]])
     ends = np.cumsum(lengths)
     before = np.empty_like(codes)
@@ -135,8 +143,8 @@ def _filters(blocks_: DataFrame, tokens: int, least: int, parts_log: int) -> lis
 
     def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                keys, first, second, owner = _pairs(row, tokens)
+            for row in _rows(batch):
+                keys, first, second, owner = _pairs(row)
                 used = np.array([d["used"] for d in row["docs"]])[owner]
                 found, at, n = np.unique(keys[used], return_index=True, return_counts=True)
                 if not len(found):
@@ -145,28 +153,19 @@ def _filters(blocks_: DataFrame, tokens: int, least: int, parts_log: int) -> lis
                 cuts = np.searchsorted(found, np.arange(1, 2**parts_log, dtype=np.uint64) << np.uint64(KEY_BITS - parts_log))
                 split = lambda values: np.split(values, cuts)
                 rows = [(p, k, c, b) for p, (k, c, b) in enumerate(zip(split(found), split(n), split(bins))) if len(k)]
-                planes = lambda values, width: np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1)[:, :width].T.tobytes()
                 yield pa.RecordBatch.from_arrays([
                     pa.array([r[0] for r in rows], pa.int32()),
-                    pa.array([planes(r[1].astype("<u8"), KEY_BITS // 8) for r in rows], pa.binary()),
-                    pa.array([planes(r[2].astype("<u4"), 4) for r in rows], pa.binary()),
+                    pa.array([pack(r[1], KEY_BITS // 8) for r in rows], pa.binary()),
+                    pa.array([pack(r[2]) for r in rows], pa.binary()),
                     pa.array([r[3].tobytes() for r in rows], pa.binary()),
                 ], ["part", "keys", "n", "bins"])
 
     def build(group: pa.Table) -> pa.Table:
-        def joined(name: str, width: int, kind: str) -> np.ndarray:
-            out = []
-            for packed in group[name].to_pylist():
-                planes = np.frombuffer(packed, np.uint8).reshape(width, -1)
-                full = np.zeros((planes.shape[1], np.dtype(kind).itemsize), np.uint8)
-                full[:, :width] = planes.T
-                out.append(full.view(kind).ravel())
-            return np.concatenate(out)
-
-        keys, bins = joined("keys", KEY_BITS // 8, "<u8"), np.frombuffer(b"".join(group["bins"].to_pylist()), np.uint8)
+        joined = lambda name, width: np.concatenate([unpack(x, width) for x in group[name].to_pylist()])
+        keys, bins = joined("keys", KEY_BITS // 8), np.frombuffer(b"".join(group["bins"].to_pylist()), np.uint8)
         order = np.argsort(keys)
         starts = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
-        counts = np.add.reduceat(joined("n", 4, "<u4")[order].astype(np.int64), starts)
+        counts = np.add.reduceat(joined("n", 4)[order].astype(np.int64), starts)
         keys, bins = keys[order][starts], bins[order][starts]
         levels = _level(counts, least)
         size = max(64, int(levels.sum()) * BITS_PER_ENTRY)
@@ -241,9 +240,9 @@ def score_texts(docs: DataFrame, train: str, text: str = "text") -> DataFrame:
         bits, sizes, starts, weights = model.value
         for batch in batches:
             scores = []
-            for row in batch.select(["codes", "counts", "hashes", "sizes"]).to_pylist():
+            for row in _rows(batch.select(["codes", "counts", "hashes", "sizes"])):
                 row["docs"] = [{"n_tokens": n} for n in row.pop("sizes")]
-                keys, first, second, owner = _pairs(row, tokens)
+                keys, first, second, owner = _pairs(row)
                 level = np.zeros(len(keys), np.int64)
                 left = np.flatnonzero(np.minimum(first, second) >= least)
                 for now in range(1, LEVELS):

@@ -26,7 +26,7 @@ BITS_PER_ENTRY, PROBES, LEVELS = 10, 4, 40
 #: Half-octaves of a pair's expected count, from 2 ** -24 on.
 BINS = 96
 #: Word pairs that one task counts.
-PAIRS_PER_TASK = 4_000_000
+PAIRS_PER_TASK = 1_000_000
 KEY_BITS = 48
 #: Bytes of text in one block: its word pairs are counted and scored at once.
 BLOCK = 4 << 20
@@ -78,7 +78,7 @@ def _counted(docs: DataFrame, text: str, train: str) -> DataFrame:
         used = texts[train].to_numpy()
         return pa.table({
             "docs": pa.ListArray.from_arrays(pa.array([0, len(inner)], pa.int32()), inner),
-            "codes": pa.array([pack(codes)], pa.binary()),
+            "codes": pa.array([pack(codes, 3)], pa.binary()),
             "counts": pa.array([pack(count, 6)], pa.binary()),
             "hashes": pa.array([pack(hashes, 8)], pa.binary()),
             "kinds": pa.array([int(found["kinds"].to_numpy().sum())], pa.int64()),
@@ -104,7 +104,7 @@ def _pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
 
     An end stands before the first word of a text.
     """
-    codes, counts, hashes = unpack(row["codes"]), unpack(row["counts"], 6).astype(np.int64), unpack(row["hashes"], 8)
+    codes, counts, hashes = unpack(row["codes"], 3), unpack(row["counts"], 6).astype(np.int64), unpack(row["hashes"], 8)
     lengths = np.array([d["n_tokens"] for d in row["docs"]])
     ends = np.cumsum(lengths)
     before = np.empty_like(codes)

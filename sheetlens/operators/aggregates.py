@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetlens.functions.parse import month_key, month_start
-from sheetlens.operators.quantiles import exact_percentiles
-from sheetlens.session import checkpoint_root
+from sheetlens.operators.quantiles import exact_percentiles, sorted_slices
 
 
 def scalar(one_row: DataFrame):
@@ -51,34 +50,19 @@ def _rank_rows(df: DataFrame, order: list[Column], n: int | None, partition: Seq
     return head.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-# Rows numbered in one task by a plain window; larger inputs are numbered per slice.
-SINGLE_TASK_ROWS = 100_000
-
-
-def numbered(df: DataFrame, order: list[Column], name: str = "position",
-             single_task_rows: int = SINGLE_TASK_ROWS, rows: int | None = None) -> DataFrame:
+def numbered(df: DataFrame, order: list[Column], name: str = "position", slices: int | None = None) -> DataFrame:
     """Add a 1-based position in ``order`` over the whole frame (``order`` must be a total order).
 
-    Up to ``single_task_rows`` rows (counted first) a window without partition
-    numbers them in one task.  Beyond that the rows are range-partitioned on
-    the order and checkpointed, each slice numbers its own rows, and the
-    slice sizes (one small row per slice) give every slice its offset.
-    ``rows`` may pass a known row count.
+    The rows are sorted in slices; each slice numbers its own rows, and the
+    sizes of the slices before it (one small row per slice) give its offset.
     """
-    if (rows if rows is not None else df.count()) <= single_task_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    sliced = df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()).checkpoint()
-    sizes = sorted((r["_slice"], r["n"]) for r in sliced.groupBy("_slice").agg(F.count("*").alias("n")).collect())
-    offsets, running = [], 0
-    for slice_id, n in sizes:
-        offsets.append((slice_id, running))
-        running += n
-    offset_df = spark.createDataFrame(offsets, "_slice int, _offset bigint")
-    local = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    out = sliced.join(F.broadcast(offset_df), "_slice").withColumn(name, (local + F.col("_offset")).cast("int"))
-    return out.drop("_slice", "_offset")
+    sliced = sorted_slices(df, order, slices)
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy("_slice").agg(F.count("*").alias("_size")).select(
+        "_slice", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")
+    )
+    local = sliced.withColumn(name, F.row_number().over(Window.partitionBy("_slice").orderBy(*order)))
+    return local.join(offsets, "_slice").withColumn(name, (F.col(name) + F.col("_offset")).cast("int")).drop("_slice", "_offset")
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:

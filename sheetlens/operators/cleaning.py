@@ -152,8 +152,6 @@ def fill_forward_back(df: DataFrame, group_col: str, order_col: str, value_cols:
     ], *[
         F.last(f"_first_{c}", ignorenulls=True).over(later).alias(f"_back_{c}") for c in cols
     ])
-    if carries.count() <= 1_000_000:
-        carries = F.broadcast(carries)
     carries = carries.withColumnRenamed("_slice", "_c_slice").withColumnRenamed(group_col, "_c_group")
     on = (F.col("_slice") == F.col("_c_slice")) & F.col(group_col).eqNullSafe(F.col("_c_group"))
     joined = local.join(carries, on, "left").drop("_c_slice", "_c_group")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetlens.functions import fmt
-from sheetlens.operators.aggregates import growth
+from sheetlens.operators.aggregates import growth, ranked_totals
 from sheetlens.operators.quantiles import exact_percentiles
 from sheetlens.operators.stats import measure_semantics
 
@@ -30,8 +30,10 @@ def _completeness(df: DataFrame) -> tuple[int, float]:
     return rows, missing
 
 
-def kpi_cards(df: DataFrame, measure: str | None, date_col: str | None, semantics: str | None = None) -> DataFrame:
-    """Records, Data Quality, measure cards by semantics, and Growth when two months exist.
+def kpi_cards(df: DataFrame, measure: str | None, date_col: str | None, semantics: str | None = None,
+              dimension: str | None = None) -> DataFrame:
+    """Records, Data Quality, measure cards by semantics, and Growth when two months exist,
+    else the Top Segment of ``dimension``.
 
     Additive measures show a total and an average (monthly sums for growth);
     continuous ones an average and a median and rate ones an average
@@ -70,6 +72,10 @@ def kpi_cards(df: DataFrame, measure: str | None, date_col: str | None, semantic
     if g is not None:
         note = f"{g['start'].isoformat()} → {g['end'].isoformat()}"
         cards.append(("Growth", g["growth_pct"], fmt.growth_text(g["growth_pct"]), note))
+    elif dimension:
+        top = ranked_totals(df.where(F.col(dimension).isNotNull()), dimension, measure, 1, ascending=False).first()
+        if top is not None:
+            cards.append(("Top Segment", top["total"], str(top[dimension])[:18], f"Top {dimension}"))
     return df.sparkSession.createDataFrame(cards, CARD_SCHEMA)
 
 

@@ -1,6 +1,6 @@
 """Column profiling and role detection in as few scans as possible.
 
-``column_facts`` computes, in one aggregate over the table, everything role
+``column_facts`` computes, in two aggregates over the table, everything role
 detection needs for every column: value counts, the yes/no vocabulary seen,
 pattern match rates, money and date parse rates and exact distinct counts.
 The role cascade is then a column expression over that one-row-per-column
@@ -64,18 +64,12 @@ def _explode(wide: DataFrame, cols: Sequence[str], fields: dict[str, str], extra
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Type, non-null, missing and distinct counts per column, from one value-count shuffle."""
+    """Type, non-null, missing and distinct counts per column."""
     cols = df.columns
-    vc = value_counts_long(df, cols)
-    per = vc.groupBy("column_name").agg(
-        F.sum("n").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("t").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("non_null"),
-        F.count("t").alias("distinct_values"),
-    )
     names = df.sparkSession.createDataFrame(
         [(c, i + 1, type_name(df, c)) for i, c in enumerate(cols)], "column_name string, position int, data_type string"
     )
-    return names.join(per, "column_name", "left").select(
+    return names.join(value_totals(df, cols), "column_name", "left").select(
         "column_name", "position", "data_type", "non_null", (F.col("rows") - F.col("non_null")).alias("missing"),
         "distinct_values",
     ).orderBy("position")
@@ -93,12 +87,11 @@ def dataset_overview(df: DataFrame) -> DataFrame:
     )
 
 
-def value_counts_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column_name, is_text, t, n): each distinct value of each column as text, with its row count.
+def _cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column_name, is_text, t): every cell as text.
 
     Doubles lose NaN (counted as missing) and -0.0 (written as 0.0) first, so
-    distinct text values are distinct numbers.  The group-by combines rows
-    map-side, so the shuffle carries each task's distinct values once.
+    distinct text values are distinct numbers.
     """
     cells = []
     for c in cols:
@@ -108,38 +101,54 @@ def value_counts_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             v = F.when(~F.isnan(v), v + F.lit(0.0))
         cells.append(F.struct(F.lit(c).alias("column_name"), F.lit(t == "string").alias("is_text"),
                               v.cast("string").alias("t")))
-    long = df.select(F.explode(F.array(*cells)).alias("x")).select("x.*")
-    return long.groupBy("column_name", "is_text", "t").agg(F.count("*").alias("n"))
+    return df.select(F.explode(F.array(*cells)).alias("x")).select("x.*")
+
+
+def value_totals(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per column: rows, non-null cells and distinct values.
+
+    Values are told apart by 128 bits of two hashes, so the shuffle carries 16
+    bytes per distinct value of a task, however long the texts are.
+    """
+    keys = _cells(df, cols).select(
+        "column_name", F.col("t").isNotNull().alias("_there"),
+        F.xxhash64(F.lit(1), "t").alias("_h1"), F.xxhash64(F.lit(2), "t").alias("_h2"),
+    )
+    counts = keys.groupBy("column_name", "_there", "_h1", "_h2").agg(F.count("*").alias("_n"))
+    return counts.groupBy("column_name").agg(
+        F.sum("_n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_there"), F.col("_n"))), F.lit(0)).cast("bigint").alias("non_null"),
+        F.count_if("_there").alias("distinct_values"),
+    )
 
 
 def column_facts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per column with the rates role detection uses.
 
-    Built on ``value_counts_long``: every pattern and parser runs once per
-    distinct value of a column (weighted by its row count) instead of once
-    per cell, and the exact distinct count falls out of the same shuffle.
+    Patterns and parsers run where the cells are read, and only their counts
+    are shuffled; distinct values come from ``value_totals``.
     """
     cols = list(cols or df.columns)
-    vc = value_counts_long(df, cols)
-    vc = vc.select("column_name", "is_text", "t", "n", strip_space("t").alias("s"))
-    vc = vc.select("column_name", "is_text", "t", "n", "s", F.lower("s").alias("w"))
-    text, trimmed, word, is_text, n = F.col("t"), F.col("s"), F.col("w"), F.col("is_text"), F.col("n")
+    cells = _cells(df, cols).select("column_name", "is_text", "t", strip_space("t").alias("s"))
+    cells = cells.select("column_name", "is_text", "t", "s", F.lower("s").alias("w"))
+    text, trimmed, word, is_text = F.col("t"), F.col("s"), F.col("w"), F.col("is_text")
 
     def rows_where(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(is_text & cond, n)), F.lit(0)).cast("bigint")
+        return F.count_if(is_text & text.isNotNull() & cond)
 
-    facts = vc.groupBy("column_name").agg(
-        F.sum(n).alias("rows"),
-        F.coalesce(F.sum(F.when(text.isNotNull(), n)), F.lit(0)).cast("bigint").alias("nonnull"),
+    rates = cells.groupBy("column_name").agg(
         F.collect_set(F.when(word.isin(*BOOL_WORDS), word)).alias("_words"),
         F.max(F.when(word.isNotNull() & ~word.isin(*BOOL_WORDS), 1).otherwise(0)).alias("_other"),
         rows_where(text.rlike(PERCENT_PATTERN)).alias("pct_hits"),
         rows_where(text.rlike(CURRENCY_PATTERN)).alias("cur_hits"),
         rows_where(parse_money(text).isNotNull()).alias("money_ok"),
         rows_where(read_plain_number(trimmed).isNotNull()).alias("plain_ok"),
-        F.array(*[rows_where(fmt.parse(trimmed).isNotNull()) for fmt in DATE_FORMATS]).alias("date_ok"),
-        F.count(text).alias("distinct"),
+        *[rows_where(fmt.parse(trimmed).isNotNull()).alias(f"_date_{i}") for i, fmt in enumerate(DATE_FORMATS)],
+    ).withColumn("date_ok", F.array(*[f"_date_{i}" for i in range(len(DATE_FORMATS))]))
+    totals = value_totals(df, cols).select(
+        "column_name", "rows", F.col("non_null").alias("nonnull"), F.col("distinct_values").alias("distinct")
     )
+    facts = rates.join(totals, "column_name")
     names = df.sparkSession.createDataFrame(
         [(c, i + 1, type_name(df, c)) for i, c in enumerate(cols)], "column_name string, position int, data_type string"
     )
@@ -251,11 +260,8 @@ def apply_coercion(df: DataFrame, converted: Sequence[str]) -> DataFrame:
 def cardinality(df: DataFrame, table_name: str) -> DataFrame:
     """Distinct values and unique ratio per column with the category/dimension decisions."""
     cols = df.columns
-    per = value_counts_long(df, cols).groupBy("column_name").agg(
-        F.sum("n").alias("rows"), F.count("t").alias("distinct_values")
-    )
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, pos int")
-    out = names.join(per, "column_name", "left")
+    out = names.join(value_totals(df, cols), "column_name", "left")
     ratio = F.col("distinct_values") / F.col("rows")
     return out.orderBy("pos").select(
         F.lit(table_name).alias("table_name"), "column_name", F.col("rows").cast("bigint").alias("rows"),
@@ -299,9 +305,7 @@ def dimension_columns(df: DataFrame, cols: Sequence[str], low: int = 2, high: in
     maybe = [r["column_name"] for r in est if r["approx_distinct"] <= 2 * high]
     if not maybe:
         return []
-    exact = value_counts_long(df, maybe).where(F.col("t").isNotNull()).groupBy("column_name").agg(
-        F.count("*").alias("d")).collect()
-    counts = {r["column_name"]: r["d"] for r in exact}
+    counts = {r["column_name"]: r["distinct_values"] for r in value_totals(df, maybe).collect()}
     return [c for c in cols if c in counts and low <= counts[c] <= high]
 
 

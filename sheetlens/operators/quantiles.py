@@ -1,39 +1,22 @@
-"""Exact percentiles that stay distributed when one group holds most rows.
+"""Exact positions and percentiles in sorted order, however large a group is.
 
-Spark's ``percentile`` keeps every distinct value of a group in one task's
-memory for the final merge.  That is fine while groups are small, but a hot
-category (or a whole column when there is no grouping) can hold a third of a
-very large table.  ``exact_percentiles`` therefore works in rounds:
+Rows are sorted over many tasks: each takes one range of the order (a slice).  The number of
+rows in every slice, one small row each, tells how many come before it, so that a task can
+number its own rows.  No task holds a whole group.
 
-1. one aggregate gives ``n``, ``min`` and ``max`` per group;
-2. if no group exceeds ``direct_limit`` values, Spark's ``percentile`` runs
-   directly, its per-group buffer being bounded by that limit;
-3. otherwise each wanted rank keeps a value bracket ``[lo, hi]`` and the
-   number of values below it.  A round buckets the values inside every open
-   bracket into ``bins`` equal-width buckets (a map-side combined count, so a
-   hot group is spread over all tasks), finds the bucket holding the rank and
-   narrows the bracket to that bucket's observed min/max.  A bracket is done
-   when it holds one distinct value, or when it holds at most ``rank_limit``
-   values, which are then ranked with a window whose partition size is
-   bounded by that limit.
-
-Percentiles interpolate linearly between the order statistics at
-``floor(p·(n-1))`` and ``ceil(p·(n-1))``, as NumPy's default and Spark's
-``percentile`` do.  NaN and null values are ignored.
+Percentiles interpolate linearly between the order statistics at ``floor(p·(n-1))`` and
+``ceil(p·(n-1))``, as NumPy's default and Spark's ``percentile`` do.  NaN and null values are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetlens.session import checkpoint_root
 
-# Brackets are broadcast to the scan only below this many rows.
-BROADCAST_ROWS = 100_000
-
 
 def long_values(df: DataFrame, value_cols: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
     """(group..., column_name, value) rows of the non-null, non-NaN values."""
@@ -42,134 +25,50 @@ def long_values(df: DataFrame, value_cols: Sequence[str], group_cols: Sequence[s
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
+def sorted_slices(df: DataFrame, order: Sequence[Column], slices: int | None = None) -> DataFrame:
+    """The rows with ``_slice``, the number of their range in this order."""
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(slices, *order) if slices else df.repartitionByRange(*order)
+    return ranged.withColumn("_slice", F.spark_partition_id()).checkpoint()
+
+
 def exact_percentiles(
     df: DataFrame,
     value_cols: Sequence[str],
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     *,
-    direct_limit: int = 2_000_000,
-    rank_limit: int = 2_000_000,
-    bins: int = 2048,
-    max_rounds: int = 64,
+    slices: int | None = None,
 ) -> DataFrame:
     """Exact percentiles per (group..., column_name).
 
-    Returns ``group..., column_name, n, p_0 .. p_k`` with one ``p_i`` double
-    column per entry of ``probs``.  Groups without values are absent.
+    Returns ``group..., column_name, n, p_0 .. p_k`` with one ``p_i`` double column per entry of
+    ``probs``.  Groups without values are absent; a null group is a group.  ``slices`` is the
+    number of sorting tasks, by default that of other shuffles.
     """
-    keys = [*group_cols, "column_name"]
-    long = long_values(df, value_cols, group_cols)
-    stats = long.groupBy(*keys).agg(F.count("*").alias("n"))
-    largest = stats.agg(F.max("n")).first()[0]
-    prob_cols = [f"p_{i}" for i in range(len(probs))]
-    if largest is None:
-        schema = ", ".join(
-            [f"`{g}` {df.schema[g].dataType.simpleString()}" for g in group_cols]
-            + ["column_name string", "n bigint"]
-            + [f"{p} double" for p in prob_cols]
-        )
-        return df.sparkSession.createDataFrame([], schema)
-    if largest <= direct_limit:
-        pct = F.percentile("value", F.array(*[F.lit(float(p)) for p in probs]))
-        out = long.groupBy(*keys).agg(F.count("*").alias("n"), pct.alias("_p"))
-        return out.select(*keys, "n", *[F.col("_p")[i].alias(c) for i, c in enumerate(prob_cols)])
-    # The refinement joins its small tables on the group key, so groups get a
-    # non-null key (their values as JSON) and a null group stays a group.
-    tagged = long.withColumn("_g", F.to_json(F.struct(*[F.col(g) for g in group_cols])))
-    groups = tagged.select("_g", *group_cols).distinct()
-    refined = _refine(tagged.select("_g", "column_name", "value"), ["_g", "column_name"], probs, prob_cols,
-                      rank_limit, bins, max_rounds)
-    return refined.join(groups, "_g").select(*keys, "n", *prob_cols)
-
-
-def _wanted_ranks(stats: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
-    """Per key and prob: the two order statistics and the interpolation weight."""
-    rows = [
-        F.struct(F.lit(i).alias("pi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)
-    ]
-    wanted = stats.select(*keys, "n", F.explode(F.array(*rows)).alias("w"))
-    pos = F.col("w.p") * (F.col("n") - 1)
-    return wanted.select(
-        *keys, "n", F.col("w.pi").alias("pi"),
-        F.floor(pos).cast("bigint").alias("r_lo"),
-        F.ceil(pos).cast("bigint").alias("r_hi"),
-        (pos - F.floor(pos)).alias("frac"),
-    )
-
-
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
-def _refine(long, keys, probs, prob_cols, rank_limit, bins, max_rounds) -> DataFrame:
-    spark = long.sparkSession
-    checkpoint_root(spark)
-    stats = long.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
-    ).checkpoint()
-    wanted = _wanted_ranks(stats, keys, probs).checkpoint()
-    ranks = (
-        wanted.select(*keys, F.col("r_lo").alias("rank"))
-        .unionByName(wanted.select(*keys, F.col("r_hi").alias("rank")))
-        .distinct()
+    # One key for all group columns: null groups are equal inside a struct, so joins keep them.
+    values = long_values(df, value_cols, group_cols).withColumn("_key", F.struct("column_name", *group_cols))
+    counts = values.groupBy("_key", "value").agg(F.count("*").alias("_c"))
+    sliced = sorted_slices(counts, [F.col("_key"), F.col("value")], slices)
+    within = Window.partitionBy("_key")
+    earlier = within.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sliced.groupBy("_key", "_slice").agg(F.sum("_c").alias("_size")).select(
+        F.struct("_key", "_slice").alias("_part"), F.sum("_size").over(within).alias("n"),
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
     )
-    bracket_cols = [*keys, "lo", "hi", "below"]
-    # Every open rank starts with the whole value range of its key.
-    open_ = ranks.join(stats, keys).select(*keys, "rank", "lo", "hi", F.lit(0).cast("bigint").alias("below"),
-                                           F.col("n").alias("cnt")).checkpoint()
-    done = []
-    for _ in range(max_rounds):
-        exact = open_.where(F.col("lo") == F.col("hi"))
-        done.append(exact.select(*keys, "rank", F.col("lo").alias("value")))
-        rest = open_.where(F.col("lo") < F.col("hi"))
-        small = rest.where(F.col("cnt") <= rank_limit)
-        done.append(_rank_within(long, small, keys, bracket_cols))
-        big = rest.where(F.col("cnt") > rank_limit).checkpoint()
-        if big.isEmpty():
-            break
-        open_ = _narrow(long, big, keys, bracket_cols, bins).checkpoint()
-    else:
-        raise RuntimeError("percentile refinement did not converge")
-    values = done[0]
-    for part in done[1:]:
-        values = values.unionByName(part)
-    values = values.checkpoint()
-    lo = values.select(*keys, F.col("rank").alias("r_lo"), F.col("value").alias("v_lo"))
-    hi = values.select(*keys, F.col("rank").alias("r_hi"), F.col("value").alias("v_hi"))
-    joined = wanted.join(lo, [*keys, "r_lo"]).join(hi, [*keys, "r_hi"])
-    interp = F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))
-    out = joined.groupBy(*keys).agg(
-        F.first("n").alias("n"),
-        *[F.max(F.when(F.col("pi") == i, interp)).alias(c) for i, c in enumerate(prob_cols)],
-    )
-    return out
+    so_far = Window.partitionBy("_part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    placed = sliced.select(F.struct("_key", "_slice").alias("_part"), "value", "_c").withColumn("_upto", F.sum("_c").over(so_far))
+    stop = F.col("_before") + F.col("_upto")
 
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank >= stop - F.col("_c")) & (rank < stop), F.col("value")))
 
-def _narrow(long, big, keys, bracket_cols, bins) -> DataFrame:
-    """One histogram round: shrink each bracket to the bucket holding its rank."""
-    brackets = big.select(*bracket_cols).distinct()
-    cand = long.join(_small(brackets), keys).where(F.col("value").between(F.col("lo"), F.col("hi")))
-    scaled = (F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo")) * bins
-    bucket = F.least(F.lit(bins - 1), F.floor(scaled).cast("int"))
-    hist = cand.groupBy(*bracket_cols, bucket.alias("bucket")).agg(
-        F.count("*").alias("c"), F.min("value").alias("bmin"), F.max("value").alias("bmax")
+    places = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    found = placed.join(sizes, "_part").groupBy("_part._key", "n").agg(
+        *[e for i, p in enumerate(places) for e in (at(F.floor(p)).alias(f"_lo_{i}"), at(F.ceil(p)).alias(f"_hi_{i}"))]
     )
-    order = Window.partitionBy(*bracket_cols).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("before", F.coalesce(F.sum("c").over(order), F.lit(0)).cast("bigint"))
-    start = F.col("below") + F.col("before")
-    located = big.join(hist, bracket_cols).where((F.col("rank") >= start) & (F.col("rank") < start + F.col("c")))
-    return located.select(
-        *keys, "rank", F.col("bmin").alias("lo"), F.col("bmax").alias("hi"),
-        start.alias("below"), F.col("c").alias("cnt"),
+    return found.select(
+        *[F.col("_key")[g].alias(g) for g in (*group_cols, "column_name")], "n",
+        *[(F.col(f"_lo_{i}") + (p - F.floor(p)) * (F.col(f"_hi_{i}") - F.col(f"_lo_{i}"))).alias(f"p_{i}")
+          for i, p in enumerate(places)],
     )
-
-
-def _rank_within(long, small, keys, bracket_cols) -> DataFrame:
-    """Order statistics inside brackets that hold few enough values to rank."""
-    brackets = small.select(*bracket_cols).distinct()
-    cand = long.join(_small(brackets), keys).where(F.col("value").between(F.col("lo"), F.col("hi")))
-    order = Window.partitionBy(*bracket_cols).orderBy("value")
-    ranked = cand.withColumn("rank", F.row_number().over(order) - 1 + F.col("below"))
-    picked = ranked.join(small.select(*bracket_cols, "rank"), [*bracket_cols, "rank"])
-    return picked.select(*keys, "rank", "value")

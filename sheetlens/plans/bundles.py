@@ -77,7 +77,12 @@ def write_pivot_bundle(spark: SparkSession, tables_dir: str, out_dir: str, fmt:
 def summary_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """Overview, KPIs, cleaning report, insights, recommendations and pivots, by table name."""
     typed = load_typed_orders(spark, tables_dir)
-    overview = profile.dataset_overview(typed)
+    kinds = [f.dataType.simpleString() for f in typed.schema.fields]
+    overview = profile.dataset_overview(typed).withColumns({
+        "numeric_fields": F.lit(sum(k in profile.NUMERIC_TYPES for k in kinds)),
+        "categorical_fields": F.lit(sum(k in ("string", "boolean") for k in kinds)),
+        "datetime_fields": F.lit(sum(k.startswith(("timestamp", "date")) for k in kinds)),
+    })
     overview_long = overview.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("Metric"), F.col(c).cast("double").alias("Value")) for c in overview.columns
     ])).alias("m")).select("m.*")

@@ -18,7 +18,7 @@ FACT_DIMENSIONS = ("region", "product_category", "sales_rep")
 
 def kpi_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, data quality, total and average revenue, and first-to-last month growth."""
-    return kpis.kpi_cards(load_typed_orders(spark, tables_dir), "revenue", "order_ts", "additive")
+    return kpis.kpi_cards(load_typed_orders(spark, tables_dir), "revenue", "order_ts", "additive", "region")
 
 
 _NULL_CELLS = " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in (

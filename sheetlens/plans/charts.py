@@ -134,18 +134,19 @@ class ChartSpec:
     data: DataFrame
 
 
-def plan_charts(typed: DataFrame, max_lines: int = 2, max_bars: int = 3) -> list[ChartSpec]:
-    """Plan the dashboard: monthly lines, top bars, pie (when few segments), histogram,
+def plan_charts(typed: DataFrame) -> list[ChartSpec]:
+    """Plan the dashboard: monthly lines, top bars, pie (or why there is none), histogram,
     box, scatter and correlation heatmap (when at least three measures)."""
-    dates = [f.name for f in typed.schema.fields if f.dataType.simpleString().startswith("timestamp")][:max_lines]
+    dates = [f.name for f in typed.schema.fields if f.dataType.simpleString().startswith("timestamp")]
     specs = [
         ChartSpec("Monthly trends", "line", series.line_month_series(typed, dates, LINE_MEASURES)),
-        ChartSpec("Top categories", "bar", series.bar_top_series(typed, BAR_DIMENSIONS[:max_bars], LINE_MEASURES)),
+        ChartSpec("Top categories", "bar", series.bar_top_series(typed, BAR_DIMENSIONS, LINE_MEASURES)),
     ]
     try:
         specs.append(ChartSpec("Revenue share by category", "pie", series.pie_series(typed, "product_category", "revenue")))
-    except series.ChartError:
-        pass
+    except series.ChartError as error:
+        reason = typed.sparkSession.createDataFrame([(str(error),)], "reason string")
+        specs.append(ChartSpec("Revenue share by category", "pie", reason))
     specs.append(ChartSpec("Revenue distribution", "histogram", series.histogram_series(typed, "revenue")))
     specs.append(ChartSpec("Quantity vs revenue", "scatter",
                            series.scatter_points(typed, "quantity", "revenue", "region", ["upload_id", "line_no"])))
@@ -156,7 +157,10 @@ def plan_charts(typed: DataFrame, max_lines: int = 2, max_bars: int = 3) -> list
 def _as_long(spec: ChartSpec) -> DataFrame:
     """A chart's rows in one shared shape: chart, kind, series, x, y, label."""
     d = spec.data
-    if spec.kind == "line":
+    if d.columns == ["reason"]:
+        cols = [F.lit(None).cast(t).alias(c) for c, t in (("series", "string"), ("x", "string"), ("y", "double"))]
+        cols.append(F.col("reason").alias("label"))
+    elif spec.kind == "line":
         cols = [F.concat_ws(" / ", "date_column", "measure").alias("series"), F.col("month").cast("string").alias("x"),
                 F.col("value").alias("y"), F.lit(None).cast("string").alias("label")]
     elif spec.kind == "bar":

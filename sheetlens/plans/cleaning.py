@@ -79,18 +79,9 @@ SELECT upload_id, line_no, coalesce(order_ts, ff, bf) AS order_ts_filled,
        order_ts IS NULL AND coalesce(ff, bf) IS NOT NULL AS was_filled FROM f"""
 
 
-# Cleaning runs kept for the life of a session, keyed by source folder: the
-# cleaned table is already checkpointed, so later reports reuse it.
-_RUNS: dict[tuple[int, str], tuple[DataFrame, cleaning.CleaningReport]] = {}
-
-
-def _clean(spark: SparkSession, tables_dir: str):
-    key = (id(spark), tables_dir.rstrip("/"))
-    if key not in _RUNS:
-        raw = read_table(spark, tables_dir, "retail_rows")
-        _RUNS[key] = cleaning.clean_table(raw, keys=("upload_id", "line_no"), group_col="upload_id",
-                                          order_col="line_no", places=("line_no", "received_at"))
-    return _RUNS[key]
+def _clean(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, cleaning.CleaningReport]:
+    return cleaning.clean_table(read_table(spark, tables_dir, "retail_rows"), keys=("upload_id", "line_no"), group_col="upload_id",
+                                order_col="line_no", places=("line_no", "received_at"))
 
 
 def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

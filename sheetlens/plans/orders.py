@@ -10,7 +10,6 @@ when one sheet holds most of the rows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from sheetlens.functions.parse import (
 from sheetlens.functions.text import clean_text, null_placeholders, strip_space, truncate
 from sheetlens.operators.cleaning import normalize_text as normalize_text_columns
 from sheetlens.plans import sqltext as q
+from sheetlens.session import scratch_path
 from sheetlens.sinks.export import guard_frame, write_csv
 from sheetlens.sources.tables import ORDER_COLUMNS, read_table
 
@@ -108,35 +108,31 @@ def quarantined_orders(raw: DataFrame) -> DataFrame:
 # instead of typing the raw rows again.
 TYPED_TABLE_SETTING = "sheetlens.typedOrdersPath"
 
-# Typed order tables kept for the life of a session, keyed by source folder.
-_SHARED: dict[tuple[int, str], DataFrame] = {}
+
+#: Typed tables that this process has written, by application and source folder.
+_WRITTEN: dict[tuple[str, str], str] = {}
 
 
 def load_typed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed order table of a folder, computed once per session and shared.
+    """The typed order table of a folder, written once per session; reports read only the columns they need.
 
-    Most reports start from the typed table, so it is persisted (memory, then
-    local disk) the first time a report needs it; lost blocks are recomputed
-    from the source files.  Call ``release_typed_orders`` after the source
-    files change.  For very large tables, write the typed table once with
-    ``write_typed_orders`` and set ``sheetlens.typedOrdersPath`` to its folder.
+    It lies in the shared scratch folder unless ``sheetlens.typedOrdersPath`` names a table
+    of ``write_typed_orders``.  Call ``forget_typed_orders`` after the source files change.
     """
-    written = spark.conf.get(TYPED_TABLE_SETTING, None)
-    if written:
-        return spark.read.parquet(written).select(*TYPED_COLUMNS)
-    key = (id(spark), tables_dir.rstrip("/"))
-    table = _SHARED.get(key)
-    if table is None:
-        table = typed_orders(read_table(spark, tables_dir, "retail_rows")).persist(StorageLevel.MEMORY_AND_DISK)
-        _SHARED[key] = table
-    return table
+    path = spark.conf.get(TYPED_TABLE_SETTING, None)
+    if not path:
+        key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+        if key not in _WRITTEN:
+            new = scratch_path(spark, "typed-orders")
+            typed_orders(read_table(spark, tables_dir, "retail_rows")).write.parquet(new)
+            _WRITTEN[key] = new
+        path = _WRITTEN[key]
+    return spark.read.parquet(path).select(*TYPED_COLUMNS)
 
 
-def release_typed_orders(spark: SparkSession, tables_dir: str | None = None) -> None:
-    """Drop shared typed tables of this session (all, or one folder's)."""
-    for key in list(_SHARED):
-        if key[0] == id(spark) and (tables_dir is None or key[1] == tables_dir.rstrip("/")):
-            _SHARED.pop(key).unpersist()
+def forget_typed_orders() -> None:
+    """Let the next report type the source rows again."""
+    _WRITTEN.clear()
 
 
 def write_typed_orders(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
@@ -166,7 +162,7 @@ ORDER_QUARANTINE_SQL = f"""SELECT DISTINCT ON (upload_id, line_no, column_name)
 
 
 def type_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed order table (the session's shared copy, which later reports reuse)."""
+    """The typed order table, one row for each sheet row."""
     return load_typed_orders(spark, tables_dir)
 
 

@@ -290,6 +290,13 @@ def deduplicated_orders(raw: DataFrame) -> DataFrame:
     return first.select("upload_id", "_first.line_no", *SHEET_COLUMNS, "_first.received_at").select(*ORDER_COLUMNS)
 
 
+def write_deduplicated_orders(spark: SparkSession, tables_dir: str, path: str) -> int:
+    """Write the order rows without repeated sheet rows; returns how many rows were removed."""
+    raw = _orders(spark, tables_dir)
+    deduplicated_orders(raw).write.parquet(path)
+    return raw.count() - spark.read.parquet(path).count()
+
+
 DEDUPE_ROWS_SQL = f"""SELECT upload_id, min(line_no) AS first_line_no, count(*) AS copies, count(*) - 1 AS removed
 FROM retail_rows GROUP BY upload_id, {", ".join(SHEET_COLUMNS)}"""
 

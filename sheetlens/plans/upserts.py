@@ -40,17 +40,16 @@ def current_orders(lines: DataFrame) -> DataFrame:
 
 
 def merge_batch(lines: DataFrame, current: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of typed lines; returns the new (lines, current) tables.
+    """Merge a batch of typed lines; returns the lines to append and the new current table.
 
     Lines already stored are ignored; only orders with new lines are
     recomputed and replace their previous row.
     """
     fresh = batch.dropDuplicates(LINE_KEY).join(lines.select(*LINE_KEY), LINE_KEY, "left_anti")
-    all_lines = lines.unionByName(fresh)
     touched = fresh.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    recomputed = current_orders(all_lines.join(touched, "order_id", "left_semi"))
+    recomputed = current_orders(lines.unionByName(fresh).join(touched, "order_id", "left_semi"))
     kept = current.join(touched, "order_id", "left_anti")
-    return all_lines, kept.unionByName(recomputed)
+    return fresh, kept.unionByName(recomputed)
 
 
 def empty_tables(spark: SparkSession, like: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -60,7 +59,7 @@ def empty_tables(spark: SparkSession, like: DataFrame) -> tuple[DataFrame, DataF
 def upsert_to_path(spark: SparkSession, table_dir: str, batch: DataFrame, version: int) -> str:
     """Merge a batch into the persistent tables under ``table_dir`` and write version ``version``.
 
-    Each version is written to its own folder, so readers keep a consistent
+    A version holds its new lines and the whole current table in folders of its own, so readers keep a consistent
     snapshot while a merge runs, and a merge that fails half-way leaves the
     previous version in place.  A version names its batch: one that is already
     merged is left as it is, so a batch can be run again.
@@ -72,10 +71,11 @@ def upsert_to_path(spark: SparkSession, table_dir: str, batch: DataFrame, versio
     if previous is None:
         lines, current = empty_tables(spark, batch)
     else:
-        lines = spark.read.parquet(f"{base}/lines/v={previous}")
+        # lines of a merge that failed half-way have a higher version
+        lines = spark.read.parquet(f"{base}/lines").where(F.col("v") <= previous).drop("v")
         current = spark.read.parquet(f"{base}/current/v={previous}")
-    lines, current = merge_batch(lines, current, batch)
-    lines.write.mode("overwrite").parquet(f"{base}/lines/v={version}")
+    fresh, current = merge_batch(lines, current, batch)
+    fresh.write.mode("overwrite").parquet(f"{base}/lines/v={version}")
     current.write.mode("overwrite").parquet(f"{base}/current/v={version}")
     return f"{base}/current/v={version}"
 

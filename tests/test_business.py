@@ -7,7 +7,9 @@ import os
 import pandas as pd
 import pytest
 from comparing import assert_same, run_sql
+from pyspark.sql import functions as F
 
+from sheetlens.operators.kpis import kpi_cards
 from sheetlens.plans import business, orders, staff
 
 CASES = [
@@ -77,3 +79,12 @@ def test_staff_cleaning_report(spark, small_dir):
     assert report["duplicates_removed"] == len(raw) - len(raw.drop_duplicates())
     assert report["final_rows"] == report["starting_rows"] - report["rows_removed"]
     assert report["columns_corrected"] >= 2
+
+
+def test_top_segment_stands_in_for_growth(spark):
+    # rows made up for the test, all of one month
+    rows = [("North", 10.0, "2024-01-03"), ("South", 30.0, "2024-01-04"), (None, 90.0, "2024-01-05")]
+    df = spark.createDataFrame(rows, "region string, revenue double, day string").withColumn("day", F.col("day").cast("timestamp_ntz"))
+    cards = {r["kpi"]: r for r in kpi_cards(df, "revenue", "day", "additive", "region").collect()}
+    assert "Growth" not in cards
+    assert (cards["Top Segment"]["value"], cards["Top Segment"]["raw_value"]) == ("South", 30.0)

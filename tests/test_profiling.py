@@ -103,3 +103,11 @@ def test_kpi_fallback_without_measures(spark):
     cards = {r["kpi"]: r for r in kpi_cards(df, None, None).collect()}
     assert set(cards) == {"Records", "Data Quality", "Numeric Fields", "Segments"}
     assert cards["Records"]["value"] == "3" and cards["Numeric Fields"]["raw_value"] == 0
+
+
+def test_written_orders_have_no_repeated_sheet_row(spark, small_dir, tmp_path):
+    removed = profiling.write_deduplicated_orders(spark, small_dir, str(tmp_path / "orders"))
+    report = profiling.dedupe_rows(spark, small_dir).agg({"removed": "sum"}).first()[0]
+    kept = spark.read.parquet(str(tmp_path / "orders")).drop("line_no", "received_at")
+    assert removed == report > 0
+    assert kept.count() == kept.distinct().count()

@@ -75,6 +75,6 @@ def test_numbered_in_slices_matches_sorting(spark, rows):
 
     df = spark.createDataFrame(rows, "v bigint, k string")
     order = [F.col("v").desc(), F.col("k").asc()]
-    got = {(r["v"], r["k"]): r["position"] for r in agg.numbered(df, order, single_task_rows=5).collect()}
+    got = {(r["v"], r["k"]): r["position"] for r in agg.numbered(df, order, slices=5).collect()}
     expected = sorted(rows, key=lambda r: (-r[0], r[1]))
     assert got == {r: i + 1 for i, r in enumerate(expected)}

@@ -1,15 +1,17 @@
-"""Exact percentiles: the histogram refinement path against NumPy, with a hot group."""
+"""Exact percentiles against NumPy and Spark's own, with a hot group over many sorting tasks."""
 
 from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sheetlens.operators.quantiles import exact_percentiles
+from sheetlens.plans.orders import load_typed_orders
 
 
-@pytest.mark.parametrize("direct_limit,rank_limit,bins", [(10, 7, 4), (10, 50, 16), (10**9, 10**9, 2048)])
-def test_refinement_matches_numpy(spark, direct_limit, rank_limit, bins):
+@pytest.mark.parametrize("slices", [1, 9, None])
+def test_percentiles_match_numpy(spark, slices):
     rng = np.random.default_rng(7)
     # Values made up for the test: one hot group with a third of the rows, repeated
     # values, negative numbers, a constant group and a group with one value.
@@ -18,7 +20,7 @@ def test_refinement_matches_numpy(spark, direct_limit, rank_limit, bins):
     rows += [("const", 3.5)] * 50 + [("single", -1.25)] + [("cold", None), ("hot", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = exact_percentiles(df, ["v"], probs, ["g"], direct_limit=direct_limit, rank_limit=rank_limit, bins=bins)
+    got = exact_percentiles(df, ["v"], probs, ["g"], slices=slices)
     got = {r["g"]: r for r in got.collect()}
     for g in {"hot", "cold", "const", "single"}:
         vals = np.array([v for k, v in rows if k == g and v is not None and not np.isnan(v)])
@@ -32,29 +34,23 @@ def test_no_values_gives_no_rows(spark):
     assert exact_percentiles(df, ["v"], [0.5], ["g"]).count() == 0
 
 
-def test_refinement_on_order_rows_matches_direct(spark, mid_dir):
-    from sheetlens.plans.orders import MEASURES, load_typed_orders
-
+def test_order_rows_match_percentile(spark, mid_dir):
     typed = load_typed_orders(spark, mid_dir)
-    probs = [0.25, 0.5, 0.75]
-    direct = {(r["region"], r["column_name"]): r for r in
-              exact_percentiles(typed, MEASURES, probs, ["region"]).collect()}
-    refined = {(r["region"], r["column_name"]): r for r in
-               exact_percentiles(typed, MEASURES, probs, ["region"], direct_limit=100, rank_limit=300, bins=64).collect()}
-    assert direct.keys() == refined.keys()
-    for key, d in direct.items():
-        assert refined[key]["n"] == d["n"]
-        for i in range(len(probs)):
-            assert refined[key][f"p_{i}"] == pytest.approx(d[f"p_{i}"], rel=1e-12, abs=1e-12)
-
-
-def test_refinement_without_groups(spark):
+    got = {r["region"]: r for r in exact_percentiles(typed, ["revenue"], [0.25, 0.5, 0.75], ["region"]).collect()}
+    direct = typed.groupBy("region").agg(F.percentile("revenue", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("p"))
+    expected = {r["region"]: r["p"] for r in direct.collect()}
+    assert None in expected and got.keys() == expected.keys()
+    for region, p in expected.items():
+        assert [got[region][f"p_{i}"] for i in range(3)] == pytest.approx(p, rel=1e-12)
+
+
+def test_percentiles_without_groups(spark):
     rng = np.random.default_rng(3)
     # Values made up for the test, with many repeats.
     vals = [float(v) for v in rng.integers(0, 30, 500)] + [float(v) for v in rng.normal(0, 1, 300)]
     df = spark.createDataFrame([(v, v * 2) for v in vals], "a double, b double")
     got = {r["column_name"]: r for r in
-           exact_percentiles(df, ["a", "b"], [0.1, 0.5, 0.95], direct_limit=50, rank_limit=40, bins=8).collect()}
+           exact_percentiles(df, ["a", "b"], [0.1, 0.5, 0.95], slices=7).collect()}
     for c, scale in (("a", 1), ("b", 2)):
         for i, p in enumerate([0.1, 0.5, 0.95]):
             assert got[c][f"p_{i}"] == pytest.approx(np.quantile(np.array(vals) * scale, p), rel=1e-12, abs=1e-12)

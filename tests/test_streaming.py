@@ -67,8 +67,8 @@ def test_upsert_is_batch_and_order_independent(spark):
     lines, current = upserts.empty_tables(spark, typed)
     batches = [typed.where("upload_id % 3 = 2"), typed.where("upload_id % 3 = 0"), typed.where("upload_id % 3 = 1")]
     for b in batches + batches[:1]:
-        lines, current = upserts.merge_batch(lines, current, b)
-        lines, current = lines.checkpoint(), current.checkpoint()
+        fresh, current = upserts.merge_batch(lines, current, b)
+        lines, current = lines.unionByName(fresh).checkpoint(), current.checkpoint()
     assert_same(current, expected, key=["order_id"])
     base = tempfile.mkdtemp(prefix="upsert-")
     for v, b in enumerate(batches[::-1]):

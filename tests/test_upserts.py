@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from sheetlens.functions.text import slug
 from sheetlens.plans.orders import load_typed_orders
-from sheetlens.plans.upserts import upsert_to_path
+from sheetlens.plans.upserts import current_orders, upsert_to_path
 from sheetlens.sources.tables import read_existing
 
 
@@ -19,6 +19,15 @@ def test_running_a_batch_again_changes_nothing(spark, small_dir, tmp_path):
     assert once and once == again
 
 
+def test_lines_of_a_merge_that_failed_are_merged_again(spark, small_dir, tmp_path):
+    typed, out = load_typed_orders(spark, small_dir), str(tmp_path / "orders")
+    first, second = typed.where("line_no % 2 = 0"), typed.where("line_no % 2 = 1")
+    upsert_to_path(spark, out, first, 1)
+    second.limit(20).write.parquet(f"{out}/lines/v=2")  # as if the merge had stopped here
+    merged = spark.read.parquet(upsert_to_path(spark, out, second, 2))
+    assert sorted(merged.select("order_id", "n_lines").collect()) == sorted(current_orders(typed).select("order_id", "n_lines").collect())
+
+
 def test_only_a_missing_path_counts_as_no_table(spark, tmp_path):
     assert read_existing(spark, str(tmp_path / "none")) is None
     (tmp_path / "broken").mkdir()

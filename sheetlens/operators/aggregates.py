@@ -84,6 +84,8 @@ def category_pivots(df: DataFrame, category: str, measures: Sequence[str], top_n
     ])
     totals = df.agg(*[F.sum(m).cast("double").alias(m) for m in measures]).first()
     medians = exact_percentiles(df, list(measures), [0.5], [category])
+    if len(measures) > 1:  # every pivot reads both tables
+        grouped, medians = grouped.checkpoint(), medians.checkpoint()
     out = {}
     for m in measures:
         ranked = _rank_rows(

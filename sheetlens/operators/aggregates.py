@@ -70,38 +70,53 @@ def _null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "lef
     return left.join(r, left[key].eqNullSafe(r["_k"]), how).drop("_k")
 
 
-def category_pivots(df: DataFrame, category: str, measures: Sequence[str], top_n: int = 10) -> dict[str, DataFrame]:
-    """``category_pivot`` for several measures of one category from shared passes.
-
-    Sums, means and counts of every measure come from one grouped aggregate,
-    the medians of every measure from one percentile pass, and the grand
-    totals from one small aggregate, instead of one set of jobs per measure.
-    """
-    grouped = df.groupBy(category).agg(*[
+def _pivot_parts(df: DataFrame, by: list[str], measures: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Sums, means and counts of every measure by group, and the medians of every measure by group."""
+    grouped = df.groupBy(*by).agg(*[
         e for m in measures for e in (
             _sum0(m).alias(f"sum_{m}"), F.avg(m).cast("double").alias(f"mean_{m}"), F.count(m).alias(f"count_{m}"),
         )
     ])
+    return grouped, exact_percentiles(df, list(measures), [0.5], by)
+
+
+def _pivot(grouped: DataFrame, medians: DataFrame, category: str, measure: str, total: float | None, top_n: int) -> DataFrame:
+    ranked = _rank_rows(
+        grouped.select(category, f"sum_{measure}", f"mean_{measure}", f"count_{measure}"),
+        [F.col(f"sum_{measure}").desc(), F.col(category).asc_nulls_last()],
+        top_n,
+    )
+    own = medians.where(F.col("column_name") == measure).select(category, F.col("p_0").alias(f"median_{measure}"))
+    share = _ratio_pct(F.col(f"sum_{measure}"), F.lit(total).cast("double"))
+    return _null_safe_join(ranked, own, category).select(
+        category, f"sum_{measure}", f"mean_{measure}", f"median_{measure}", f"count_{measure}",
+        F.coalesce(share, F.lit(0.0)).alias("share_pct"), F.col("rank").cast("int"),
+    ).orderBy("rank")
+
+
+def category_pivots(
+    df: DataFrame, categories: Sequence[str], measures: Sequence[str], top_n: int = 10
+) -> dict[tuple[str, str], DataFrame]:
+    """``category_pivot`` for every category and measure, from shared passes.
+
+    Each row counts once for each category, so that one grouped aggregate and one
+    percentile pass serve all pivots.  Both results have a row or a few per category
+    value and are kept, for every pivot reads them.
+    """
+    cells = [F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in categories]
+    stacked = df.select(F.explode(F.array(*cells)).alias("_cell"), *measures).select(
+        F.col("_cell.name").alias("_category"), F.col("_cell.value").alias("_value"), *measures
+    )
     totals = df.agg(*[F.sum(m).cast("double").alias(m) for m in measures]).first()
-    medians = exact_percentiles(df, list(measures), [0.5], [category])
-    if len(measures) > 1:  # every pivot reads both tables
-        grouped, medians = grouped.checkpoint(), medians.checkpoint()
-    out = {}
-    for m in measures:
-        ranked = _rank_rows(
-            grouped.select(category, f"sum_{m}", f"mean_{m}", f"count_{m}").withColumn(
-                "_total", F.lit(totals[m]).cast("double")),
-            [F.col(f"sum_{m}").desc(), F.col(category).asc_nulls_last()],
-            top_n,
-        )
-        med = medians.where(F.col("column_name") == m).select(category, F.col("p_0").alias(f"median_{m}"))
-        joined = _null_safe_join(ranked, med, category)
-        out[m] = joined.select(
-            category, f"sum_{m}", f"mean_{m}", f"median_{m}", f"count_{m}",
-            F.coalesce(_ratio_pct(F.col(f"sum_{m}"), F.col("_total")), F.lit(0.0)).alias("share_pct"),
-            F.col("rank").cast("int"),
-        ).orderBy("rank")
-    return out
+    grouped, medians = (part.checkpoint() for part in _pivot_parts(stacked, ["_category", "_value"], measures))
+
+    def of(part: DataFrame, category: str) -> DataFrame:
+        own = part.where(F.col("_category") == category)
+        return own.withColumn(category, F.col("_value").cast(df.schema[category].dataType))
+
+    return {
+        (c, m): _pivot(of(grouped, c), of(medians, c), c, m, totals[m], top_n) for c in categories for m in measures
+    }
 
 
 def category_pivot(df: DataFrame, category: str, measure: str, top_n: int = 10) -> DataFrame:
@@ -110,7 +125,8 @@ def category_pivot(df: DataFrame, category: str, measure: str, top_n: int = 10)
     A null category is its own group.  share_pct divides by the total of all
     values (not only the shown rows); it is 0 when that total is not positive.
     """
-    return category_pivots(df, category, [measure], top_n)[measure]
+    total = scalar(df.agg(F.sum(measure).cast("double")))
+    return _pivot(*_pivot_parts(df, [category], [measure]), category, measure, total, top_n)
 
 
 def month_pivot(df: DataFrame, date_col: str, measure: str) -> DataFrame:

@@ -34,9 +34,10 @@ def _planned(typed: DataFrame) -> Iterator[tuple[str, str, DataFrame]]:
     kinds = {f.name: f.dataType.simpleString() for f in typed.schema.fields}
     dimensions = profile.dimension_columns(typed, [c for c, k in kinds.items() if k in ("string", "boolean")], 2, 50)
     measures = [r["column_name"] for r in stats.usable_measures(typed, MEASURES).where("usable").collect()]
+    if dimensions and measures:
+        for (d, m), data in agg.category_pivots(typed, dimensions, measures, 10).items():
+            yield f"{m} by {d}", "category", data
     for d in dimensions:
-        if measures:
-            yield from ((f"{m} by {d}", "category", data) for m, data in agg.category_pivots(typed, d, measures, 10).items())
         yield f"records by {d}", "count", agg.record_count_pivot(typed, d, 10)
     for date in (c for c, k in kinds.items() if k.startswith("timestamp")):
         yield from ((f"{m} by month of {date}", "month", agg.month_pivot(typed, date, m)) for m in measures)

@@ -7,7 +7,9 @@ import os
 import pytest
 from comparing import assert_same, run_sql
 
+from sheetlens.operators import aggregates
 from sheetlens.plans import revenue
+from sheetlens.plans.orders import load_typed_orders
 
 CASES = [
     (revenue.pivot_by_category, revenue.PIVOT_BY_CATEGORY_SQL, ["rank"]),
@@ -28,3 +30,13 @@ CASES = [
 def test_revenue_job_matches_sql(spark, folder, job, sql, key):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(job(spark, tables), run_sql(tables, sql), key=key)
+
+
+def test_pivots_from_shared_passes_equal_single_ones(spark, small_dir):
+    typed = load_typed_orders(spark, small_dir)
+    shared = aggregates.category_pivots(typed, ["region", "returned"], ["revenue", "quantity"])
+    assert len(shared) == 4
+    for (category, measure), pivot in shared.items():
+        single = aggregates.category_pivot(typed, category, measure)
+        assert pivot.dtypes == single.dtypes
+        assert_same(pivot, single.toPandas(), key=["rank"])

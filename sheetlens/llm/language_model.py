@@ -2,9 +2,9 @@
 
 Word frequencies are exact.  Counts of word pairs are quantised to powers of two, and the filter
 holds one entry for each pair and level up to its own: probing level after level until one is
-missing gives the count back, at a few bits a pair.  The filter goes to all workers.  Pairs rarer
-than a fixed share of all words are left to the word frequencies, which bounds the filter's size
-whatever the size of the corpus, for at most 1 / share pairs can be that frequent.
+missing gives the count back, at a few bits a pair.  Every pair is kept, so the filter grows with
+the corpus.  It is written in parts by ranges of pair keys; the pairs of the texts go to the part of
+their range and only their levels come back, so no machine ever holds more than a part.
 """
 
 from __future__ import annotations
@@ -20,12 +20,10 @@ from sheetlens.llm.blocks import code_rows, dictionary_packets, pack, packet_pie
 from sheetlens.llm.pieces import piece_hashes, words
 from sheetlens.session import scratch_path
 
-#: The least share of all words that a pair must have: at most 2 ** 25 pairs, two levels each on average.
-LEAST_SHARE = 2.0**-25
 BITS_PER_ENTRY, PROBES, LEVELS = 10, 4, 40
 #: Half-octaves of a pair's expected count, from 2 ** -24 on.
 BINS = 96
-#: Word pairs that one task counts.
+#: Word pairs that meet one part of the filter.
 PAIRS_PER_TASK = 1_000_000
 KEY_BITS = 48
 #: Bytes of text in one block: its word pairs are counted and scored at once.
@@ -77,18 +75,20 @@ def _counted(docs: DataFrame, text: str, train: str) -> DataFrame:
         inner = pa.StructArray.from_arrays(columns, [*names, "n_tokens", "n_known", "log_sum"])
         used = texts[train].to_numpy()
         return pa.table({
+            "block": texts["block"].slice(0, 1),
             "docs": pa.ListArray.from_arrays(pa.array([0, len(inner)], pa.int32()), inner),
             "codes": pa.array([pack(codes, 3)], pa.binary()),
             "counts": pa.array([pack(count, 6)], pa.binary()),
             "hashes": pa.array([pack(hashes, 8)], pa.binary()),
             "kinds": pa.array([int(found["kinds"].to_numpy().sum())], pa.int64()),
             "trained": pa.array([int(lengths[used].sum())], pa.int64()),
+            "length": pa.array([len(codes)], pa.int64()),
         })
 
     fields = docs.select(*names).schema.simpleString()[7:-1]
     schema = (
-        f"docs array<struct<{fields},n_tokens:bigint,n_known:bigint,log_sum:double>>,"
-        "codes binary, counts binary, hashes binary, kinds bigint, trained bigint"
+        f"block bigint, docs array<struct<{fields},n_tokens:bigint,n_known:bigint,log_sum:double>>,"
+        "codes binary, counts binary, hashes binary, kinds bigint, trained bigint, length bigint"
     )
     return code_rows(docs, text, _words_and_end, BLOCK).groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(gather, schema)
 
@@ -105,7 +105,7 @@ def _pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     An end stands before the first word of a text.
     """
     codes, counts, hashes = unpack(row["codes"], 3), unpack(row["counts"], 6).astype(np.int64), unpack(row["hashes"], 8)
-    lengths = np.array([d["n_tokens"] for d in row["docs"]])
+    lengths = np.array(row["sizes"])
     ends = np.cumsum(lengths)
     before = np.empty_like(codes)
     before[1:] = codes[:-1]
@@ -133,61 +133,118 @@ def _places(keys: np.ndarray, level: int, sizes: np.ndarray) -> Iterator[np.ndar
             yield ((mixed + np.uint64(k) * step) >> np.uint64(20)) % sizes
 
 
-def _level(counts: np.ndarray, least: int) -> np.ndarray:
-    """0 below ``least``, then one more for every doubling."""
-    return np.where(counts >= least, np.log2(np.maximum(counts, 1) / least + 1e-9).astype(np.int64) + 1, 0)
+def _level(counts: np.ndarray) -> np.ndarray:
+    """0 for none, 1 for one, then one more for every doubling."""
+    return np.where(counts > 0, np.log2(np.maximum(counts, 1) + 1e-9).astype(np.int64) + 1, 0)
 
 
-def _filters(blocks_: DataFrame, tokens: int, least: int, parts_log: int) -> list:
+def _by_range(keys: np.ndarray, parts_log: int, *others: np.ndarray) -> Iterator[tuple]:
+    """Sorted pair keys and what belongs to them, cut at the borders of the filter's parts: part, packed keys, others.
+
+    Keys are packed as steps from one to the next, which are shorter.
+    """
+    cuts = np.searchsorted(keys, np.arange(1, 2**parts_log, dtype=np.uint64) << np.uint64(KEY_BITS - parts_log))
+    for part, (own, *rest) in enumerate(zip(*(np.split(values, cuts) for values in (keys, *others)))):
+        if len(own):
+            yield part, pack(np.diff(own, prepend=np.uint64(0)), KEY_BITS // 8), *rest
+
+
+def _keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, KEY_BITS // 8), dtype=np.uint64)
+
+
+def _filters(blocks_: DataFrame, tokens: int, parts_log: int) -> DataFrame:
     """The filter of each range of pair keys, and how often each level met each bin when a pair is left out once."""
 
     def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in _rows(batch):
                 keys, first, second, owner = _pairs(row)
-                used = np.array([d["used"] for d in row["docs"]])[owner]
+                used = np.array(row["used"])[owner]
                 found, at, n = np.unique(keys[used], return_index=True, return_counts=True)
                 if not len(found):
                     continue
-                bins = _bins(first[used][at], second[used][at], tokens)
-                cuts = np.searchsorted(found, np.arange(1, 2**parts_log, dtype=np.uint64) << np.uint64(KEY_BITS - parts_log))
-                split = lambda values: np.split(values, cuts)
-                rows = [(p, k, c, b) for p, (k, c, b) in enumerate(zip(split(found), split(n), split(bins))) if len(k)]
+                rows = list(_by_range(found, parts_log, n, _bins(first[used][at], second[used][at], tokens)))
                 yield pa.RecordBatch.from_arrays([
                     pa.array([r[0] for r in rows], pa.int32()),
-                    pa.array([pack(r[1], KEY_BITS // 8) for r in rows], pa.binary()),
+                    pa.array([r[1] for r in rows], pa.binary()),
                     pa.array([pack(r[2]) for r in rows], pa.binary()),
                     pa.array([r[3].tobytes() for r in rows], pa.binary()),
                 ], ["part", "keys", "n", "bins"])
 
     def build(group: pa.Table) -> pa.Table:
-        joined = lambda name, width: np.concatenate([unpack(x, width) for x in group[name].to_pylist()])
-        keys, bins = joined("keys", KEY_BITS // 8), np.frombuffer(b"".join(group["bins"].to_pylist()), np.uint8)
+        keys = np.concatenate([_keys(x) for x in group["keys"].to_pylist()])
+        n = np.concatenate([unpack(x) for x in group["n"].to_pylist()]).astype(np.int64)
+        bins = np.frombuffer(b"".join(group["bins"].to_pylist()), np.uint8)
         order = np.argsort(keys)
         starts = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
-        counts = np.add.reduceat(joined("n", 4)[order].astype(np.int64), starts)
+        counts = np.add.reduceat(n[order], starts)
         keys, bins = keys[order][starts], bins[order][starts]
-        levels = _level(counts, least)
+        levels = _level(counts)
         size = max(64, int(levels.sum()) * BITS_PER_ENTRY)
         bits = np.zeros(size, bool)
         for level in range(1, int(levels.max()) + 1):
             for place in _places(keys[levels >= level], level, np.uint64(size)):
                 bits[place] = True
         # each occurrence of a pair, judged by the others
-        left = np.minimum(_level(counts - 1, least), LEVELS - 1)
+        left = np.minimum(_level(counts - 1), LEVELS - 1)
         met = np.bincount(left * BINS + bins, weights=counts, minlength=LEVELS * BINS).astype(np.int64)
         return pa.table({"part": group["part"].slice(0, 1), "size": [size], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary()), "met": [met.tolist()]})
 
-    slim = blocks_.select("codes", "counts", "hashes", F.expr("transform(docs, d -> struct(d.n_tokens AS n_tokens, d.used AS used))").alias("docs"))
+    slim = blocks_.select("codes", "counts", "hashes", F.col("docs.n_tokens").alias("sizes"), F.col("docs.used").alias("used"))
     return (
         slim.mapInArrow(pair_counts, "part int, keys binary, n binary, bins binary")
-        .groupBy("part").applyInArrow(build, "part int, size bigint, bits binary, met array<bigint>").collect()
+        .groupBy("part").applyInArrow(build, "part int, size bigint, bits binary, met array<bigint>")
     )
 
 
-def _typical(least: int) -> np.ndarray:
+def _seen_pairs(keys: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the pairs whose words both occur in training texts, their distinct keys in order, and which each has."""
+    places = np.flatnonzero((first > 0) & (second > 0))
+    return places, *np.unique(keys[places], return_inverse=True)
+
+
+def _levels(blocks_: DataFrame, filters: DataFrame, parts_log: int) -> DataFrame:
+    """The level that the filter has for every distinct pair of each block, in a row for each part."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in _rows(batch):
+                rows = list(_by_range(_seen_pairs(*_pairs(row)[:3])[1], parts_log))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([row["block"]] * len(rows), pa.int64()),
+                    pa.array([r[0] for r in rows], pa.int32()),
+                    pa.array([r[1] for r in rows], pa.binary()),
+                ], ["block", "part", "keys"])
+
+    def probe(asked: pa.Table, held: pa.Table) -> pa.Table:
+        each = [_keys(x) for x in asked["keys"].to_pylist()]
+        keys = np.concatenate([np.zeros(0, np.uint64), *each])
+        level, left = np.zeros(len(keys), np.uint8), np.arange(len(keys) if len(held) else 0)
+        if len(left):
+            size, bits = np.uint64(held["size"][0].as_py()), np.frombuffer(held["bits"][0].as_py(), np.uint8)
+        for now in range(1, LEVELS):
+            if not len(left):
+                break
+            there = np.ones(len(left), bool)
+            for place in _places(keys[left], now, size):
+                there &= (bits[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
+            left = left[there]
+            level[left] = now
+        cuts = np.cumsum([len(k) for k in each])[:-1].astype(np.int64)
+        levels = [x.tobytes() for x in np.split(level, cuts)] if each else []
+        return asked.select(["block", "part"]).append_column("levels", pa.array(levels, pa.binary()))
+
+    slim = blocks_.select("block", "codes", "counts", "hashes", F.col("docs.n_tokens").alias("sizes"))
+    asked = slim.mapInArrow(ask, "block bigint, part int, keys binary")
+    return asked.groupBy("part").cogroup(filters.select("part", "size", "bits").groupBy("part")).applyInArrow(
+        probe, "block bigint, part int, levels binary"
+    )
+
+
+def _typical() -> np.ndarray:
     """The count that stands for each level: the geometric middle of its range."""
-    low = least * 2.0 ** np.arange(-1, LEVELS - 1)
+    low = 2.0 ** np.arange(-1, LEVELS - 1)
     middle = np.sqrt(low * np.maximum(2 * low - 1, low))
     middle[0] = 0
     return middle
@@ -219,50 +276,41 @@ def score_texts(docs: DataFrame, train: str, text: str = "text") -> DataFrame:
     kept = [c for c in docs.columns if c != text]
     flagged = docs.withColumn("used", F.coalesce(F.col(train), F.lit(False)))
     path = scratch_path(spark, "words")
-    _counted(flagged, text, "used").write.parquet(path)
+    # Spark reads thousands of rows of a file at once, and here each row is a whole block
+    _counted(flagged, text, "used").write.option("maxRecordsPerFile", 4).parquet(path)
     counted = spark.read.parquet(path)
-    tokens, kinds = counted.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
-    least = max(1, int(np.ceil(tokens * LEAST_SHARE)))
-    parts_log = max(0, int(np.ceil(np.log2(max(tokens, 1) / PAIRS_PER_TASK))))
-    found = _filters(counted, tokens, least, parts_log)
-    sizes, starts = np.ones(2**parts_log, np.uint64), np.zeros(2**parts_log, np.int64)
-    held, length, met = [np.zeros(1, np.uint8)], 1, np.zeros((LEVELS, BINS))
-    for r in found:
-        held.append(np.frombuffer(r["bits"], np.uint8))
-        sizes[r["part"]], starts[r["part"]] = r["size"], 8 * length
-        length += len(held[-1])
-        met += np.array(r["met"]).reshape(LEVELS, BINS)
-    typical = _typical(least)
-    model = spark.sparkContext.broadcast((np.concatenate(held), sizes, starts, _weights(met, typical)))
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0))
+    tokens, kinds, length = counted.agg(total("trained"), total("kinds"), total("length")).first()
+    parts_log = max(0, int(np.ceil(np.log2(max(length, 1) / PAIRS_PER_TASK))))
+    path = scratch_path(spark, "pairs")
+    _filters(counted, tokens, parts_log).write.option("maxRecordsPerFile", 16).parquet(path)
+    filters = spark.read.parquet(path)
+    met = np.zeros(LEVELS * BINS)
+    for place, n in filters.select(F.posexplode("met")).groupBy("pos").agg(F.sum("col")).collect():
+        met[place] = n
+    typical = _typical()
+    weights = _weights(met.reshape(LEVELS, BINS), typical)
     scale = tokens + 0.5 * (kinds + 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, sizes, starts, weights = model.value
-        for batch in batches:
-            scores = []
-            for row in _rows(batch.select(["codes", "counts", "hashes", "sizes"])):
-                row["docs"] = [{"n_tokens": n} for n in row.pop("sizes")]
-                keys, first, second, owner = _pairs(row)
-                level = np.zeros(len(keys), np.int64)
-                left = np.flatnonzero(np.minimum(first, second) >= least)
-                for now in range(1, LEVELS):
-                    part = (keys[left] >> np.uint64(KEY_BITS - parts_log)).astype(np.int64)
-                    there = np.ones(len(left), bool)
-                    for place in _places(keys[left], now, sizes[part]):
-                        at = starts[part] + place.astype(np.int64)
-                        there &= (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
-                    left = left[there]
-                    if not len(left):
-                        break
-                    level[left] = now
-                alone = (second + 0.5) / scale
-                weight = np.where((first > 0) & (second > 0), weights[_bins(first, second, tokens)], 0)
-                pair = 1 - weight + weight * typical[level] / (np.maximum(first, 1) * alone)
-                scores.append(np.bincount(owner, np.log10(alone * pair)).tolist())
-            yield pa.RecordBatch.from_arrays([batch.column("docs"), pa.array(scores, pa.list_(pa.float64()))], ["docs", "scores"])
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        row = texts.select(["codes", "counts", "hashes", "sizes"]).to_pylist()[0]
+        keys, first, second, owner = _pairs(row)
+        places, _, which = _seen_pairs(keys, first, second)
+        level = np.zeros(len(keys), np.uint8)
+        if len(places):
+            packets = found.sort_by("part")["levels"].to_pylist()
+            level[places] = np.frombuffer(b"".join(packets), np.uint8)[which]
+        alone = (second + 0.5) / scale
+        weight = np.where((first > 0) & (second > 0), weights[_bins(first, second, tokens)], 0)
+        pair = 1 - weight + weight * typical[level] / (np.maximum(first, 1) * alone)
+        scores = np.bincount(owner, np.log10(alone * pair)).tolist()
+        return texts.select(["docs"]).append_column("scores", pa.array([scores], pa.list_(pa.float64())))
 
     inner = counted.schema["docs"].dataType.simpleString()
-    scored = counted.select("docs", "codes", "counts", "hashes", F.col("docs.n_tokens").alias("sizes")).mapInArrow(run, f"docs {inner}, scores array<double>")
+    whole = counted.select("block", "docs", "codes", "counts", "hashes", F.col("docs.n_tokens").alias("sizes"))
+    scored = whole.groupBy("block").cogroup(_levels(counted, filters, parts_log).groupBy("block")).applyInArrow(
+        score, f"docs {inner}, scores array<double>"
+    )
     each = scored.select(F.explode(F.arrays_zip("docs", "scores")).alias("d"))
     base = F.col("d.docs.log_sum") - F.col("d.docs.n_tokens") * float(np.log10(scale))
     return each.select(

@@ -85,3 +85,12 @@ def test_base_score_is_exact_and_the_model_beats_it_on_known_phrases(spark, tmp_
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (kinds + 1))) for w in own)
         assert math.isclose(found[i].base_score, base, rel_tol=1e-9) and found[i].n_tokens == len(own)
     assert sum(r.score - r.base_score for r in found.values() if not r.train) > 0
+
+
+def test_rare_pairs_count_in_a_large_corpus(spark, tmp_path):
+    phrases = [" ".join(f"p{k}w{i}" for i in range(10)) for k in range(40)]
+    rows = [(100 + i, i < 80, phrases[i % 40]) for i in range(81)]  # each twice, and one more to score
+    filler = spark.range(33).selectExpr("id", "true AS train", f"repeat('x ', {2**20}) AS text")
+    filler.union(spark.createDataFrame(rows, "id long, train boolean, text string")).write.parquet(str(tmp_path / "d"))
+    found = score_texts(spark.read.parquet(str(tmp_path / "d")), "train").where("NOT train").first()
+    assert found.train_tokens > 2**25 and found.score - found.base_score > 10

@@ -3,7 +3,7 @@
 Every piece of text hangs on a path of tags from the root of the page.  Article text is long
 and has punctuation, menus and lists of links have neither, and both repeat their own path.
 So text length and punctuation are summed by path, smoothed with the other paths of the same
-container, fused, and compared with the page's best.
+container and of the same article element, fused, and compared with the page's best.
 """
 
 from __future__ import annotations
@@ -40,20 +40,21 @@ _MARKS = re.compile(
     r"related|recommended|comments?|commentlist|discussion|replies|respond|popup|modal|widget|toolbar|pagination|pager|"
     r"contentinfo|complementary|disclaimer|copyright)(?=$|[\s_-])"
 )
+_HEADING = re.compile(r"/h[1-6](\.[^/]*)?$")
 #: A tag that the end of the page cuts off.
 _UNFINISHED = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
 
 
 class _Blocks(HTMLParser):
-    """The text blocks of a page: path, container, whether set apart, whether in an article, text and its part in links."""
+    """The text blocks of a page: path, container, whether set apart, which article it is in (0: none), text and its part in links."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-        self.blocks: list[tuple[str, str, bool, bool, str, int]] = []
+        self.open: list[tuple[str, str, bool, int]] = [("", "", False, 0)]
+        self.blocks: list[tuple[str, str, bool, int, str, int]] = []
         self.parts: list[str] = []
-        self.links = self.linked = 0
+        self.links = self.linked = self.articles = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -86,7 +87,8 @@ class _Blocks(HTMLParser):
         # a wrapper may be named after what it also holds; an article in it is still one
         apart = tag in _APART or (apart and not (article and not inside)) or (marked and tag not in ("html", "body", "main"))
         label = f"{tag}.{names.split()[0]}" if names.split() else tag
-        self.open.append((tag, f"{path}/{label}", apart, inside or article))
+        self.articles += article
+        self.open.append((tag, f"{path}/{label}", apart, self.articles if article else inside))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -112,22 +114,26 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     parser.close()
     parser.flush()
     blocks = [b for b in parser.blocks if not b[2]]
-    if any(b[3] for b in blocks):
-        blocks = [b for b in blocks if b[3]]
-    sums: dict[str, list[float]] = defaultdict(lambda: [0, 0, 0])
-    around: dict[str, list[float]] = defaultdict(lambda: [0, 0, 0])
-    for path, container, _, _, text, linked in blocks:
+    sums: dict[object, list[float]] = defaultdict(lambda: [0, 0, 0, 0])
+    around: dict[object, list[float]] = defaultdict(lambda: [0, 0, 0, 0])
+    for path, container, _, article, text, linked in blocks:
         marks = sum(map(text.count, ".,;:!?。，、"))
-        for total in (sums[path], around[container]):
-            for i, value in enumerate((1, max(0, len(text) - linked), marks)):
+        for total in (sums[path, article], around[container, article], *([around[article]] if article else [])):
+            for i, value in enumerate((1, max(0, len(text) - linked), marks, len(text))):
                 total[i] += value
     fused = {}
-    for path, container, *_ in blocks:
-        (n, size, marks), (all_n, all_size, all_marks) = sums[path], around[container]
-        length, punctuation = size / n + all_size / all_n, marks / n + all_marks / all_n
-        fused[path] = (length * (1 + punctuation)) ** 0.5
+    for path, container, _, article, *_ in blocks:
+        own = sums[path, article]
+        means = [(size / n, marks / n) for n, size, marks, _ in (own, around[container, article], *([around[article]] if article else []))]
+        length, punctuation = map(sum, zip(*means))
+        # what is all links is a list of them, whatever stands around it
+        fused[path, article] = (length * (1 + punctuation)) ** 0.5 * own[1] / own[3]
     least = threshold * max(fused.values(), default=0)
-    return " ".join(b[4] for b in blocks if b[3] or fused[b[0]] >= least)
+    kept = [fused[b[0], b[3]] >= least for b in blocks]
+    for i in range(len(blocks) - 2, -1, -1):  # a heading may be a link; it stays with the text below it
+        if _HEADING.search(blocks[i][0]) and blocks[i][3] == blocks[i + 1][3]:
+            kept[i] = kept[i] or kept[i + 1]
+    return " ".join(b[4] for b, stays in zip(blocks, kept) if stays)
 
 
 def extract_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

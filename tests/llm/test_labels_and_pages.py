@@ -60,6 +60,16 @@ def test_article_without_its_surroundings(spark):
     assert [r.text for r in rows] == [want, "", ""]
 
 
+def test_ratios_decide_with_and_without_article_elements():
+    body = "".join(f"<p>{PROSE}, part {i}. It goes on, and on.</p>" for i in range(3))
+    want = " ".join(f"{PROSE}, part {i}. It goes on, and on." for i in range(3))
+    links = "<ul>" + "".join(f'<li><a href="/{i}">Another page {i}</a></li>' for i in range(9)) + "</ul>"
+    teaser = '<article><h3><a href="/n">Next story</a></h3><p>Read it soon</p></article>'
+    assert main_text(f"<body><div>{body}</div>{teaser}{teaser}</body>") == want
+    assert main_text(f"<body><main><h1><a href='/'>Title</a></h1>{body}{links}</main></body>") == f"Title {want}"
+    assert main_text(f"<body><div>{body}</div><div>{links}</div></body>") == want
+
+
 def test_curve_visits_neighbours_and_shards_are_even(spark):
     cells = np.array(list(itertools.product(range(4), repeat=3)))
     order = cells[np.argsort(hilbert_index(cells, 2))]

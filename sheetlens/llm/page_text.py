@@ -29,10 +29,10 @@ _INLINE = frozenset(
 )
 #: Elements that never hold article text.
 _APART = frozenset(
-    "aside button canvas dialog footer form head iframe map menu nav noscript object script select style svg template "
+    "aside button canvas datalist dialog footer head iframe map menu nav noscript object script select style svg template "
     "textarea title".split()
 )
-_CONTAINERS = frozenset("article body div html main section td".split())
+_CONTAINERS = frozenset("article body div form html main section td".split())
 #: Words in classes, ids and roles that mark menus, notices, adverts, comments and the like.
 _MARKS = re.compile(
     r"(?i)(?:^|[\s_-])(ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|"
@@ -40,6 +40,8 @@ _MARKS = re.compile(
     r"related|recommended|comments?|commentlist|discussion|replies|respond|popup|modal|widget|toolbar|pagination|pager|"
     r"contentinfo|complementary|disclaimer|copyright)(?=$|[\s_-])"
 )
+#: Labels in forms that are no longer than this, in characters, belong to the controls.
+LABEL_LENGTH = 80
 _HEADING = re.compile(r"/h[1-6](\.[^/]*)?$")
 #: A tag that the end of the page cuts off.
 _UNFINISHED = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
@@ -56,10 +58,17 @@ class _Blocks(HTMLParser):
         self.parts: list[str] = []
         self.links = self.linked = self.articles = 0
 
-    def flush(self) -> None:
+    def inline(self, tag: str) -> bool:
+        return tag in _INLINE and not (tag == "label" and self.in_form())
+
+    def in_form(self) -> bool:
+        return any(x[0] == "form" for x in self.open)
+
+    def flush(self, before_control: bool = False) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            path, apart, inside = self.open[-1][1:]
+            tag, path, apart, inside = self.open[-1]
+            apart = apart or (len(text) <= LABEL_LENGTH and (before_control or tag in ("label", "legend")))
             container = next((p for tag, p, _, _ in reversed(self.open) if tag in _CONTAINERS), "")
             self.blocks.append((path, container, apart, inside, text, self.linked))
         self.parts, self.linked = [], 0
@@ -67,8 +76,10 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self.links += 1
-        if tag in _INLINE:
+        if self.inline(tag):
             return
+        if tag in ("input", "select", "textarea") and self.in_form() and (dict(attrs).get("type") or "").lower() != "hidden":
+            self.flush(before_control=True)
         if tag in _EMPTY:
             self.parts.append(" ")
             return
@@ -93,7 +104,7 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = max(0, self.links - 1)
-        if tag in _INLINE or tag in _EMPTY:
+        if self.inline(tag) or tag in _EMPTY:
             return
         self.flush()
         for i in range(len(self.open) - 1, 0, -1):

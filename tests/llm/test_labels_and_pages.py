@@ -70,6 +70,13 @@ def test_ratios_decide_with_and_without_article_elements():
     assert main_text(f"<body><div>{body}</div><div>{links}</div></body>") == want
 
 
+def test_a_page_inside_one_form_keeps_its_text():
+    body = "".join(f"<p>{PROSE}, part {i}. It goes on, and on.</p>" for i in range(2))
+    want = " ".join(f"{PROSE}, part {i}. It goes on, and on." for i in range(2))
+    controls = "<div>Your name: <input name='n'> <label>Town</label><select><option>Ulm</select><button>Send</button></div>"
+    assert main_text(f"<body><form action='/'><input type='hidden'><div>{body}</div>{controls}</form></body>") == want
+
+
 def test_curve_visits_neighbours_and_shards_are_even(spark):
     cells = np.array(list(itertools.product(range(4), repeat=3)))
     order = cells[np.argsort(hilbert_index(cells, 2))]

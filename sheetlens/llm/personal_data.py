@@ -1,8 +1,8 @@
 """Finds personal data and credentials in texts.
 
 Four kinds follow fixed patterns and are always reported.  Other spans that look like an
-identifier or a secret are candidates: patterns, word lists and the words before a span
-vote on each.  The reliability of every labeler is estimated from all votes of the corpus,
+identifier, a secret or a person's name are candidates, and so is whatever follows a word like
+"password": patterns, word lists and the words before a span vote on each.  The reliability of every labeler is estimated from all votes of the corpus,
 and a logistic classifier trained on the resulting probabilities decides which spans to add.
 """
 
@@ -23,7 +23,7 @@ from sheetlens.llm.pieces import text_column
 from sheetlens.llm.weak_labels import posteriors
 
 KINDS = ("email", "ip", "card", "phone")
-EXTRA_KINDS = ("secret", "account")
+EXTRA_KINDS = ("secret", "account", "name")
 ORDER = {kind: i for i, kind in enumerate((*KINDS, *EXTRA_KINDS))}
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -37,7 +37,36 @@ _CANDIDATE = re.compile(
     rf"(?<![A-Za-z0-9])(?=[A-Za-z_/+-]*[0-9]|{'|'.join(ISSUED)})[A-Za-z0-9_/+-]{{12,}}(?![A-Za-z0-9])"
 )
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
-LABELERS = ("issued beginning", "words before", "even spread", "hexadecimal", "mixed classes", "account number", "ordinary word")
+#: What follows the name of a secret: all between quotes, or else up to the next blank.
+_NAMED_SECRET = re.compile(
+    r"""(?i)(?<![a-z])(?:passwor[dt]|passwd|pwd|passphrase|pin|secret|token|api[_ -]?key|access[_ -]?key)["']?"""
+    r"""(\s*[:=]\s*|\s+(?:is|was|ist|est|es)\s+|\s+)(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']+))"""
+)
+_SECRET_WORDS = ("passw", "pwd", "passphrase", "pin", "secret", "token", "key")
+_NAMED_NUMBER = re.compile(r"(?i)(?<![a-z])(?:ssn|social security(?: number| no\.?)?|account(?: number| no\.?)?)(\W{1,4}|\s+is\s+)([0-9](?:[ -]?[0-9])+)")
+_SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
+_SPACED_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_CAPITALS = re.compile(r"(?<!\w)[A-ZÀ-ÖØ-Þ][\w'’-]+(?: [A-ZÀ-ÖØ-Þ][\w'’-]+)*")
+_TITLES = frozenset("Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora".split())
+_PERSON = re.compile(r"(?:\b(?:Mr|Mrs|Ms|Dr|Prof)\.|(?i:\bname(?: is)?\s*:?|\bnamed|\bich heiße|\bje m'appelle|\bme llamo))\s+$")
+#: Common given names in English, German, French and Spanish.
+GIVEN_NAMES = frozenset(
+    "Adam Alan Albert Alejandro Alexander Alice Amanda Amy Ana Andrea Andreas Andrew Angela Anna Anne Anthony Antoine Antonio "
+    "Barbara Beatriz Benjamin Bernd Brian Camille Carlos Carmen Caroline Catherine Charles Charlotte Chloe Christian Christine "
+    "Christopher Claire Claudia Cristina Daniel David Deborah Diego Dieter Donald Edward Elena Elizabeth Emily Emma Eric Eva "
+    "Fernando Florian Francisco François Frank Franz Friedrich George Gerhard Grace Guillaume Hannah Hans Heike Heinz Helen Helmut "
+    "Henry Isabel Isabelle Jack Jacob Jacques James Jan Jane Javier Jean Jennifer Jessica Joan John Jonathan José Joseph Joshua "
+    "Juan Julia Julie Jürgen Karen Karin Karl Katharina Kevin Klaus Laura Léa Linda Lisa Louis Lucas Lucía Luis Manuel Marc Margaret "
+    "María Maria Marie Mark Markus Martin Mary Matthew Matthias Max Michael Michel Miguel Monika Nancy Nathalie Nicolas Nicole Olivia "
+    "Pablo Patricia Patrick Paul Paula Pedro Peter Philippe Pierre Rachel Rafael Rebecca Richard Robert Rosa Rose Ruth Ryan Sabine "
+    "Samuel Sandra Sara Sarah Sébastien Sergio Simon Sofía Sophie Stefan Stephanie Stephen Steven Susan Susanne Thomas Timothy "
+    "Ursula Victoria Will William Wolfgang Yves".split()
+)
+#: Words after a given name that make it the name of a place or a thing.
+_NO_FAMILY = frozenset("Avenue Bay Bridge Castle City College County Hall Hospital Island Lake Park River Road School Square Station Street University".split())
+LABELERS = (
+    "issued beginning", "words before", "even spread", "hexadecimal", "mixed classes", "account number", "ordinary word", "assigned", "given name",
+)
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -72,29 +101,78 @@ def _spread(value: str) -> float:
     return -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
 
 
-def candidates(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str, tuple[int, ...]]]:
-    """Further spans that may be personal, with the vote (1, 0 or -1) of each of LABELERS."""
-    found = []
+def _is_account(number: str) -> bool:
+    """Whether the check digits of an international account number are right."""
+    return int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+
+
+def _secret_votes(value: str, near: bool, assigned: int) -> tuple[int, ...]:
+    digits = sum(c.isdigit() for c in value)
+    bits = _spread(value)
+    classes = any(c.isupper() for c in value) + any(c.islower() for c in value) + (digits > 0)
+    plain = bool(re.fullmatch(r"[A-Za-z]+([_/+-]?[A-Za-z]+)*[_/+-]?[0-9]{1,4}|[0-9/_+-]+", value)) if len(value) >= 12 else value.isalpha()
+    return (
+        int(value.startswith(ISSUED)),
+        int(near),
+        0 if len(value) < 12 else 1 if bits >= 3.2 else -1 if bits < 2.5 else 0,
+        int(len(value) >= 24 and bool(re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value))),
+        1 if classes >= 2 and 5 * digits >= len(value) else -1 if 12 * digits < len(value) else 0,
+        int(bool(_IBAN.fullmatch(value))),
+        -1 if plain else 0,
+        assigned,
+        0,
+    )
+
+
+def _possible(text: str) -> Iterator[tuple[int, int, str, tuple[int, ...]]]:
+    """All candidates, those that say most about their span first."""
+    for m in _SPACED_IBAN.finditer(text):
+        value = m.group()
+        while not _is_account(value.replace(" ", "")) and value.count(" ") > 3:  # a word in capitals may follow
+            value = value.rpartition(" ")[0]
+        right = _is_account(value.replace(" ", ""))
+        value = value if right else m.group()
+        near = bool(_CONTEXT.search(text[max(0, m.start() - 24) : m.start()]))
+        yield m.start(), m.start() + len(value), "account", (0, int(near), 0, 0, 0, 1 if right else -1, 0, 0, 0)
+    lower = text.lower()
+    if "ssn" in lower or "social security" in lower or "account" in lower:
+        for m in _NAMED_NUMBER.finditer(text):
+            yield *m.span(2), "account", (0, 1, 0, 0, 0, int(bool(_SSN.fullmatch(m.group(2)))), 0, int(":" in m.group(1) or "=" in m.group(1)), 0)
+    for m in _SSN.finditer(text):
+        yield *m.span(), "account", (0, 0, 0, 0, 0, 1, 0, 0, 0)
+    if any(word in lower for word in _SECRET_WORDS):
+        for m in _NAMED_SECRET.finditer(text):
+            start, end = m.span(m.lastindex)
+            value = text[start:end] if m.lastindex < 4 else text[start:end].rstrip(".,;:)")
+            if value:
+                link = m.group(1).strip()
+                assigned = 1 if link in (":", "=") else 0 if link else -1
+                yield start, start + len(value), "account" if _IBAN.fullmatch(value) else "secret", _secret_votes(value, True, assigned)
     for m in _CANDIDATE.finditer(text):
-        start, end, value = *m.span(), m.group()
-        if any(start < b and a < end for a, b, _ in taken):
+        near = bool(_CONTEXT.search(text[max(0, m.start() - 24) : m.start()]))
+        yield *m.span(), "account" if _IBAN.fullmatch(m.group()) else "secret", _secret_votes(m.group(), near, 0)
+    for m in _CAPITALS.finditer(text):
+        words = m.group().split(" ")
+        near = bool(_PERSON.search(text[max(0, m.start() - 16) : m.start()]))
+        # other words with a capital may stand before the name, as at the start of a sentence
+        first = next((i for i, w in enumerate(words[:-1]) if w in GIVEN_NAMES or w in _TITLES), 0 if near else None)
+        if first is None:
             continue
-        digits = sum(c.isdigit() for c in value)
-        account = bool(_IBAN.fullmatch(value))
-        near = bool(_CONTEXT.search(text[max(0, start - 24) : start]))
-        bits = _spread(value)
-        classes = any(c.isupper() for c in value) + any(c.islower() for c in value) + (digits > 0)
-        plain = bool(re.fullmatch(r"[A-Za-z]+([_/+-]?[A-Za-z]+)*[_/+-]?[0-9]{1,4}|[0-9/_+-]+", value))
-        votes = (
-            int(value.startswith(ISSUED)),
-            int(near),
-            1 if bits >= 3.2 else -1 if bits < 2.5 else 0,
-            int(len(value) >= 24 and bool(re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value))),
-            1 if classes >= 2 and 5 * digits >= len(value) else -1 if 12 * digits < len(value) else 0,
-            int(account),
-            -1 if plain else 0,
-        )
-        found.append((start, end, "account" if account else "secret", votes))
+        if words[first] in _TITLES and first + 1 < len(words):
+            first, near = first + 1, True
+        name = words[first : first + 3]
+        start = m.start() + sum(len(w) + 1 for w in words[:first])
+        known, thing = name[0] in GIVEN_NAMES, not _NO_FAMILY.isdisjoint(name)
+        yield start, start + len(" ".join(name)), "name", (0, int(near), 0, 0, 0, 0, -int(thing), 0, int(known))
+
+
+def candidates(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str, tuple[int, ...]]]:
+    """Further spans that may be personal, with the vote (1, 0 or -1) of each of LABELERS."""
+    found: list[tuple[int, int, str, tuple[int, ...]]] = []
+    for candidate in _possible(text):
+        start, end = candidate[:2]
+        if not any(start < x[1] and x[0] < end for x in (*taken, *found)):
+            found.append(candidate)
     return found
 
 

@@ -38,6 +38,18 @@ def test_personal_data_of_all_kinds(spark):
     assert rows[1].found == rows[2].found == []
 
 
+def test_short_and_spaced_personal_data_and_names(spark):
+    # Numbers, passwords and persons are invented.
+    cases = [
+        ("ssn: 123-45-6789", ["123-45-6789"]), ("password: hunter2x", ["hunter2x"]), ('password = "two wet 7 cats"', ["two wet 7 cats"]),
+        ("IBAN DE89 3704 0044 0532 0130 00 BIC", ["DE89 3704 0044 0532 0130 00"]), ("we met Anna Keller today", ["Anna Keller"]),
+        ("Then Peter O'Neill left", ["Peter O'Neill"]), ("ask Mrs Brown or Dr. Lopez", ["Brown", "Lopez"]),
+        ("the password reset page", []), ("at Victoria Station Road", []), ("a token was lost", []),
+    ]
+    rows = find_spans(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "id int, text string")).collect()
+    assert {r.text: [r.text[s.start : s.stop] for s in r.found] for r in rows} == dict(cases)
+
+
 def test_edited_items_are_found_and_others_are_not(spark):
     words = PROSE.split()
     edited = " ".join(w for i, w in enumerate(words) if i not in (7, 19)).replace("windows", "pane")

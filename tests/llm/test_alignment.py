@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from bisect import bisect_left
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -35,11 +36,11 @@ def _plain(texts: list[str | None]) -> list[tuple]:
         if not text or b"".join(b_bytes) != want:
             rows.append(([], [], ""))
             continue
-        both = {e for _, e in a} & {e for _, e in b}
+        both = sorted({e for _, e in a} & {e for _, e in b})
         groups = defaultdict(lambda: ([], []))
         for side, tokens in enumerate((a, b)):
             for i, end in tokens:
-                groups[min(e for e in both if e >= end)][side].append(i)
+                groups[both[bisect_left(both, end)]][side].append(i)
         own = [(x[-1], y[-1]) for _, (x, y) in sorted(groups.items())]
         links.update(own)
         rows.append((a, b, ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for _, (x, y) in sorted(groups.items())), own))

@@ -29,6 +29,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each partition takes megabytes of disk in advance
 }
 FINGERPRINT = "digest binary, file string, place bigint"
 
@@ -146,7 +147,8 @@ def find_copies(
     members = spark.read.parquet(f"{run}/fingerprints")
 
     session = spark.newSession()  # the settings of the state are this stream's alone
-    for name, value in STATE_SETTINGS.items():
+    partitions = {"spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}
+    for name, value in (STATE_SETTINGS | partitions).items():
         session.conf.set(name, value)
     reader = session.readStream.schema(members.schema)
     reader = reader.option("maxFilesPerTrigger", files_at_once) if files_at_once else reader

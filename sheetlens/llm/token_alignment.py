@@ -28,9 +28,9 @@ from sheetlens.llm.pieces import pretokens, text_column, utf8_bytes
 from sheetlens.session import scratch_path
 
 #: Bytes of text that share one table of linked pairs.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 20
 #: A task forgets the ids of earlier pieces after so many.
-MOST_KNOWN = 300_000
+MOST_KNOWN = 100_000
 SPACE_MARK = "▁"
 
 Encoder = Callable[[list[bytes]], list[list[int]]]

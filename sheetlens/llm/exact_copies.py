@@ -153,7 +153,9 @@ def find_copies(
     reader = session.readStream.schema(members.schema)
     reader = reader.option("maxFilesPerTrigger", files_at_once) if files_at_once else reader
     start_grouping(reader.parquet(f"{run}/fingerprints"), f"{run}/groups", f"{run}/state").awaitTermination()
-    groups = current_groups(spark, f"{run}/groups")
+    # read from a table, so that the join below may split a group that holds many rows
+    current_groups(spark, f"{run}/groups").write.parquet(f"{run}/current")
+    groups = spark.read.parquet(f"{run}/current")
 
     contents = _texts_of_shared(docs, text, groups, digest)
     unlike = contents.groupBy("digest").agg(F.min("content").alias("least"), F.max("content").alias("most")).where("least <> most")

@@ -18,7 +18,7 @@ from sheetlens.sinks.export import write_csv
 
 PLAN_MODULES = (
     "orders", "profiling", "revenue", "measures", "business", "staff", "steps", "uploads", "cleaning", "charts",
-    "insights", "bundles", "upserts",
+    "insights", "bundles", "upserts", "views", "restatements",
 )
 
 

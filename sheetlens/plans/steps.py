@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sheetlens.functions.text import strip_space
 from sheetlens.operators import transforms as tf
 from sheetlens.plans import sqltext as q
 from sheetlens.plans.orders import load_typed_orders
@@ -152,3 +154,28 @@ SELECT upload_id, line_no, order_id, {q.strip("string_split(owner, ' @ ')[1]")}
        {q.strip("string_split(owner, ' @ ')[2]")} AS "owner 2", revenue, list_price
 FROM j WHERE revenue BETWEEN 100 AND 1000"""
 
+
+def price_match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every SKU of the orders with its price rows, and the listed SKU that was probably meant where there is none.
+
+    The price list is indexed a second time by trimmed upper-case SKU; only SKUs without a price look there.
+    """
+    orders = load_typed_orders(spark, tables_dir).groupBy("sku").agg(
+        F.count("*").alias("lines"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")
+    )
+    prices = read_table(spark, tables_dir, "price_list").select(F.col("sku").alias("listed"))
+    exact = prices.groupBy("listed").agg(F.count("*").alias("found"))
+    matched = orders.join(exact, F.col("sku").eqNullSafe(F.col("listed")), "left").select(
+        "sku", "lines", "revenue", F.coalesce("found", F.lit(0)).alias("price_rows"),
+        # null where a price was found, so that the next join passes these rows by
+        F.when(F.col("found").isNull(), F.upper(strip_space("sku"))).alias("plain"),
+    )
+    alike = prices.groupBy(F.upper(strip_space("listed")).alias("plain")).agg(F.min("listed").alias("suggestion"))
+    return matched.join(alike, "plain", "left").drop("plain")
+
+
+PRICE_MATCH_AUDIT_SQL = f"""WITH {q.TYPED},
+o AS (SELECT sku, count(*) AS lines, CAST(coalesce(sum(revenue), 0) AS DOUBLE) AS revenue FROM typed GROUP BY sku),
+m AS (SELECT o.*, (SELECT count(*) FROM price_list p WHERE p.sku IS NOT DISTINCT FROM o.sku) AS price_rows FROM o)
+SELECT *, CASE WHEN price_rows = 0 THEN
+  (SELECT min(p.sku) FROM price_list p WHERE upper({q.strip("p.sku")}) = upper({q.strip("m.sku")})) END AS suggestion FROM m"""

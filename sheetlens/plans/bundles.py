@@ -62,9 +62,8 @@ def _long(p: Pivot) -> DataFrame:
 
 def pivot_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The automatic pivot set as one long table (pivot slug, title, key, metric, value)."""
-    pivots = plan_pivots(load_typed_orders(spark, tables_dir))
-    out = _long(pivots[0])
-    for p in pivots[1:]:
+    out = spark.createDataFrame([], "pivot string, title string, key string, metric string, value double")
+    for p in plan_pivots(load_typed_orders(spark, tables_dir)):
         out = out.unionByName(_long(p))
     return out
 

@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 from sheetlens.operators import cleaning
 from sheetlens.plans import sqltext as q
 from sheetlens.plans.orders import MEASURES, load_typed_orders
+from sheetlens.session import scratch_path
 from sheetlens.sources.tables import read_table
 
 MODE_COLUMNS = ("order_id", "region", "product_category", "product", "sku", "sales_rep", "notes", "returned")
 
 
-def fill_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Median fill value and fill count of each numeric order column."""
-    return cleaning.median_fills(load_typed_orders(spark, tables_dir), MEASURES)
+def fill_median(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Writes the typed orders with numeric nulls replaced by their column's median; returns fill values and counts.
+
+    ``path`` is the new table's folder, by default one in the scratch folder.
+    """
+    typed = load_typed_orders(spark, tables_dir)
+    report = cleaning.median_fills(typed, MEASURES)
+    rows = report.collect()
+    filled = cleaning.apply_fills(typed, {r["column_name"]: r["fill_value"] for r in rows})
+    filled.write.parquet(path or scratch_path(spark, "filled-by-median"))
+    return spark.createDataFrame(rows, report.schema)
 
 
 FILL_MEDIAN_SQL = f"""WITH {q.TYPED}, long AS ({" UNION ALL ".join(
@@ -25,16 +34,17 @@ SELECT column_name, coalesce(median(value), avg(value)) AS fill_value,
 FROM long GROUP BY column_name, pos ORDER BY pos"""
 
 
-def filled_by_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed order table with numeric nulls replaced by their column's median."""
-    typed = load_typed_orders(spark, tables_dir)
-    fills = {r["column_name"]: r["fill_value"] for r in cleaning.median_fills(typed, MEASURES).collect()}
-    return cleaning.apply_fills(typed, fills)
-
+def fill_mode(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Writes the typed orders with category, text and flag nulls replaced by the most frequent value; returns those and counts.
 
-def fill_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Most frequent value (fill value) and fill count of each category, text and flag column."""
-    return cleaning.mode_fills(load_typed_orders(spark, tables_dir), MODE_COLUMNS)
+    ``path`` is the new table's folder, by default one in the scratch folder.
+    """
+    typed = load_typed_orders(spark, tables_dir)
+    report = cleaning.mode_fills(typed, MODE_COLUMNS)
+    rows = report.collect()
+    fills = {r["column_name"]: r["fill_value"] == "true" if r["column_name"] == "returned" else r["fill_value"] for r in rows}
+    cleaning.apply_fills(typed, fills).write.parquet(path or scratch_path(spark, "filled-by-mode"))
+    return spark.createDataFrame(rows, report.schema)
 
 
 FILL_MODE_SQL = f"""WITH {q.TYPED},
@@ -50,15 +60,6 @@ SELECT z.column_name, coalesce(m.value, CASE WHEN z.column_name = 'returned' THE
 FROM z LEFT JOIN m USING (column_name) ORDER BY pos"""
 
 
-def filled_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed order table with category, text and flag nulls replaced by their mode."""
-    typed = load_typed_orders(spark, tables_dir)
-    fills = {}
-    for r in cleaning.mode_fills(typed, MODE_COLUMNS).collect():
-        fills[r["column_name"]] = (r["fill_value"] == "true") if r["column_name"] == "returned" else r["fill_value"]
-    return cleaning.apply_fills(typed, fills)
-
-
 def fill_dates_forward_back(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing order dates filled from the previous dated row of the sheet, else the next."""
     typed = load_typed_orders(spark, tables_dir).select("upload_id", "line_no", "order_ts")

@@ -107,12 +107,10 @@ def recommendation_rows(typed: DataFrame, dimension: str = "region", date_col: s
     parts.append(candidates(groups, 4, "investigate_low_segments", dimension, None))
     dated = typed.where(F.col(date_col).isNotNull()).limit(1)
     parts.append(candidates(dated, 5, "review_trends", None, None))
-    numeric = [f.name for f in typed.schema.fields if f.dataType.simpleString() in ("bigint", "double")
-               and f.name in MEASURES]
-    base = typed.limit(1)
-    if len(numeric) >= 2:
-        parts.append(candidates(base, 6, "use_correlations", None, None))
-    parts.append(candidates(base, 7, "export_pack", None, None))
+    filled = [(F.count(m) > 0).cast("int") for m in MEASURES if m in typed.columns]
+    related = typed.agg(sum(filled, F.lit(0)).alias("k")).where("k >= 2")
+    parts.append(candidates(related, 6, "use_correlations", None, None))
+    parts.append(candidates(typed.limit(1), 7, "export_pack", None, None))
     return ranked(parts, 5)
 
 

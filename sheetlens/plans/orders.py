@@ -26,7 +26,7 @@ from sheetlens.operators.cleaning import normalize_text as normalize_text_column
 from sheetlens.plans import sqltext as q
 from sheetlens.session import scratch_path
 from sheetlens.sinks.export import guard_frame, write_csv
-from sheetlens.sources.tables import ORDER_COLUMNS, read_table
+from sheetlens.sources.tables import ORDER_COLUMNS, read_table, table_path
 
 # Text columns of the order sheet that are kept as trimmed text.
 ORDER_TEXT = ("order_id", "region", "product_category", "product", "sku", "sales_rep", "notes")
@@ -109,19 +109,26 @@ def quarantined_orders(raw: DataFrame) -> DataFrame:
 TYPED_TABLE_SETTING = "sheetlens.typedOrdersPath"
 
 
-#: Typed tables that this process has written, by application and source folder.
-_WRITTEN: dict[tuple[str, str], str] = {}
+#: Typed tables that this process has written, by application, source folder and state of its files.
+_WRITTEN: dict[tuple[str, str, int], str] = {}
+
+
+def _state_of_files(spark: SparkSession, path: str) -> int:
+    """Changes when a file is added, replaced or removed; no file is opened."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.agg(F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()[0] or 0
 
 
 def load_typed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed order table of a folder, written once per session; reports read only the columns they need.
 
     It lies in the shared scratch folder unless ``sheetlens.typedOrdersPath`` names a table
-    of ``write_typed_orders``.  Call ``forget_typed_orders`` after the source files change.
+    of ``write_typed_orders``.  When files of the source table have changed, it is written anew.
     """
     path = spark.conf.get(TYPED_TABLE_SETTING, None)
     if not path:
-        key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+        state = _state_of_files(spark, table_path(tables_dir, "retail_rows"))
+        key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), state)
         if key not in _WRITTEN:
             new = scratch_path(spark, "typed-orders")
             typed_orders(read_table(spark, tables_dir, "retail_rows")).write.parquet(new)
@@ -130,11 +137,6 @@ def load_typed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*TYPED_COLUMNS)
 
 
-def forget_typed_orders() -> None:
-    """Let the next report type the source rows again."""
-    _WRITTEN.clear()
-
-
 def write_typed_orders(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Write the typed order table and the quarantine of unparsable cells."""
     raw = read_table(spark, tables_dir, "retail_rows")

@@ -15,6 +15,7 @@ from sheetlens.functions import parse as cell
 from sheetlens.operators import profile
 from sheetlens.plans import sqltext as q
 from sheetlens.plans.orders import SHEET_COLUMNS, normalize_frame
+from sheetlens.session import scratch_path
 from sheetlens.sources.tables import ORDER_COLUMNS, RAW_SCHEMAS, read_table
 
 ORDER_TEXT_COLUMNS = tuple(
@@ -256,16 +257,17 @@ PARSE_DATES_SQL = f"""WITH r AS (
 SELECT table_name, column_name, raw_value, value, raw_value IS NOT NULL AND value IS NULL AS newly_invalid, rows FROM r"""
 
 
-def coerce_numeric_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staff text columns where at least 75 percent of rows read as plain numbers."""
-    return profile.coerce_plan(_staff(spark, tables_dir))
+def coerce_numeric_text(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Writes the staff rows with text columns as doubles where at least 75 percent of rows read as plain numbers.
 
-
-def coerced_staff_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staff rows with the qualifying text columns converted to doubles."""
+    Returns that share for every text column.  ``path`` is the new table's folder, by default one in the scratch folder.
+    """
     staff = _staff(spark, tables_dir)
-    converted = [r["column_name"] for r in profile.coerce_plan(staff).where("converted").collect()]
-    return profile.apply_coercion(staff, converted)
+    plan = profile.coerce_plan(staff)
+    rows = plan.collect()
+    converted = [r["column_name"] for r in rows if r["converted"]]
+    profile.apply_coercion(staff, converted).write.parquet(path or scratch_path(spark, "coerced-staff"))
+    return spark.createDataFrame(rows, plan.schema)
 
 
 COERCE_NUMERIC_TEXT_SQL = "SELECT column_name, parse_rate, parse_rate >= 0.75 AS converted FROM (" + " UNION ALL ".join(

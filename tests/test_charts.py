@@ -30,17 +30,14 @@ def test_chart_job_matches_sql(spark, folder, job, sql, key):
 
 
 def test_chart_rules_on_made_up_rows(spark):
-    # Small frames made up for the test.
-    df = spark.createDataFrame([("b", 1), ("a", 3), ("c", 2)], "cat string, val bigint")
-    got = series.sorted_category_series(df, "cat", "val").collect()
-    by = {}
-    for r in got:
-        by.setdefault(r["sort_order"], []).append((r["position"], r["category"]))
-    assert [c for _, c in sorted(by["desc"])] == ["a", "c", "b"]
-    assert [c for _, c in sorted(by["asc"])] == ["b", "c", "a"]
-    assert [c for _, c in sorted(by["alpha"])] == ["a", "b", "c"]
+    # Depots and their pallets, made up for the test: two depots tie, and one row has no depot.
+    pallets = [("Ulm", 40), ("Kiel", 15), ("Ulm", -5), ("Bonn", 35), (None, 90), ("Kiel", 2), ("Gera", None)]
+    depots = spark.createDataFrame(pallets, "depot string, pallets bigint")
+    ranked = series.sorted_category_series(depots, "depot", "pallets").orderBy("sort_order", "position").collect()
+    order = {how: [r["category"] for r in ranked if r["sort_order"] == how and r["category"]] for how in ("desc", "asc", "alpha")}
+    assert order == {"desc": ["Bonn", "Ulm", "Kiel", "Gera"], "asc": ["Gera", "Kiel", "Bonn", "Ulm"], "alpha": ["Bonn", "Gera", "Kiel", "Ulm"]}
     with pytest.raises(series.ChartError, match="sort order"):
-        series.sorted_category_series(df, "cat", "val", ["sideways"])
+        series.sorted_category_series(depots, "depot", "pallets", ["by weight"])
     many = spark.createDataFrame([(f"s{i}", i) for i in range(12)], "seg string, rev bigint")
     with pytest.raises(series.ChartError, match="8 segments or fewer"):
         series.pie_series(many, "seg", "rev")

@@ -22,6 +22,7 @@ from sheetlens.functions.parse import finite, parse_bool, parse_date, parse_mone
 from sheetlens.functions.text import strip_space
 from sheetlens.operators import profile, stats
 from sheetlens.operators.quantiles import exact_percentiles
+from sheetlens.operators.roles import keep_roles
 from sheetlens.session import checkpoint_root
 
 NUMERIC_TYPES = ("bigint", "int", "smallint", "tinyint", "double", "float")
@@ -205,6 +206,7 @@ def clean_table(df: DataFrame, keys: Sequence[str] = (), group_col: str | None =
     ``group_col``/``order_col`` give the row order used to fill dates
     forward then backward (within each group).  ``places`` are the columns that only
     say where and when a row arrived: rows equal in all others are duplicates.
+    Columns keep the role they were cleaned by in their metadata.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -286,4 +288,4 @@ def clean_table(df: DataFrame, keys: Sequence[str] = (), group_col: str | None =
     report.final_rows = before["_rows"]
     report.final_columns = len(current.columns)
     report.rows_removed = report.starting_rows - report.final_rows
-    return current, report
+    return keep_roles(current, report.roles), report

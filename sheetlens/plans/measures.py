@@ -9,14 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetlens.operators import stats
+from sheetlens.functions.parse import month_key
+from sheetlens.operators import sketches, stats
 from sheetlens.operators.quantiles import exact_percentiles
 from sheetlens.plans import sqltext as q
 from sheetlens.plans.orders import MEASURES, TYPED_COLUMNS, load_typed_orders
+from sheetlens.session import checkpoint_root, scratch_path
 
 # The first measures shown on shape and outlier reports.
 SHAPE_MEASURES = MEASURES[:3]
 OUTLIER_MEASURES = MEASURES[:4]
+#: The largest summary there is, for percentiles that are near the exact ones in value, not only in rank.
+LARGEST_SKETCH = 65_535
 
 _NAMES = "(VALUES " + ", ".join(f"('{c}', {i})" for i, c in enumerate(MEASURES)) + ") AS names(column_name, pos)"
 _LONG = (
@@ -272,18 +276,33 @@ SELECT count(revenue) AS n, min(revenue) AS min, quantile_cont(revenue, 0.25) AS
        quantile_cont(revenue, 0.75) AS q3, max(revenue) AS max FROM typed"""
 
 
-def approx_describe(spark: SparkSession, tables_dir: str, accuracy: int = 100_000) -> DataFrame:
-    """Approximate quartiles of each measure in one pass (mergeable sketches)."""
-    typed = load_typed_orders(spark, tables_dir)
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    wide = typed.agg(*[
-        e for c in MEASURES for e in (
-            F.count(c).alias(f"{c}__n"),
-            F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(f"{c}__p"),
-        )
-    ])
-    return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("n"),
-                 F.col(f"{c}__p")[0].alias("p25"), F.col(f"{c}__p")[1].alias("p50"), F.col(f"{c}__p")[2].alias("p75"))
-        for c in MEASURES
-    ])).alias("s")).select("s.*")
+def approx_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of each measure in one pass over the table."""
+    checkpoint_root(spark)
+    # one row with a summary of each measure; it tells the ranks to ask for
+    wide = load_typed_orders(spark, tables_dir).agg(*(F.struct(*sketches.summarize(m, LARGEST_SKETCH)).alias(m) for m in MEASURES)).checkpoint()
+    sizes = wide.select(*(F.col(f"{m}.n").alias(m) for m in MEASURES)).first()
+    rows = [
+        F.struct(F.lit(m).alias("column_name"), F.col(f"{m}.n"), *(
+            (sketches.interpolated(p, sizes[m], f"{m}.sketch") if sizes[m] else F.lit(None).cast("double")).alias(f"p{round(100 * p)}")
+            for p in (0.25, 0.5, 0.75)
+        )) for m in MEASURES
+    ]
+    return wide.select(F.explode(F.array(*rows)).alias("row")).select("row.*")
+
+
+def add_to_monthly_summaries(rows: DataFrame, path: str, version: int) -> None:
+    """Stores a summary of revenue for each month of the rows, beside those of earlier versions.
+
+    A version that runs again replaces its own summaries.
+    """
+    dated = rows.where("order_ts IS NOT NULL AND revenue IS NOT NULL")
+    dated.groupBy(month_key("order_ts").alias("month")).agg(*sketches.summarize("revenue")).write.mode("overwrite").parquet(f"{path}/v={version}")
+
+
+def period_box_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot figures of revenue for every month, quarter and year, from stored monthly summaries alone."""
+    path = scratch_path(spark, "monthly-summaries")
+    add_to_monthly_summaries(load_typed_orders(spark, tables_dir), path, 1)
+    found = sketches.period_summaries(spark.read.parquet(path))
+    return found.withColumnsRenamed({"least": "min_revenue", "most": "max_revenue"})

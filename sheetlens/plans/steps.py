@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from sheetlens.functions.text import strip_space
 from sheetlens.operators import transforms as tf
+from sheetlens.operators.profile import detect_roles
+from sheetlens.operators.roles import carry_roles, column_roles, complete_roles, keep_roles
 from sheetlens.plans import sqltext as q
 from sheetlens.plans.orders import load_typed_orders
+from sheetlens.session import scratch_path
 from sheetlens.sources.tables import read_table
 
 PRICE_COLUMNS = ("product_name", "category", "list_price", "tax_rate", "supplier")
@@ -179,3 +182,20 @@ o AS (SELECT sku, count(*) AS lines, CAST(coalesce(sum(revenue), 0) AS DOUBLE) A
 m AS (SELECT o.*, (SELECT count(*) FROM price_list p WHERE p.sku IS NOT DISTINCT FROM o.sku) AS price_rows FROM o)
 SELECT *, CASE WHEN price_rows = 0 THEN
   (SELECT min(p.sku) FROM price_list p WHERE upper({q.strip("p.sku")}) = upper({q.strip("m.sku")})) END AS suggestion FROM m"""
+
+
+def lasting_roles(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Roles of the raw order columns after typing, a rename, a merge and a way through files.
+
+    ``path`` is the new table's folder, by default one in the scratch folder.
+    """
+    raw = read_table(spark, tables_dir, "retail_rows")
+    raw = keep_roles(raw, {r["column_name"]: r["role"] for r in detect_roles(raw).collect()})
+    typed = carry_roles(raw, load_typed_orders(spark, tables_dir), {"order_ts": "order_date", "margin_rate": "margin"})
+    changed = tf.replay(typed, [
+        {"op": "rename", "old": "unit_price", "new": "paid"},
+        {"op": "merge", "columns": ["region", "product_category"], "sep": " / ", "new_name": "market"},
+    ])
+    path = path or scratch_path(spark, "table-with-roles")
+    complete_roles(changed.frame).write.parquet(path)
+    return column_roles(spark.read.parquet(path))

@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 from sheetlens.llm.blocks import slices
 from sheetlens.llm.pieces import piece_hashes, run_hashes, text_column, whole_runs, words
 
-SEED = 3
-#: Runs expected at most this often by chance in the whole corpus are seeds.
-CHANCE = 0.5
+#: Words of a seed; where so few are common, the run goes on up to the longer length.
+SEED, LONGEST_SEED = 3, 6
+#: Runs are seeds if chance puts them at no more than this share of places, whatever the size of the corpus.
+RARE = 2e-7
+#: The share of places of a word that the corpus doesn't have.
+UNSEEN = 1e-9
 #: The least number of seeds of an item; the rarest ones, if fewer are that rare.
 LEAST_SEEDS = 8
 #: The least share of the best possible alignment score.
@@ -74,13 +77,15 @@ def _seeds(items: list[np.ndarray], counts: dict[int, int], total: int) -> pd.Da
     """Hash, item and place in the item of every seed, by hash."""
     found = []
     for i, hashes in enumerate(items):
-        size = min(SEED, len(hashes))
-        if not size:
-            continue
-        share = np.log([max(counts.get(int(h), 0), 0.5) / max(total, 1) for h in hashes])
-        chance = np.log(max(total, 1)) + np.convolve(share, np.ones(size), "valid")
-        rare = np.flatnonzero(chance <= max(np.log(CHANCE), np.sort(chance)[: LEAST_SEEDS][-1]))
-        found.append(pd.DataFrame({"hash": run_hashes(hashes, size)[rare], "item": i, "place": rare, "size": size}))
+        share = np.log([max(counts.get(int(h), 0) / max(total, 1), UNSEEN) for h in hashes])
+        common = np.arange(len(hashes))  # places where no run is rare yet
+        for size in range(min(SEED, len(hashes)), min(LONGEST_SEED, len(hashes)) + 1) if len(hashes) else ():
+            chance = np.convolve(share, np.ones(size), "valid")
+            least = np.sort(chance)[:LEAST_SEEDS][-1] if size <= SEED else -np.inf
+            common = common[common < len(chance)]
+            rare = common[chance[common] <= max(np.log(RARE), least)]
+            common = np.setdiff1d(common, rare)
+            found.append(pd.DataFrame({"hash": run_hashes(hashes, size)[rare], "item": i, "place": rare, "size": size}))
     return pd.concat(found).sort_values("hash", ignore_index=True) if found else pd.DataFrame(columns=["hash", "item", "place", "size"])
 
 

@@ -25,17 +25,18 @@ from sheetlens.llm.weak_labels import posteriors
 KINDS = ("email", "ip", "card", "phone")
 EXTRA_KINDS = ("secret", "account", "name")
 ORDER = {kind: i for i, kind in enumerate((*KINDS, *EXTRA_KINDS))}
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
-_CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+#: A whole run of characters is taken at once, with or without what makes it an address, so that long runs take linear time.
+_EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?+")
+_IP = re.compile(r"[0-9]++(\.[0-9]++\.[0-9]++\.[0-9]++)?+")
+_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _CONTEXT = re.compile(r"(?i)(token|passwor[dt]|passwd|pwd|secret|api[_ -]?key|access[_ -]?key|auth|bearer|iban|account|ssn)\W{0,4}$")
 #: Beginnings that issuers give their keys.
 ISSUED = ("AKIA", "ASIA", "ghp_", "gho_", "sk_live_", "sk-", "xoxb-", "xoxp-", "AIza", "glpat-", "eyJ")
-#: A long run of letters and digits that has a digit or begins as issued keys do.
-_CANDIDATE = re.compile(
-    rf"(?<![A-Za-z0-9])(?=[A-Za-z_/+-]*[0-9]|{'|'.join(ISSUED)})[A-Za-z0-9_/+-]{{12,}}(?![A-Za-z0-9])"
-)
+_RUN = re.compile(r"[A-Za-z0-9_/+-]{12,}+")
+_ISSUED = re.compile(rf"(?<![A-Za-z0-9])(?:{'|'.join(ISSUED)})")
+_DIGIT = re.compile("[0-9]")
+_PLAIN = re.compile(r"[A-Za-z]++(?:[_/+-][A-Za-z]++)*+[_/+-]?[0-9]{1,4}|[0-9/_+-]+")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 #: What follows the name of a secret: all between quotes, or else up to the next blank.
 _NAMED_SECRET = re.compile(
@@ -77,13 +78,19 @@ def _passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether a number of any length is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def fixed_spans(text: str) -> list[tuple[int, int, str]]:
     """Spans (start, end, kind) of the four fixed kinds, in characters."""
     found = []
     if "@" in text:
-        found += [(*m.span(), "email") for m in _EMAIL.finditer(text)]
+        found += [(*m.span(), "email") for m in _EMAIL.finditer(text) if m.group(1)]
     for m in _IP.finditer(text):
-        if all(int(part) <= 255 for part in m.group().split(".")):
+        if m.group(1) and all(map(_is_byte, m.group().split("."))):
             found.append((*m.span(), "ip"))
     for m in _CARD.finditer(text):
         digits = re.sub("[^0-9]", "", m.group())
@@ -110,7 +117,7 @@ def _secret_votes(value: str, near: bool, assigned: int) -> tuple[int, ...]:
     digits = sum(c.isdigit() for c in value)
     bits = _spread(value)
     classes = any(c.isupper() for c in value) + any(c.islower() for c in value) + (digits > 0)
-    plain = bool(re.fullmatch(r"[A-Za-z]+([_/+-]?[A-Za-z]+)*[_/+-]?[0-9]{1,4}|[0-9/_+-]+", value)) if len(value) >= 12 else value.isalpha()
+    plain = bool(_PLAIN.fullmatch(value)) if len(value) >= 12 else value.isalpha()
     return (
         int(value.startswith(ISSUED)),
         int(near),
@@ -124,6 +131,17 @@ def _secret_votes(value: str, near: bool, assigned: int) -> tuple[int, ...]:
     )
 
 
+def _long_runs(text: str) -> Iterator[tuple[int, int]]:
+    """Long runs of letters and digits that have a digit, or what follows in them from the beginning of an issued key."""
+    for m in _RUN.finditer(text):
+        start, end = m.span()
+        if not _DIGIT.search(text, start, end):
+            key = _ISSUED.search(text, start, end)
+            start = key.start() if key else end
+        if end - start >= 12:
+            yield start, end
+
+
 def _possible(text: str) -> Iterator[tuple[int, int, str, tuple[int, ...]]]:
     """All candidates, those that say most about their span first."""
     for m in _SPACED_IBAN.finditer(text):
@@ -148,9 +166,9 @@ def _possible(text: str) -> Iterator[tuple[int, int, str, tuple[int, ...]]]:
                 link = m.group(1).strip()
                 assigned = 1 if link in (":", "=") else 0 if link else -1
                 yield start, start + len(value), "account" if _IBAN.fullmatch(value) else "secret", _secret_votes(value, True, assigned)
-    for m in _CANDIDATE.finditer(text):
-        near = bool(_CONTEXT.search(text[max(0, m.start() - 24) : m.start()]))
-        yield *m.span(), "account" if _IBAN.fullmatch(m.group()) else "secret", _secret_votes(m.group(), near, 0)
+    for start, end in _long_runs(text):
+        near = bool(_CONTEXT.search(text[max(0, start - 24) : start]))
+        yield start, end, "account" if _IBAN.fullmatch(text, start, end) else "secret", _secret_votes(text[start:end], near, 0)
     for m in _CAPITALS.finditer(text):
         words = m.group().split(" ")
         near = bool(_PERSON.search(text[max(0, m.start() - 16) : m.start()]))
@@ -160,7 +178,7 @@ def _possible(text: str) -> Iterator[tuple[int, int, str, tuple[int, ...]]]:
             continue
         if words[first] in _TITLES and first + 1 < len(words):
             first, near = first + 1, True
-        name = words[first : first + 3]
+        name = words[first:]
         start = m.start() + sum(len(w) + 1 for w in words[:first])
         known, thing = name[0] in GIVEN_NAMES, not _NO_FAMILY.isdisjoint(name)
         yield start, start + len(" ".join(name)), "name", (0, int(near), 0, 0, 0, 0, -int(thing), 0, int(known))
@@ -169,10 +187,14 @@ def _possible(text: str) -> Iterator[tuple[int, int, str, tuple[int, ...]]]:
 def candidates(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str, tuple[int, ...]]]:
     """Further spans that may be personal, with the vote (1, 0 or -1) of each of LABELERS."""
     found: list[tuple[int, int, str, tuple[int, ...]]] = []
+    covered = bytearray(len(text))
+    for start, end, _ in taken:
+        covered[start:end] = b"\1" * (end - start)
     for candidate in _possible(text):
         start, end = candidate[:2]
-        if not any(start < x[1] and x[0] < end for x in (*taken, *found)):
+        if covered.find(1, start, end) < 0:
             found.append(candidate)
+            covered[start:end] = b"\1" * (end - start)
     return found
 
 
@@ -239,4 +261,6 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         *(F.expr(f"cast(size(filter(found, s -> s.kind = '{k}')) AS bigint)").alias(f"n_{k}") for k in KINDS),
         F.sha2(F.expr(joined.format(fixed)), 256).alias("base_sha256"),
         F.expr(joined.format("found")).alias("spans"),
+        *(F.expr(f"cast(size(filter(found, s -> s.kind = '{k}')) AS bigint)").alias(f"n_{k}") for k in EXTRA_KINDS),
+        F.size("found").cast("bigint").alias("n_spans"),
     )

@@ -9,8 +9,9 @@ container and of the same article element, fused, and compared with the page's b
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -33,6 +34,8 @@ _APART = frozenset(
     "textarea title".split()
 )
 _CONTAINERS = frozenset("article body div form html main section td".split())
+#: What the ratio of a path is multiplied by for each marked element around it.
+MARKED = 0.02
 #: Words in classes, ids and roles that mark menus, notices, adverts, comments and the like.
 _MARKS = re.compile(
     r"(?i)(?:^|[\s_-])(ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|"
@@ -42,64 +45,90 @@ _MARKS = re.compile(
 )
 #: Labels in forms that are no longer than this, in characters, belong to the controls.
 LABEL_LENGTH = 80
-_HEADING = re.compile(r"/h[1-6](\.[^/]*)?$")
+_HEADING = re.compile("h[1-6]")
 #: A tag that the end of the page cuts off.
 _UNFINISHED = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
 
 
+@dataclass(slots=True)
+class _Open:
+    """An open element: its tag, path and container as numbers, whether it is set apart, marked elements around it, and its article (0: none)."""
+
+    tag: str
+    path: int
+    container: int
+    apart: bool
+    marks: int
+    article: int
+    in_form: bool
+
+
+@dataclass(slots=True)
+class _Block:
+    """A piece of text between two tags that break lines."""
+
+    at: _Open
+    text: str
+    linked: int
+
+
 class _Blocks(HTMLParser):
-    """The text blocks of a page: path, container, whether set apart, which article it is in (0: none), text and its part in links."""
+    """The text blocks of a page that aren't set apart."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, int]] = [("", "", False, 0)]
-        self.blocks: list[tuple[str, str, bool, int, str, int]] = []
+        self.open = [_Open("", 0, 0, False, 0, 0, False)]
+        self.tags: Counter[str] = Counter()  # of the open elements
+        self.paths: dict[tuple[int, str], int] = {}  # a path is its parent's number and its last label
+        self.blocks: list[_Block] = []
         self.parts: list[str] = []
         self.links = self.linked = self.articles = 0
 
     def inline(self, tag: str) -> bool:
-        return tag in _INLINE and not (tag == "label" and self.in_form())
-
-    def in_form(self) -> bool:
-        return any(x[0] == "form" for x in self.open)
+        return tag in _INLINE and not (tag == "label" and self.open[-1].in_form)
 
     def flush(self, before_control: bool = False) -> None:
         text = " ".join("".join(self.parts).split())
-        if text:
-            tag, path, apart, inside = self.open[-1]
-            apart = apart or (len(text) <= LABEL_LENGTH and (before_control or tag in ("label", "legend")))
-            container = next((p for tag, p, _, _ in reversed(self.open) if tag in _CONTAINERS), "")
-            self.blocks.append((path, container, apart, inside, text, self.linked))
+        at = self.open[-1]
+        if text and not (at.apart or (len(text) <= LABEL_LENGTH and (before_control or at.tag in ("label", "legend")))):
+            self.blocks.append(_Block(at, text, self.linked))
         self.parts, self.linked = [], 0
 
+    def leave(self, since: int) -> None:
+        self.tags.subtract(x.tag for x in self.open[since:])
+        del self.open[since:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self.links += 1
         if self.inline(tag):
             return
-        if tag in ("input", "select", "textarea") and self.in_form() and (dict(attrs).get("type") or "").lower() != "hidden":
+        if tag in ("input", "select", "textarea") and self.open[-1].in_form and (dict(attrs).get("type") or "").lower() != "hidden":
             self.flush(before_control=True)
         if tag in _EMPTY:
             self.parts.append(" ")
             return
         self.flush()
-        for i in range(len(self.open) - 1, 0, -1):  # tags whose end is implied
-            if self.open[i][0] in _CLOSES.get(tag, ()):
-                del self.open[i:]
+        implied = _CLOSES.get(tag, frozenset())
+        for i in range(len(self.open) - 1, 0, -1) if any(self.tags[t] > 0 for t in implied) else ():
+            if self.open[i].tag in implied:
+                self.leave(i)
                 break
-            if self.open[i][0] in _CONTAINERS or self.open[i][0] in ("ul", "ol", "table"):
+            if self.open[i].tag in _CONTAINERS or self.open[i].tag in ("ul", "ol", "table"):
                 break
-        _, path, apart, inside = self.open[-1]
-        given = dict(attrs)
+        above, given = self.open[-1], dict(attrs)
         names = " ".join(given.get(k) or "" for k in ("class", "id", "role"))
-        marked = bool(_MARKS.search(names)) or "hidden" in given or (tag == "header" and not inside)
-        article = tag in ("article", "main")
-        # a wrapper may be named after what it also holds; an article in it is still one
-        apart = tag in _APART or (apart and not (article and not inside)) or (marked and tag not in ("html", "body", "main"))
+        marked = tag not in ("html", "body", "main") and (bool(_MARKS.search(names)) or (tag == "header" and not above.article))
         label = f"{tag}.{names.split()[0]}" if names.split() else tag
+        path = self.paths.setdefault((above.path, label), len(self.paths) + 1)
+        article = tag in ("article", "main")
         self.articles += article
-        self.open.append((tag, f"{path}/{label}", apart, self.articles if article else inside))
+        self.tags[tag] += 1
+        self.open.append(_Open(
+            tag, path, path if tag in _CONTAINERS else above.container, above.apart or tag in _APART or "hidden" in given,
+            above.marks + marked, self.articles if article else above.article, above.in_form or tag == "form",
+        ))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -107,10 +136,8 @@ class _Blocks(HTMLParser):
         if self.inline(tag) or tag in _EMPTY:
             return
         self.flush()
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if self.tags[tag] > 0:
+            self.leave(next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == tag))
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
@@ -124,27 +151,27 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     parser.feed(_UNFINISHED.sub("", html))
     parser.close()
     parser.flush()
-    blocks = [b for b in parser.blocks if not b[2]]
+    blocks = parser.blocks
     sums: dict[object, list[float]] = defaultdict(lambda: [0, 0, 0, 0])
     around: dict[object, list[float]] = defaultdict(lambda: [0, 0, 0, 0])
-    for path, container, _, article, text, linked in blocks:
-        marks = sum(map(text.count, ".,;:!?。，、"))
-        for total in (sums[path, article], around[container, article], *([around[article]] if article else [])):
-            for i, value in enumerate((1, max(0, len(text) - linked), marks, len(text))):
+    for b in blocks:
+        at, marks = b.at, sum(map(b.text.count, ".,;:!?。，、"))
+        for total in (sums[at.path, at.article], around[at.container, at.article], *([around[at.article]] if at.article else [])):
+            for i, value in enumerate((1, max(0, len(b.text) - b.linked), marks, len(b.text))):
                 total[i] += value
     fused = {}
-    for path, container, _, article, *_ in blocks:
-        own = sums[path, article]
-        means = [(size / n, marks / n) for n, size, marks, _ in (own, around[container, article], *([around[article]] if article else []))]
+    for at in {(b.at.path, b.at.article): b.at for b in blocks}.values():
+        own = sums[at.path, at.article]
+        means = [(size / n, marks / n) for n, size, marks, _ in (own, around[at.container, at.article], *([around[at.article]] if at.article else []))]
         length, punctuation = map(sum, zip(*means))
         # what is all links is a list of them, whatever stands around it
-        fused[path, article] = (length * (1 + punctuation)) ** 0.5 * own[1] / own[3]
+        fused[at.path, at.article] = (length * (1 + punctuation)) ** 0.5 * own[1] / own[3] * MARKED**at.marks
     least = threshold * max(fused.values(), default=0)
-    kept = [fused[b[0], b[3]] >= least for b in blocks]
-    for i in range(len(blocks) - 2, -1, -1):  # a heading may be a link; it stays with the text below it
-        if _HEADING.search(blocks[i][0]) and blocks[i][3] == blocks[i + 1][3]:
+    kept = [fused[b.at.path, b.at.article] >= least for b in blocks]
+    for i in range(len(blocks) - 2, -1, -1):  # a heading may be a link or in a marked part; it stays with the text below it
+        if _HEADING.fullmatch(blocks[i].at.tag) and blocks[i].at.article == blocks[i + 1].at.article and blocks[i].at.marks <= blocks[i + 1].at.marks + (blocks[i].at.article > 0):
             kept[i] = kept[i] or kept[i + 1]
-    return " ".join(b[4] for b, stays in zip(blocks, kept) if stays)
+    return " ".join(b.text for b, stays in zip(blocks, kept) if stays)
 
 
 def extract_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -89,6 +90,22 @@ def test_a_page_inside_one_form_keeps_its_text():
     assert main_text(f"<body><form action='/'><input type='hidden'><div>{body}</div>{controls}</form></body>") == want
 
 
+def test_marks_lower_a_part_but_do_not_remove_the_only_text():
+    body = "".join(f"<p>{PROSE}, part {i}. It goes on, and on.</p>" for i in range(3))
+    want = " ".join(f"{PROSE}, part {i}. It goes on, and on." for i in range(3))
+    aside = f"<div class='sidebar'><p>{PROSE}. See also, perhaps, this.</p></div>"
+    for name in ("no-sidebar", "has-sidebar", "content-sidebar-wrap", "search-results", "social-science"):
+        assert main_text(f"<body><div class='{name}'><div>{body}</div>{aside}</div></body>") == want
+    entry = f"<article><div class='entry-header'><h1>Headline</h1></div>{body}<div class='comments'><p>{PROSE}, I say. Yes, yes.</p></div></article>"
+    assert main_text(f"<body><header><h1>Site</h1></header>{entry}</body>") == f"Headline {want}"
+
+
+def test_unclosed_tags_take_linear_time():
+    began = time.process_time()
+    assert main_text("<div>" * 50_000 + f"{PROSE}." + "</p>" * 50_000 + "<p>" * 50_000) == f"{PROSE}."
+    assert time.process_time() - began < 10
+
+
 def test_curve_visits_neighbours_and_shards_are_even(spark):
     cells = np.array(list(itertools.product(range(4), repeat=3)))
     order = cells[np.argsort(hilbert_index(cells, 2))]

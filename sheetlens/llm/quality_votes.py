@@ -20,11 +20,16 @@ from sheetlens.llm.weak_labels import posteriors
 
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
+#: What ends a sentence, and what may follow it.
+STOPS, CLOSING = ".!?…。！？", "\"'”’»)]"
 MEASURES = (
-    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_lower", "n_stutters"
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_lower", "n_stutters",
+    "n_distinct", "n_digits", "n_stops", "n_open_ends",
 )
 #: Texts that fail this are never kept: hardly any words, or mostly repeated passages.
 BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
+#: What a text must not be for its sentences and words to speak for it.
+_PLAIN = "100 * n_symbols <= word_chars AND 20 * n_stutters <= n_words"
 #: For each rule, when it votes for a bad text and when for a good one; else it abstains.
 RULES = {
     "length": ("n_words < 20", "FALSE"),
@@ -35,6 +40,10 @@ RULES = {
     "capitals": ("n_upper > n_lower", "FALSE"),
     "prose": ("FALSE", "100 * n_symbols <= word_chars AND 4 * n_upper <= n_lower AND 50 * n_stutters <= n_words"),
     "word length": ("word_chars < 2 * n_words OR word_chars > 15 * n_words", "FALSE"),
+    "numbers": ("20 * n_digits > word_chars", "FALSE"),
+    "open end": ("n_open_ends > 0", "FALSE"),
+    "sentences": ("FALSE", f"n_open_ends = 0 AND 5 * n_stops <= n_words AND 40 * n_stops >= n_words AND {_PLAIN}"),
+    "variety": ("FALSE", f"2 * n_distinct > n_words AND {_PLAIN}"),
 }
 
 
@@ -78,8 +87,11 @@ def _measure(texts: pa.Array) -> list[np.ndarray]:
     owner = np.repeat(np.arange(len(counts)), counts)
     stutters = owner[1:][(codes[1:] == codes[:-1]) & (owner[1:] == owner[:-1])]
     blank = (raw == 32) | ((raw >= 9) & (raw <= 13))
-    lines, repeated = [], []
+    own_words = np.unique(owner << 32 | codes) >> 32
+    lines, repeated, open_ends = [], [], []
     for text in texts.to_pylist():
+        end = text.rstrip().rstrip(CLOSING)
+        open_ends.append(int(bool(end) and end[-1] not in STOPS))
         own = [line for line in text.split("\n") if line.strip(" \t\n\x0b\x0c\r")]
         lines.append(len(own))
         repeated.append(len(own) - len(set(own)))
@@ -93,6 +105,10 @@ def _measure(texts: pa.Array) -> list[np.ndarray]:
         having((raw >= 65) & (raw <= 90)),
         having((raw >= 97) & (raw <= 122)),
         np.bincount(stutters, minlength=len(counts)),
+        np.bincount(own_words, minlength=len(counts)),
+        having((raw >= 48) & (raw <= 57)),
+        having(np.isin(raw, np.frombuffer(b".!?", np.uint8))),
+        np.array(open_ends, np.int64),
     ]
 
 

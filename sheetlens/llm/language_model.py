@@ -1,8 +1,11 @@
 """Scores texts by a word-pair language model whose counts live in a log-frequency Bloom filter.
 
-Word frequencies are exact.  Counts of word pairs are quantised to powers of two, and the filter
-holds one entry for each pair and level up to its own: probing level after level until one is
-missing gives the count back, at a few bits a pair.  Every pair is kept, so the filter grows with
+Word frequencies are exact.  Counts of word pairs are quantised to eight binary digits.  The filter
+holds one entry for each pair and level (power of two) up to its own, and one for each later digit
+that is set: probing level after level until one is missing, then the digits, gives the count back
+at a few bits a pair.  How far the pairs of a word are trusted depends on that word alone, so the
+probabilities of all next words sum to 1, but for the rounding of large counts and the few pairs
+that the filter holds by mistake.  Every pair is kept, so the filter grows with
 the corpus.  It is written in parts by ranges of pair keys; the pairs of the texts go to the part of
 their range and only their levels come back, so no machine ever holds more than a part.
 """
@@ -20,9 +23,13 @@ from sheetlens.llm.blocks import code_rows, dictionary_packets, pack, packet_pie
 from sheetlens.llm.pieces import piece_hashes, words
 from sheetlens.session import scratch_path
 
-BITS_PER_ENTRY, PROBES, LEVELS = 10, 4, 40
-#: Half-octaves of a pair's expected count, from 2 ** -24 on.
-BINS = 96
+BITS_PER_ENTRY, PROBES, LEVELS = 10, 4, 64
+#: Binary digits of a count that are kept after the first.
+DIGITS = 7
+#: Words are classed by how often they occur; these are the borders, as powers of two.
+CLASSES = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 18, 22, 27, 33])
+#: Octaves of how much more often than by chance a pair occurs, from 2 ** -15 on; the first is for pairs not seen.
+RATIOS = 64
 #: Word pairs that meet one part of the filter.
 PAIRS_PER_TASK = 1_000_000
 KEY_BITS = 48
@@ -60,7 +67,8 @@ def _counted(docs: DataFrame, text: str, train: str) -> DataFrame:
 
     def gather(texts: pa.Table, found: pa.Table) -> pa.Table:
         joined = lambda name, width: np.concatenate([unpack(x, width) for x in found[name].to_pylist()])
-        order = np.argsort(joined("codes", 4))
+        # equal blocks share their key, and then every code comes once for each of them
+        order = np.unique(joined("codes", 4), return_index=True)[1]
         count, hashes = joined("counts", 6)[order].astype(np.int64), joined("hashes", 8)[order]
         each = [unpack(packed) for packed in texts["codes"].to_pylist()]
         codes, lengths = np.concatenate(each), np.array([len(c) for c in each])
@@ -117,10 +125,17 @@ def _pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return keys >> np.uint64(64 - KEY_BITS), counts[before], counts[codes], np.repeat(np.arange(len(lengths)), lengths)
 
 
-def _bins(first: np.ndarray, second: np.ndarray, tokens: int) -> np.ndarray:
-    """The half-octave of the count that two words would have together by chance."""
-    expected = np.maximum(first, 1) * (np.maximum(second, 1) / max(tokens, 1))
-    return np.clip(2 * np.log2(expected) + 48, 0, BINS - 1).astype(np.uint8)
+def _class(counts: np.ndarray) -> np.ndarray:
+    """The class of words that occur so often."""
+    return np.searchsorted(CLASSES, np.log2(np.maximum(counts, 1)), side="right").astype(np.uint8)
+
+
+def _ratio(others: np.ndarray, classes: np.ndarray, tokens: int) -> np.ndarray:
+    """The octave of a pair's count, over the count that words of these classes would have together by chance."""
+    middle = (np.concatenate([[0], CLASSES]) + np.concatenate([CLASSES, [36]])) / 2
+    expected = middle[classes >> 4] + middle[classes & 15] - np.log2(max(tokens, 1))
+    octave = np.clip(np.rint(np.log2(np.maximum(others, 1)) - expected) + 16, 1, RATIOS - 1)
+    return np.where(others > 0, octave, 0).astype(np.int64)
 
 
 def _places(keys: np.ndarray, level: int, sizes: np.ndarray) -> Iterator[np.ndarray]:
@@ -133,9 +148,17 @@ def _places(keys: np.ndarray, level: int, sizes: np.ndarray) -> Iterator[np.ndar
             yield ((mixed + np.uint64(k) * step) >> np.uint64(20)) % sizes
 
 
-def _level(counts: np.ndarray) -> np.ndarray:
-    """0 for none, 1 for one, then one more for every doubling."""
-    return np.where(counts > 0, np.log2(np.maximum(counts, 1) + 1e-9).astype(np.int64) + 1, 0)
+def _quantised(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Level (1 for one, then one more for every doubling) and later digits of each count, rounded to the nearest."""
+    step = 2 ** np.maximum(np.frexp(counts)[1].astype(np.int64) - 1 - DIGITS, 0)
+    rounded = np.rint(counts / step) * step
+    part, level = np.frexp(rounded)
+    return level.astype(np.int64), (part * 2 ** (DIGITS + 1)).astype(np.int64) - 2**DIGITS
+
+
+def _counts(codes: np.ndarray) -> np.ndarray:
+    """The counts for codes made of level and digits; 0 for pairs not seen."""
+    return np.where(codes > 0, 2.0 ** ((codes >> DIGITS) - 1.0) * (1 + (codes & (2**DIGITS - 1)) / 2**DIGITS), 0)
 
 
 def _by_range(keys: np.ndarray, parts_log: int, *others: np.ndarray) -> Iterator[tuple]:
@@ -154,7 +177,7 @@ def _keys(packed: bytes) -> np.ndarray:
 
 
 def _filters(blocks_: DataFrame, tokens: int, parts_log: int) -> DataFrame:
-    """The filter of each range of pair keys, and how often each level met each bin when a pair is left out once."""
+    """The filter of each range of pair keys, and how often words of each class met each ratio when a pair is left out once."""
 
     def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,36 +187,38 @@ def _filters(blocks_: DataFrame, tokens: int, parts_log: int) -> DataFrame:
                 found, at, n = np.unique(keys[used], return_index=True, return_counts=True)
                 if not len(found):
                     continue
-                rows = list(_by_range(found, parts_log, n, _bins(first[used][at], second[used][at], tokens)))
+                rows = list(_by_range(found, parts_log, n, _class(first[used][at]) << 4 | _class(second[used][at])))
                 yield pa.RecordBatch.from_arrays([
                     pa.array([r[0] for r in rows], pa.int32()),
                     pa.array([r[1] for r in rows], pa.binary()),
                     pa.array([pack(r[2]) for r in rows], pa.binary()),
                     pa.array([r[3].tobytes() for r in rows], pa.binary()),
-                ], ["part", "keys", "n", "bins"])
+                ], ["part", "keys", "n", "classes"])
 
     def build(group: pa.Table) -> pa.Table:
         keys = np.concatenate([_keys(x) for x in group["keys"].to_pylist()])
         n = np.concatenate([unpack(x) for x in group["n"].to_pylist()]).astype(np.int64)
-        bins = np.frombuffer(b"".join(group["bins"].to_pylist()), np.uint8)
+        classes = np.frombuffer(b"".join(group["classes"].to_pylist()), np.uint8)
         order = np.argsort(keys)
         starts = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
         counts = np.add.reduceat(n[order], starts)
-        keys, bins = keys[order][starts], bins[order][starts]
-        levels = _level(counts)
-        size = max(64, int(levels.sum()) * BITS_PER_ENTRY)
+        keys, classes = keys[order][starts], classes[order][starts]
+        levels, digits = _quantised(counts)
+        entries = [(level, keys[levels >= level]) for level in range(1, int(levels.max()) + 1)]
+        entries += [(LEVELS + digit, keys[digits >> digit & 1 > 0]) for digit in range(DIGITS)]
+        size = max(4096, sum(len(own) for _, own in entries) * BITS_PER_ENTRY)
         bits = np.zeros(size, bool)
-        for level in range(1, int(levels.max()) + 1):
-            for place in _places(keys[levels >= level], level, np.uint64(size)):
+        for level, own in entries:
+            for place in _places(own, level, np.uint64(size)):
                 bits[place] = True
         # each occurrence of a pair, judged by the others
-        left = np.minimum(_level(counts - 1), LEVELS - 1)
-        met = np.bincount(left * BINS + bins, weights=counts, minlength=LEVELS * BINS).astype(np.int64)
+        places = (classes >> 4).astype(np.int64) * RATIOS + _ratio(counts - 1, classes, tokens)
+        met = np.bincount(places, weights=counts, minlength=16 * RATIOS).astype(np.int64)
         return pa.table({"part": group["part"].slice(0, 1), "size": [size], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary()), "met": [met.tolist()]})
 
     slim = blocks_.select("codes", "counts", "hashes", F.col("docs.n_tokens").alias("sizes"), F.col("docs.used").alias("used"))
     return (
-        slim.mapInArrow(pair_counts, "part int, keys binary, n binary, bins binary")
+        slim.mapInArrow(pair_counts, "part int, keys binary, n binary, classes binary")
         .groupBy("part").applyInArrow(build, "part int, size bigint, bits binary, met array<bigint>")
     )
 
@@ -205,7 +230,7 @@ def _seen_pairs(keys: np.ndarray, first: np.ndarray, second: np.ndarray) -> tupl
 
 
 def _levels(blocks_: DataFrame, filters: DataFrame, parts_log: int) -> DataFrame:
-    """The level that the filter has for every distinct pair of each block, in a row for each part."""
+    """Level and digits that the filter has for every distinct pair of each block, in a row for each part."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,16 +248,25 @@ def _levels(blocks_: DataFrame, filters: DataFrame, parts_log: int) -> DataFrame
         level, left = np.zeros(len(keys), np.uint8), np.arange(len(keys) if len(held) else 0)
         if len(left):
             size, bits = np.uint64(held["size"][0].as_py()), np.frombuffer(held["bits"][0].as_py(), np.uint8)
+
+        def held_at(wanted: np.ndarray, now: int) -> np.ndarray:
+            there = np.ones(len(wanted), bool)
+            for place in _places(wanted, now, size):
+                there &= (bits[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
+            return there
+
         for now in range(1, LEVELS):
             if not len(left):
                 break
-            there = np.ones(len(left), bool)
-            for place in _places(keys[left], now, size):
-                there &= (bits[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
-            left = left[there]
+            left = left[held_at(keys[left], now)]
             level[left] = now
+        codes = level.astype(np.uint32) << DIGITS
+        for digit in range(DIGITS):
+            able = np.flatnonzero(level > DIGITS - digit)  # smaller counts have no such digit
+            if len(able):
+                codes[able] |= held_at(keys[able], LEVELS + digit).astype(np.uint32) << digit
         cuts = np.cumsum([len(k) for k in each])[:-1].astype(np.int64)
-        levels = [x.tobytes() for x in np.split(level, cuts)] if each else []
+        levels = [pack(x, 2) for x in np.split(codes, cuts)] if each else []
         return asked.select(["block", "part"]).append_column("levels", pa.array(levels, pa.binary()))
 
     slim = blocks_.select("block", "codes", "counts", "hashes", F.col("docs.n_tokens").alias("sizes"))
@@ -242,24 +276,14 @@ def _levels(blocks_: DataFrame, filters: DataFrame, parts_log: int) -> DataFrame
     )
 
 
-def _typical() -> np.ndarray:
-    """The count that stands for each level: the geometric middle of its range."""
-    low = 2.0 ** np.arange(-1, LEVELS - 1)
-    middle = np.sqrt(low * np.maximum(2 * low - 1, low))
-    middle[0] = 0
-    return middle
-
-
-def _weights(met: np.ndarray, typical: np.ndarray) -> np.ndarray:
-    """How far pair counts can be trusted in each bin: the mixture weight most likely for pairs left out once."""
-    expected = 2.0 ** ((np.arange(BINS) - 47.5) / 2)
-    ratio = typical[:, None] / expected
-    weight = np.full(BINS, 0.5)
-    total = np.maximum(met.sum(axis=0), 1)
+def _weights(met: np.ndarray) -> np.ndarray:
+    """How far the pairs of each class of first words can be trusted: the mixture weight most likely for pairs left out once."""
+    ratio = np.concatenate([[0], 2.0 ** (np.arange(1, RATIOS) - 16)])
+    weight, total = np.full((len(met), 1), 0.5), np.maximum(met.sum(axis=1, keepdims=True), 1)
     for _ in range(200):
-        weight = (met * (weight * ratio / (1 - weight + weight * ratio))).sum(axis=0) / total
+        weight = (met * (weight * ratio / (1 - weight + weight * ratio))).sum(axis=1, keepdims=True) / total
         weight = np.clip(weight, 1e-9, 0.999)
-    return np.where(met.sum(axis=0) > 0, weight, 0)
+    return np.where(met.sum(axis=1) > 0, weight[:, 0], 0)
 
 
 def score_texts(docs: DataFrame, train: str, text: str = "text") -> DataFrame:
@@ -285,25 +309,23 @@ def score_texts(docs: DataFrame, train: str, text: str = "text") -> DataFrame:
     path = scratch_path(spark, "pairs")
     _filters(counted, tokens, parts_log).write.option("maxRecordsPerFile", 16).parquet(path)
     filters = spark.read.parquet(path)
-    met = np.zeros(LEVELS * BINS)
+    met = np.zeros(16 * RATIOS)
     for place, n in filters.select(F.posexplode("met")).groupBy("pos").agg(F.sum("col")).collect():
         met[place] = n
-    typical = _typical()
-    weights = _weights(met.reshape(LEVELS, BINS), typical)
+    weights = _weights(met.reshape(16, RATIOS))
     scale = tokens + 0.5 * (kinds + 1)
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
         row = texts.select(["codes", "counts", "hashes", "sizes"]).to_pylist()[0]
         keys, first, second, owner = _pairs(row)
         places, _, which = _seen_pairs(keys, first, second)
-        level = np.zeros(len(keys), np.uint8)
+        together = np.zeros(len(keys))
         if len(places):
             packets = found.sort_by("part")["levels"].to_pylist()
-            level[places] = np.frombuffer(b"".join(packets), np.uint8)[which]
-        alone = (second + 0.5) / scale
-        weight = np.where((first > 0) & (second > 0), weights[_bins(first, second, tokens)], 0)
-        pair = 1 - weight + weight * typical[level] / (np.maximum(first, 1) * alone)
-        scores = np.bincount(owner, np.log10(alone * pair)).tolist()
+            together[places] = _counts(np.concatenate([unpack(x, 2) for x in packets]))[which]
+        weight = np.where(first > 0, weights[_class(first)], 0)
+        chance = (1 - weight) * (second + 0.5) / scale + weight * together / np.maximum(first, 1)
+        scores = np.bincount(owner, np.log10(chance)).tolist()
         return texts.select(["docs"]).append_column("scores", pa.array([scores], pa.list_(pa.float64())))
 
     inner = counted.schema["docs"].dataType.simpleString()

@@ -140,3 +140,28 @@ def test_rare_pairs_count_in_a_large_corpus(spark, tmp_path):
     filler.union(spark.createDataFrame(rows, "id long, train boolean, text string")).write.parquet(str(tmp_path / "d"))
     found = score_texts(spark.read.parquet(str(tmp_path / "d")), "train").where("NOT train").first()
     assert found.train_tokens > 2**25 and found.score - found.base_score > 10
+
+
+def test_probabilities_of_all_texts_sum_to_one(spark, tmp_path):
+    draw = random.Random(7)
+    words = ["a", "b", "c", "d", "new"]  # the last is in no training text
+    texts = [" ".join(draw.choices(words[:4], [8, 4, 2, 1], k=draw.randint(0, 12))) for _ in range(60)]
+    asked = [[], *([w] for w in words), *(list(pair) for pair in itertools.product(words, repeat=2))]
+    rows = [(i, True, t) for i, t in enumerate(texts)] + [(1000 + i, False, " ".join(t)) for i, t in enumerate(asked)]
+    spark.createDataFrame(rows, "id long, train boolean, text string").write.parquet(str(tmp_path / "d"))
+    found = {r.id - 1000: 10**r.score for r in score_texts(spark.read.parquet(str(tmp_path / "d")), "train").where("NOT train").collect()}
+    single = np.array([found[1 + i] for i in range(5)])
+    step = np.array([found[6 + i] for i in range(25)]).reshape(5, 5) / single[:, None]
+    # texts of every length: one word, then any number of further steps
+    total = found[0] + single @ np.linalg.inv(np.eye(5) - step) @ np.ones(5)
+    assert abs(total - 1) < 0.001
+
+
+def test_equal_files_keep_exact_base_scores(spark, tmp_path):
+    spark.createDataFrame([(1, True, "b a a c"), (2, True, "c a")], "id long, train boolean, text string").coalesce(1).write.parquet(str(tmp_path / "d"))
+    once = spark.read.parquet(str(tmp_path / "d"))
+    once.union(once).write.parquet(str(tmp_path / "twice"))
+    counts = {"a": 6, "b": 2, "c": 4, "\n": 4}
+    for row in score_texts(spark.read.parquet(str(tmp_path / "twice")), "train").collect():
+        own = ["b", "a", "a", "c", "\n"] if row.id == 1 else ["c", "a", "\n"]
+        assert math.isclose(row.base_score, sum(math.log10((counts[w] + 0.5) / (16 + 2.5)) for w in own))

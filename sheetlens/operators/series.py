@@ -145,8 +145,14 @@ def histogram_series(df: DataFrame, column: str, bins: int = 35) -> DataFrame:
     ).orderBy("bin")
 
 
-def scatter_points(df: DataFrame, x: str, y: str, label: str, keys: Sequence[str]) -> DataFrame:
-    """Every row whose x and y are finite, with a label ('(missing)' when null)."""
+def scatter_points(df: DataFrame, x: str, y: str, label: str, keys: Sequence[str], most: int | None = None) -> DataFrame:
+    """Every row whose x and y are finite, with a label ('(missing)' when null).
+
+    With ``most``, so many of them at most, for charts that a browser has to draw: those with the
+    smallest hashes of their keys.  These are an even sample, and the same ones however the rows
+    are spread over tasks.
+    """
     pts = df.select(*keys, finite(F.col(x).cast("double")).alias("x"), finite(F.col(y).cast("double")).alias("y"),
                     F.coalesce(F.col(label).cast("string"), F.lit("(missing)")).alias("label"))
-    return pts.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    found = pts.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return found if most is None else found.orderBy(F.xxhash64(*keys), *found.columns).limit(most)

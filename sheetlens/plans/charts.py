@@ -120,6 +120,12 @@ def scatter_points(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  ["upload_id", "line_no"])
 
 
+def scatter_sample(spark: SparkSession, tables_dir: str, most: int = 5000) -> DataFrame:
+    """The same chart with at most ``most`` points, an even sample that a browser can draw."""
+    return series.scatter_points(load_typed_orders(spark, tables_dir), "quantity", "revenue", "region",
+                                 ["upload_id", "line_no"], most)
+
+
 SCATTER_POINTS_SQL = f"""WITH {q.TYPED}
 SELECT upload_id, line_no, CAST(quantity AS DOUBLE) AS x, revenue AS y, coalesce(region, '(missing)') AS label
 FROM typed WHERE quantity IS NOT NULL AND revenue IS NOT NULL"""

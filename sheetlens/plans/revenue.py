@@ -9,8 +9,10 @@ headline measure, ``region`` and ``product_category`` the dimensions and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetlens.operators import aggregates as agg
+from sheetlens.operators.matrices import wide_correlations
 from sheetlens.plans import sqltext as q
 from sheetlens.plans.orders import load_typed_orders
 
@@ -99,6 +101,27 @@ TOP_CATEGORIES_SQL = _ranked_sql("DESC")
 BOTTOM_CATEGORIES_SQL = _ranked_sql("ASC")
 
 
+def segment_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which segments (region and category) sell well on the same days: correlation of their daily revenue."""
+    typed = load_typed_orders(spark, tables_dir).where("order_ts IS NOT NULL AND revenue IS NOT NULL")
+    named = [F.coalesce(F.col(c), F.lit("(missing)")) for c in ("region", "product_category")]
+    segments = typed.select(F.to_date("order_ts").alias("day"), F.concat_ws(" / ", *named).alias("segment"), "revenue")
+    daily = segments.groupBy("day").pivot("segment").agg(F.sum("revenue"))
+    return wide_correlations(daily, sorted(c for c in daily.columns if c != "day"))
+
+
+SEGMENT_CORRELATIONS_SQL = f"""WITH {q.TYPED},
+d AS (SELECT CAST(order_ts AS DATE) AS day, coalesce(region, '(missing)') || ' / ' || coalesce(product_category, '(missing)') AS segment,
+             sum(revenue) AS revenue
+      FROM typed WHERE order_ts IS NOT NULL AND revenue IS NOT NULL GROUP BY ALL),
+s AS (SELECT DISTINCT segment FROM d),
+p AS (SELECT a.segment AS col_a, b.segment AS col_b, count(*) AS n, corr(a.revenue, b.revenue) AS r,
+             min(a.revenue) < max(a.revenue) AND min(b.revenue) < max(b.revenue) AS varies
+      FROM d a JOIN d b ON a.day = b.day AND a.segment < b.segment GROUP BY ALL)
+SELECT x.segment AS col_a, y.segment AS col_b, coalesce(n, 0) AS n_pairs, CASE WHEN n >= 2 AND varies THEN r END AS corr
+FROM s x JOIN s y ON x.segment < y.segment LEFT JOIN p ON p.col_a = x.segment AND p.col_b = y.segment"""
+
+
 def performers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best and worst region by revenue, best share of the total, region count."""
     return agg.performers(load_typed_orders(spark, tables_dir), "region", MEASURE)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetlens.functions.naming import NameBook
 from sheetlens.functions.text import WHITE_SPACE, clean_header, collapse_space, formula_guard, slug
+from sheetlens.operators.naming import unique_names
 from sheetlens.plans import sqltext as q
 from sheetlens.sources.tables import read_table
 
@@ -165,29 +164,14 @@ def _base_title(title: F.Column) -> F.Column:
     return F.when(cut == "", F.lit("Sheet")).otherwise(cut)
 
 
-def _unique_titles(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Unique titles, in upload order, inside one group of titles that can collide."""
-    names = NameBook(longest=SHEET_NAME_MAX)
-    ordered = pdf.sort_values("upload_id")
-    return pd.DataFrame({"upload_id": ordered["upload_id"], "sheet_title": ordered["base"].map(names.take)})
-
-
 def safe_sheet_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A unique workbook-safe name (at most 31 characters) and a slug for every uploaded sheet.
 
-    Names are given in upload_id order; a taken name gets ' (k)'.  A name made
-    from a base keeps the base's first two characters (a one-character base
-    gives that character and a space), so only titles sharing those two
-    characters can ever collide, and the ordered pass runs per such group.
+    Names are given in upload_id order; a taken name gets ' (k)'.
     """
-    uploads = _uploads(spark, tables_dir)
     title = F.concat_ws(" - ", F.col("file_name"), F.col("sheet_name"))
-    based = uploads.select("upload_id", slug(title).alias("slug"), _base_title(title).alias("base"))
-    groups = based.select("upload_id", "base", F.substring(F.concat("base", F.lit(" ")), 1, 2).alias("lead"))
-    titles = groups.groupBy("lead").applyInPandas(
-        lambda pdf: _unique_titles(pdf), "upload_id bigint, sheet_title string"
-    )
-    return based.select("upload_id", "slug").join(titles, "upload_id")
+    based = _uploads(spark, tables_dir).select("upload_id", slug(title).alias("slug"), _base_title(title).alias("base"))
+    return unique_names(based, "upload_id", "base", SHEET_NAME_MAX, "sheet_title").drop("base")
 
 
 def _domain_keywords_array() -> F.Column:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import pandas as pd
 import pytest
 from comparing import assert_same, run_sql
 
+from sheetlens.functions.naming import NameBook
+from sheetlens.operators.naming import unique_names
 from sheetlens.plans import uploads
 
 CASES = [
@@ -63,7 +66,7 @@ def test_safe_names_on_made_up_titles(spark):
     df = spark.createDataFrame(rows, "upload_id bigint, file_name string, sheet_name string")
     title = F.concat_ws(" - ", "file_name", "sheet_name")
     based = df.select("upload_id", uploads._base_title(title).alias("base"))
-    names = uploads._unique_titles(based.toPandas()).set_index("upload_id")["sheet_title"].to_dict()
+    names = {r.upload_id: r.name for r in unique_names(based, "upload_id", "base", 31).collect()}
     assert names[1] == "=Tricky-Name-.xlsx - Q1--a-"
     assert names[3] == "report.csv - Sheet1 (2)"
     assert names[5] == ("a" * 40)[:27] + " (2)"
@@ -86,13 +89,20 @@ def test_write_ingested_keeps_accepted_sheets_only(spark, small_dir):
     assert not headers["clean_name"].dropna().str.contains(r"^\s|\s$|\s\s").any()
 
 
-def test_safe_names_group_short_titles_with_their_suffixed_forms(spark):
-    from pyspark.sql import functions as F
+def test_names_equal_those_given_one_by_one_when_all_share_a_beginning(spark):
+    # Titles made up for the test: they differ in their last characters only, and some end in a number.
+    draw = random.Random(3)
+    ends = ["", "a", "b", "ab", "ab c", " (2)", " (3)", " (12)", "a (2)"]
+    rows = [(i, "Quarterly report of all st"[: draw.choice([9, 26])] + draw.choice(ends)) for i in range(400)]
+    book = NameBook(longest=31)
+    expected = {i: book.take(base) for i, base in rows}
+    df = spark.createDataFrame(rows, "upload_id bigint, base string")
+    assert {r.upload_id: r.name for r in unique_names(df, "upload_id", "base", 31).collect()} == expected
+
 
+def test_safe_names_of_short_titles_and_their_numbered_forms(spark):
     # Titles made up for the test: a one-character base whose suffixed form is also a real title.
     rows = [(1, "A"), (2, "A"), (3, "A (2)"), (4, "A (2)")]
     df = spark.createDataFrame(rows, "upload_id bigint, base string")
-    grouped = df.select("upload_id", "base", F.substring(F.concat("base", F.lit(" ")), 1, 2).alias("lead"))
-    assert grouped.select("lead").distinct().count() == 1
-    names = uploads._unique_titles(grouped.toPandas()).set_index("upload_id")["sheet_title"].to_dict()
+    names = {r.upload_id: r.name for r in unique_names(df, "upload_id", "base", 31).collect()}
     assert names == {1: "A", 2: "A (2)", 3: "A (2) (2)", 4: "A (2) (3)"}

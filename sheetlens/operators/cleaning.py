@@ -4,8 +4,9 @@
 a counter report.  Each stage's decision (which columns are empty, which
 role a column has, which fill value or fence applies) comes from one
 aggregate over the current table; only those per-column scalars reach the
-driver.  The table is checkpointed to the shared checkpoint folder after the
-type fixes, so later stages read it once instead of recomputing the lineage.
+driver.  The table is written to the shared checkpoint folder after each stage,
+so later ones read it instead of recomputing the lineage; rows and missing cells
+are counted while it is written.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sheetlens.functions.parse import finite, parse_bool, parse_date, parse_money, parse_percent, read_plain_number
@@ -23,7 +24,7 @@ from sheetlens.functions.text import strip_space
 from sheetlens.operators import profile, stats
 from sheetlens.operators.quantiles import exact_percentiles
 from sheetlens.operators.roles import keep_roles
-from sheetlens.session import checkpoint_root
+from sheetlens.session import checkpoint_root, scratch_path
 
 NUMERIC_TYPES = ("bigint", "int", "smallint", "tinyint", "double", "float")
 
@@ -198,6 +199,18 @@ class CleaningReport:
         return [(k, int(v)) for k, v in self.__dict__.items() if k != "roles"]
 
 
+def _written(df: DataFrame) -> tuple[DataFrame, int, dict[str, int]]:
+    """The table as written to the scratch folder, with its rows and each column's nulls, counted on the way."""
+    spark, seen = df.sparkSession, Observation()
+    plain = df.toDF(*(f"c{i}" for i in range(len(df.columns))))
+    path = scratch_path(spark, "cleaning")
+    nulls = [F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in plain.columns]
+    plain.observe(seen, F.count("*").alias("rows"), *nulls).write.parquet(path)
+    found = seen.get
+    table = spark.read.schema(plain.schema).parquet(path).toDF(*df.columns)
+    return table, found.get("rows", 0), {name: found.get(c, 0) for name, c in zip(df.columns, plain.columns)}
+
+
 def clean_table(df: DataFrame, keys: Sequence[str] = (), group_col: str | None = None,
                 order_col: str | None = None, places: Sequence[str] = ()) -> tuple[DataFrame, CleaningReport]:
     """Clean a raw sheet table and count what changed.
@@ -208,8 +221,6 @@ def clean_table(df: DataFrame, keys: Sequence[str] = (), group_col: str | None =
     say where and when a row arrived: rows equal in all others are duplicates.
     Columns keep the role they were cleaned by in their metadata.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     report = CleaningReport()
     report.starting_columns = len(df.columns)
     names = standard_names(df.columns)
@@ -227,9 +238,10 @@ def clean_table(df: DataFrame, keys: Sequence[str] = (), group_col: str | None =
         # a repeated row of a sheet differs in its place only; the first one stays
         places = [names[df.columns.index(c)] for c in places]
         same = Window.partitionBy(*(f"`{c}`" for c in current.columns if c not in places)).orderBy(*(f"`{c}`" for c in places))
-        current = current.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").drop("_copy").checkpoint()
+        current = current.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").drop("_copy")
     else:
-        current = current.dropDuplicates().checkpoint()
+        current = current.dropDuplicates()
+    current, report.final_rows, nulls_before = _written(current)
     roles = {r["column_name"]: r["role"] for r in profile.detect_roles(current).collect()}
     report.roles = roles
     fixes = {}
@@ -242,20 +254,13 @@ def clean_table(df: DataFrame, keys: Sequence[str] = (), group_col: str | None =
             fix = finite(F.col(f"`{c}`"))
         if fix is not None:
             fixes[c] = (role, fix)
-    before = current.agg(
-        F.count("*").alias("_rows"),
-        *[F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(c) for c, (role, _) in fixes.items() if role == "datetime"],
-    ).first()
-    report.duplicates_removed = report.starting_rows - before["_rows"]
-    current = current.select(*[
+    report.duplicates_removed = report.starting_rows - report.final_rows
+    current, _, nulls = _written(current.select(*[
         fixes[c][1].alias(c) if c in fixes else F.col(f"`{c}`") for c in current.columns
-    ]).checkpoint()
+    ]))
     report.columns_corrected = sum(1 for c, (role, _) in fixes.items() if current.schema[c].dataType.simpleString() != "string"
                                    and role in ("currency", "percentage", "datetime", "boolean"))
-    date_cols = [c for c, (role, _) in fixes.items() if role == "datetime"]
-    if date_cols:
-        after = current.agg(*[F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(c) for c in date_cols]).first()
-        report.invalid_dates_fixed = sum(after[c] - before[c] for c in date_cols)
+    report.invalid_dates_fixed = sum(nulls[c] - nulls_before[c] for c, (role, _) in fixes.items() if role == "datetime")
     # Roles are kept from the first detection: a fixed column's role follows
     # from its new type, so the table is not profiled a second time.
     roles = dict(report.roles)
@@ -265,7 +270,6 @@ def clean_table(df: DataFrame, keys: Sequence[str] = (), group_col: str | None =
              and current.schema[c].dataType.simpleString().startswith("timestamp")]
     others = [c for c in current.columns if c not in numeric and c not in dates and c not in keys
               and current.schema[c].dataType.simpleString() in ("string", "boolean")]
-    missing_before = current.agg(*[F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(c) for c in current.columns]).first()
     fills: dict[str, object] = {}
     if numeric:
         fills.update({r["column_name"]: r["fill_value"] for r in median_fills(current, numeric).collect()})
@@ -278,14 +282,12 @@ def clean_table(df: DataFrame, keys: Sequence[str] = (), group_col: str | None =
         filled = fill_forward_back(current, group_col, order_col, dates)
         current = filled.select(*[F.col(f"`{c}_filled`").alias(c) if c in dates else F.col(f"`{c}`")
                                   for c in current.columns])
-    current = current.checkpoint()
-    missing_after = current.agg(*[F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(c) for c in current.columns]).first()
-    report.missing_values_fixed = max(sum(missing_before) - sum(missing_after), 0)
+    current, _, nulls_left = _written(current)
+    report.missing_values_fixed = max(sum(nulls.values()) - sum(nulls_left.values()), 0)
     if numeric:
         plan = stats.cap_plan(current, numeric).collect()
         report.outliers_capped = sum(r["outliers"] for r in plan if r["capped"])
         current = stats.apply_caps(current, plan)
-    report.final_rows = before["_rows"]
     report.final_columns = len(current.columns)
     report.rows_removed = report.starting_rows - report.final_rows
     return keep_roles(current, report.roles), report

@@ -79,3 +79,14 @@ def test_forward_back_fill_keeps_a_null_group(spark):
     null_group = [r["v_filled"] for r in got if r["g"] is None]
     assert len(null_group) == 60 and all(v == dt.datetime(2024, 1, 1) for v in null_group)
     assert [r["v_filled"] for r in got if r["g"] == 1] == [None]
+
+
+def test_cleaning_counts_while_it_writes(spark):
+    # A sheet made up for the test; every counter is worked out by hand.
+    rows = [(i, f"2024-01-{1 + i % 28:02d}" if i % 10 else "soon", float(i % 5) if i % 4 else None, "x" if i % 5 else None) for i in range(40)]
+    df = spark.createDataFrame(rows + rows[:3], "id bigint, day string, amount double, tag string").repartition(6)
+    table, report = cleaning.clean_table(df, keys=["id"])
+    assert (report.starting_rows, report.final_rows, report.duplicates_removed) == (43, 40, 3)
+    assert report.invalid_dates_fixed == 4  # "soon" is no date
+    assert report.missing_values_fixed == 10 + 8  # amounts and tags; dates have no order to be filled in
+    assert table.count() == 40 and table.where("amount IS NULL OR tag IS NULL").isEmpty()

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetlens.llm.blocks import slices
@@ -102,7 +102,11 @@ def repeated_lines(docs: DataFrame, key: str, text: str = "text", least: int = L
     copies = found[0]
     for more in found[1:]:
         copies = copies.unionByName(more)
-    return copies.select("doc", F.explode(F.expr("sequence(line, line + length - 1)")).alias("line")).distinct()
+    # runs overlap, so each gives only the lines after those before it
+    earlier = Window.partitionBy("doc").orderBy("line", "length").rowsBetween(Window.unboundedPreceding, -1)
+    stop = F.col("line") + F.col("length")
+    ranges = copies.select("doc", F.greatest("line", F.max(stop).over(earlier)).alias("start"), stop.alias("stop"))
+    return ranges.where("start < stop").select("doc", F.explode(F.expr("sequence(start, stop - 1)")).alias("line"))
 
 
 def delete_repeats(docs: DataFrame, key: str, text: str = "text", least: int = LEAST_WORDS, into: str = "deleted_lines") -> DataFrame:
@@ -115,10 +119,13 @@ def delete_repeats(docs: DataFrame, key: str, text: str = "text", least: int = L
     names = docs.columns
     plain = docs.toDF(*(f"c{i}" for i in range(len(names))))
     own_key, own_text = f"c{names.index(key)}", f"c{names.index(text)}"
-    gone = repeated_lines(plain, own_key, own_text, least).groupBy("doc").agg(F.collect_list("line").alias("gone"))
+    gone = repeated_lines(plain, own_key, own_text, least).groupBy("doc").agg(F.array_sort(F.collect_list("line")).alias("gone"))
     joined = plain.withColumn("doc", F.xxhash64(own_key, own_text)).join(gone, "doc", "left")
-    rest = F.expr(f"array_join(filter(split({own_text}, '\\n', -1), (x, i) -> NOT array_contains(gone, i)), '\\n')")
-    cleaned = joined.withColumn(own_text, F.when(F.col("gone").isNull(), F.col(own_text)).otherwise(rest))
+    # what stays are the stretches between one deleted line and the next
+    start, stop = "IF(i = 0, 0, gone[i - 1] + 1)", "IF(i = size(gone), size(lines), gone[i])"
+    rest = F.expr(f"array_join(flatten(transform(sequence(0, size(gone)), i -> slice(lines, {start} + 1, {stop} - {start}))), '\\n')")
+    parted = joined.withColumn("lines", F.when(F.col("gone").isNotNull(), F.split(own_text, "\n", -1)))
+    cleaned = parted.withColumn(own_text, F.when(F.col("gone").isNull(), F.col(own_text)).otherwise(rest))
     return cleaned.select(*plain.columns, F.coalesce(F.size("gone"), F.lit(0)).alias("n")).withColumn("n", F.greatest("n", F.lit(0))).toDF(*names, into)
 
 

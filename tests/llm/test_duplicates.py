@@ -62,3 +62,10 @@ def test_deleted_lines_match_brute_force(spark, least):
     found = {r.id: r for r in delete_repeats(docs, "id", least=least).collect()}
     assert [found[i].text for i in range(len(texts))] == want
     assert found[99].text is None and found[3].line == 3
+
+
+def test_thousands_of_blank_lines_before_a_copied_passage(spark):
+    passage = "\n" * 5000 + " ".join(f"word{i}" for i in range(60))
+    rows = [(1, passage), (2, f"first\n{passage}\nown"), (3, passage + "\n\nlast")]
+    found = {r.id: (r.text, r.deleted_lines) for r in delete_repeats(spark.createDataFrame(rows, "id long, text string"), "id").collect()}
+    assert found == {1: (passage, 0), 2: ("first\nown", 5001), 3: ("\nlast", 5001)}

@@ -58,3 +58,9 @@ def test_sheets_open_by_name(spark):
     assert open_sheet(sheets) is one and open_sheet(sheets, "Prices") is two and open_sheet(one, "Sheet1") is one
     with pytest.raises(UploadError, match="Orders, Prices"):
         open_sheet(sheets, "Staff")
+
+
+def test_rows_of_one_line_stay_where_they_were_read(spark, tmp_path):
+    (tmp_path / "up").mkdir()
+    _write(tmp_path / "up" / "one.csv", [(i, "note", "", i) for i in range(300)])
+    assert [r.row_no for r in csv_rows(spark, str(tmp_path / "up")).collect()] == list(range(301))

@@ -88,20 +88,18 @@ def dataset_overview(df: DataFrame) -> DataFrame:
 
 
 def _cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column_name, is_text, t): every cell as text.
+    """(column_name, t): every cell as text.
 
     Doubles lose NaN (counted as missing) and -0.0 (written as 0.0) first, so
     distinct text values are distinct numbers.
     """
     cells = []
     for c in cols:
-        t = type_name(df, c)
         v = F.col(f"`{c}`")
-        if t in ("double", "float"):
+        if type_name(df, c) in ("double", "float"):
             v = F.when(~F.isnan(v), v + F.lit(0.0))
-        cells.append(F.struct(F.lit(c).alias("column_name"), F.lit(t == "string").alias("is_text"),
-                              v.cast("string").alias("t")))
-    return df.select(F.explode(F.array(*cells)).alias("x")).select("x.*")
+        cells.append(v.cast("string").alias(c))
+    return df.select(*cells).unpivot([], [F.col(f"`{c}`") for c in cols], "column_name", "t")
 
 
 def value_totals(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -129,21 +127,24 @@ def column_facts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     are shuffled; distinct values come from ``value_totals``.
     """
     cols = list(cols or df.columns)
-    cells = _cells(df, cols).select("column_name", "is_text", "t", strip_space("t").alias("s"))
-    cells = cells.select("column_name", "is_text", "t", "s", F.lower("s").alias("w"))
-    text, trimmed, word, is_text = F.col("t"), F.col("s"), F.col("w"), F.col("is_text")
-
-    def rows_where(cond: Column) -> Column:
-        return F.count_if(is_text & text.isNotNull() & cond)
+    texts = [c for c in cols if type_name(df, c) == "string"]
+    cells = _cells(df, cols).select("column_name", "t", strip_space("t").alias("s"))
+    word = F.when(F.octet_length("s") <= max(map(len, BOOL_WORDS)), F.lower("s"))
+    # no percentage, amount, number or date has a letter in it, so most texts are tested once
+    figure = F.col("column_name").isin(*texts) & ~F.col("t").rlike("[A-Za-z]")
+    cells = cells.select("column_name", "t", word.alias("w"), F.when(figure, F.struct("t", "s")).alias("f"))
+    yes_no = F.coalesce(*(F.when(F.col("w") == w, F.lit(1 << i)) for i, w in enumerate(BOOL_WORDS)))
+    cells = cells.select("column_name", "t", yes_no.alias("b"), F.col("f.t").alias("text"), F.col("f.s").alias("trimmed"))
+    text, trimmed = F.col("text"), F.col("trimmed")
 
     rates = cells.groupBy("column_name").agg(
-        F.collect_set(F.when(word.isin(*BOOL_WORDS), word)).alias("_words"),
-        F.max(F.when(word.isNotNull() & ~word.isin(*BOOL_WORDS), 1).otherwise(0)).alias("_other"),
-        rows_where(text.rlike(PERCENT_PATTERN)).alias("pct_hits"),
-        rows_where(text.rlike(CURRENCY_PATTERN)).alias("cur_hits"),
-        rows_where(parse_money(text).isNotNull()).alias("money_ok"),
-        rows_where(read_plain_number(trimmed).isNotNull()).alias("plain_ok"),
-        *[rows_where(fmt.parse(trimmed).isNotNull()).alias(f"_date_{i}") for i, fmt in enumerate(DATE_FORMATS)],
+        F.coalesce(F.bit_count(F.bit_or("b")), F.lit(0)).alias("_words"),
+        (F.count("t") - F.count("b")).alias("_other"),
+        F.count_if(text.rlike(PERCENT_PATTERN)).alias("pct_hits"),
+        F.count_if(text.rlike(CURRENCY_PATTERN)).alias("cur_hits"),
+        F.count(parse_money(text)).alias("money_ok"),
+        F.count(read_plain_number(trimmed)).alias("plain_ok"),
+        *[F.count(fmt.parse(trimmed)).alias(f"_date_{i}") for i, fmt in enumerate(DATE_FORMATS)],
     ).withColumn("date_ok", F.array(*[f"_date_{i}" for i in range(len(DATE_FORMATS))]))
     totals = value_totals(df, cols).select(
         "column_name", "rows", F.col("non_null").alias("nonnull"), F.col("distinct_values").alias("distinct")
@@ -153,7 +154,7 @@ def column_facts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
         [(c, i + 1, type_name(df, c)) for i, c in enumerate(cols)], "column_name string, position int, data_type string"
     )
     out = names.join(facts, "column_name", "left")
-    seen = F.size("_words")
+    seen = F.col("_words")
     text_only = F.col("data_type") == "string"
     return out.select(
         "column_name", "position", "data_type", "rows", "nonnull",

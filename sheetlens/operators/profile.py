@@ -1,6 +1,6 @@
 """Column profiling and role detection in as few scans as possible.
 
-``column_facts`` computes, in two aggregates over the table, everything role
+``column_facts`` computes, in one pass over the table, everything role
 detection needs for every column: value counts, the yes/no vocabulary seen,
 pattern match rates, money and date parse rates and exact distinct counts.
 The role cascade is then a column expression over that one-row-per-column
@@ -120,47 +120,70 @@ def value_totals(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
+def _role_cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column_name, t): every cell as text; of numbers and dates only whether there is one, or a yes/no digit."""
+    cells = []
+    for c in cols:
+        v, kind = F.col(f"`{c}`"), type_name(df, c)
+        if kind in ("double", "float") or kind.startswith(("timestamp", "date")):
+            there = v.isNotNull() & ~F.isnan(v) if kind in ("double", "float") else v.isNotNull()
+            text = F.when(there, F.lit("+"))
+        elif kind in NUMERIC_TYPES:
+            text = F.when(v.isin(0, 1), v.cast("string")).when(v.isNotNull(), F.lit("+"))
+        else:
+            text = v.cast("string")
+        cells.append(text.alias(c))
+    return df.select(*cells).unpivot([], [F.col(f"`{c}`") for c in cols], "column_name", "t")
+
+
 def column_facts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per column with the rates role detection uses.
 
-    Patterns and parsers run where the cells are read, and only their counts
-    are shuffled; distinct values come from ``value_totals``.
+    Equal cells of a column are counted first, so that patterns and parsers run once for each
+    distinct value.  Long texts that can't be a figure, a date or a yes/no word are told apart by
+    their digests, so that none is moved.  Numbers and dates have no ``distinct``.
     """
     cols = list(cols or df.columns)
-    texts = [c for c in cols if type_name(df, c) == "string"]
-    cells = _cells(df, cols).select("column_name", "t", strip_space("t").alias("s"))
+    t, n = F.col("t"), F.col("_n")
+    # letters that far apart are in no yes/no word, and figures and dates have none; the short text passes as neither, too
+    other = (F.octet_length(t) > 32) & t.rlike("(?s)[A-Za-z].{5,}?[A-Za-z]")
+    short = F.when(other, F.concat(F.lit("text with digest "), F.md5(t))).otherwise(t)
+    counts = _role_cells(df, cols).groupBy("column_name", short.alias("t")).agg(F.count("*").alias("_n"))
     word = F.when(F.octet_length("s") <= max(map(len, BOOL_WORDS)), F.lower("s"))
-    # no percentage, amount, number or date has a letter in it, so most texts are tested once
-    figure = F.col("column_name").isin(*texts) & ~F.col("t").rlike("[A-Za-z]")
-    cells = cells.select("column_name", "t", word.alias("w"), F.when(figure, F.struct("t", "s")).alias("f"))
-    yes_no = F.coalesce(*(F.when(F.col("w") == w, F.lit(1 << i)) for i, w in enumerate(BOOL_WORDS)))
-    cells = cells.select("column_name", "t", yes_no.alias("b"), F.col("f.t").alias("text"), F.col("f.s").alias("trimmed"))
+    figure = ~t.rlike("[A-Za-z]")
+    values = counts.withColumn("s", strip_space("t")).select(
+        "column_name", "_n", t.isNotNull().alias("there"),
+        F.array_position(F.array(*map(F.lit, BOOL_WORDS)), word).alias("word"),
+        F.when(figure, t).alias("text"), F.when(figure, F.col("s")).alias("trimmed"),
+    )
     text, trimmed = F.col("text"), F.col("trimmed")
-
-    rates = cells.groupBy("column_name").agg(
-        F.coalesce(F.bit_count(F.bit_or("b")), F.lit(0)).alias("_words"),
-        (F.count("t") - F.count("b")).alias("_other"),
-        F.count_if(text.rlike(PERCENT_PATTERN)).alias("pct_hits"),
-        F.count_if(text.rlike(CURRENCY_PATTERN)).alias("cur_hits"),
-        F.count(parse_money(text)).alias("money_ok"),
-        F.count(read_plain_number(trimmed)).alias("plain_ok"),
-        *[F.count(fmt.parse(trimmed)).alias(f"_date_{i}") for i, fmt in enumerate(DATE_FORMATS)],
+    tests = {
+        "nonnull": F.col("there"),
+        "_other": F.col("there") & ~F.ifnull(F.col("word") > 0, F.lit(False)),
+        "pct_hits": text.rlike(PERCENT_PATTERN),
+        "cur_hits": text.rlike(CURRENCY_PATTERN),
+        "money_ok": parse_money(text).isNotNull(),
+        "plain_ok": read_plain_number(trimmed).isNotNull(),
+    } | {f"_date_{i}": fmt.parse(trimmed).isNotNull() for i, fmt in enumerate(DATE_FORMATS)}
+    values = values.select("column_name", "_n", "word", F.array(*tests.values()).alias("passed"))
+    passed = [F.col("passed")[i] for i in range(len(tests))]
+    facts = values.groupBy("column_name").agg(
+        F.sum(n).alias("rows"), F.count_if(passed[0]).alias("distinct"),
+        *[F.sum(F.when(ok, n).otherwise(0)).alias(name) for name, ok in zip(tests, passed)],
+        *[F.max(F.ifnull(F.col("word") == i + 1, F.lit(False)).cast("int")).alias(f"_word_{i}") for i in range(len(BOOL_WORDS))],
     ).withColumn("date_ok", F.array(*[f"_date_{i}" for i in range(len(DATE_FORMATS))]))
-    totals = value_totals(df, cols).select(
-        "column_name", "rows", F.col("non_null").alias("nonnull"), F.col("distinct_values").alias("distinct")
-    )
-    facts = rates.join(totals, "column_name")
     names = df.sparkSession.createDataFrame(
         [(c, i + 1, type_name(df, c)) for i, c in enumerate(cols)], "column_name string, position int, data_type string"
     )
     out = names.join(facts, "column_name", "left")
-    seen = F.col("_words")
+    seen = sum((F.col(f"_word_{i}") for i in range(len(BOOL_WORDS))), F.lit(0))
     text_only = F.col("data_type") == "string"
+    counted_only = F.col("data_type").isin(*NUMERIC_TYPES) | F.col("data_type").rlike("^(timestamp|date)")
     return out.select(
         "column_name", "position", "data_type", "rows", "nonnull",
         ((F.col("_other") == 0) & (seen >= 1) & (seen <= 2)).alias("bool_like"),
         *[F.when(text_only, F.col(k)).alias(k) for k in ("pct_hits", "cur_hits", "money_ok")],
-        F.col("distinct").cast("bigint").alias("distinct"),
+        F.when(~counted_only, F.col("distinct")).alias("distinct"),
         F.when(text_only, F.col("plain_ok")).alias("plain_ok"),
         "date_ok",
     )
@@ -172,7 +195,7 @@ def _name_has(words: Sequence[str]) -> Column:
 
 
 def roles_from_facts(facts: DataFrame) -> DataFrame:
-    """The first-match role cascade over ``column_facts`` rows."""
+    """The first-match role cascade over ``column_facts`` rows; the number of values stays with each role."""
     n = F.col("rows")
     v = F.col("nonnull")
     best_date = F.array_max("date_ok")
@@ -190,7 +213,7 @@ def roles_from_facts(facts: DataFrame) -> DataFrame:
         .when((F.col("distinct") <= 30) | (F.col("distinct") <= 0.35 * n), "categorical")
         .otherwise("text")
     )
-    return facts.select("column_name", role.alias("role"), "position")
+    return facts.select("column_name", role.alias("role"), "position", "nonnull")
 
 
 def detect_roles(df: DataFrame) -> DataFrame:

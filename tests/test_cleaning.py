@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from comparing import assert_same, run_sql
 
 from sheetlens.operators import cleaning
 from sheetlens.plans import cleaning as jobs
+from sheetlens.session import checkpoint_root
 
 CASES = [
     (jobs.fill_median, jobs.FILL_MEDIAN_SQL, ["column_name"]),
@@ -90,3 +92,16 @@ def test_cleaning_counts_while_it_writes(spark):
     assert report.invalid_dates_fixed == 4  # "soon" is no date
     assert report.missing_values_fixed == 10 + 8  # amounts and tags; dates have no order to be filled in
     assert table.count() == 40 and table.where("amount IS NULL OR tag IS NULL").isEmpty()
+
+
+def test_cleaning_writes_all_rows_only_twice(spark):
+    # A sheet made up for the test, with a repeated row and a missing date in every sheet part.
+    rows = [(i % 3, i, f"2024-02-{1 + i % 28:02d}" if i % 50 else None, f"{i}.5") for i in range(300)]
+    df = spark.createDataFrame(rows + [(0, 900, "2024-02-04", "3.5")], "part bigint, line bigint, day string, amount string")
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.glob("cleaning-*"))
+    table, report = cleaning.clean_table(df, keys=["part", "line"], group_col="part", order_col="line", places=["line"])
+    assert (report.duplicates_removed, report.missing_values_fixed, table.count()) == (1, 6, 300)
+    assert table.where("day IS NULL").isEmpty()
+    written = [spark.read.parquet(str(p)).count() for p in set(root.glob("cleaning-*")) - before]
+    assert sum(written) < 2.2 * len(rows)

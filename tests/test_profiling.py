@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from comparing import assert_same, run_sql
 
+from sheetlens.operators import profile
 from sheetlens.plans import profiling
 
 CASES = [
@@ -111,3 +112,16 @@ def test_written_orders_have_no_repeated_sheet_row(spark, small_dir, tmp_path):
     kept = spark.read.parquet(str(tmp_path / "orders")).drop("line_no", "received_at")
     assert removed == report > 0
     assert kept.count() == kept.distinct().count()
+
+
+def test_long_texts_are_told_apart_and_padded_cells_still_read(spark):
+    # Cells made up for the test: long notes that differ at the end, and short ones in wide white space.
+    wide = " " * 40
+    notes = ["renewal of the yearly contract, part " + "x" * i for i in range(5)]
+    rows = [(n, f"{wide}{w}{wide}", f"{wide}{i},000.50", f"2024-01-0{i + 1}{wide}", float("nan") if i else 1.0)
+            for i, (n, w) in enumerate(zip(notes, ["yes", "No", "yes", "no", "NO"]))] * 2
+    df = spark.createDataFrame(rows, "note string, flag string, paid string, day string, units double")
+    facts = {r.column_name: r for r in profile.column_facts(df).collect()}
+    assert facts["note"].distinct == 5 and facts["note"].rows == 10 and not facts["note"].bool_like
+    assert facts["flag"].bool_like and facts["paid"].money_ok == 10 and facts["day"].date_ok[0] == 10
+    assert facts["units"].nonnull == 2

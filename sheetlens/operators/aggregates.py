@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sheetlens.functions.parse import month_key, month_start
 from sheetlens.operators.quantiles import exact_percentiles, sorted_slices
+from sheetlens.session import checkpoint_root
 
 
 def scalar(one_row: DataFrame):
@@ -94,6 +95,20 @@ def _pivot(grouped: DataFrame, medians: DataFrame, category: str, measure: str,
     ).orderBy("rank")
 
 
+def _stacked(df: DataFrame, categories: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
+    """Each row once for each category, as ``_category`` (its name) and ``_value`` (text), with the measures."""
+    cells = [F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in categories]
+    return df.select(F.explode(F.array(*cells)).alias("_cell"), *measures).select(
+        F.col("_cell.name").alias("_category"), F.col("_cell.value").alias("_value"), *measures
+    )
+
+
+def _of_category(part: DataFrame, df: DataFrame, category: str) -> DataFrame:
+    """One category's rows of a result over ``_stacked`` rows, its values typed as in ``df``."""
+    own = part.where(F.col("_category") == category)
+    return own.withColumn(category, F.col("_value").cast(df.schema[category].dataType))
+
+
 def category_pivots(
     df: DataFrame, categories: Sequence[str], measures: Sequence[str], top_n: int = 10
 ) -> dict[tuple[str, str], DataFrame]:
@@ -103,19 +118,12 @@ def category_pivots(
     percentile pass serve all pivots.  Both results have a row or a few per category
     value and are kept, for every pivot reads them.
     """
-    cells = [F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in categories]
-    stacked = df.select(F.explode(F.array(*cells)).alias("_cell"), *measures).select(
-        F.col("_cell.name").alias("_category"), F.col("_cell.value").alias("_value"), *measures
-    )
     totals = df.agg(*[F.sum(m).cast("double").alias(m) for m in measures]).first()
-    grouped, medians = (part.checkpoint() for part in _pivot_parts(stacked, ["_category", "_value"], measures))
-
-    def of(part: DataFrame, category: str) -> DataFrame:
-        own = part.where(F.col("_category") == category)
-        return own.withColumn(category, F.col("_value").cast(df.schema[category].dataType))
+    grouped, medians = (part.checkpoint() for part in _pivot_parts(_stacked(df, categories, measures), ["_category", "_value"], measures))
 
     return {
-        (c, m): _pivot(of(grouped, c), of(medians, c), c, m, totals[m], top_n) for c in categories for m in measures
+        (c, m): _pivot(_of_category(grouped, df, c), _of_category(medians, df, c), c, m, totals[m], top_n)
+        for c in categories for m in measures
     }
 
 
@@ -129,26 +137,29 @@ def category_pivot(df: DataFrame, category: str, measure: str, top_n: int = 10)
     return _pivot(*_pivot_parts(df, [category], [measure]), category, measure, total, top_n)
 
 
+def _by_month(df: DataFrame, date_col: str, measures: Sequence[str]) -> DataFrame:
+    return df.where(F.col(date_col).isNotNull()).groupBy(month_key(date_col).alias("month")).agg(*[
+        e for m in measures for e in (
+            _sum0(m).alias(f"sum_{m}"), F.avg(m).alias(f"mean_{m}"), F.count(m).alias(f"count_{m}"),
+        )
+    ])
+
+
+def month_pivots(df: DataFrame, date_col: str, measures: Sequence[str]) -> dict[str, DataFrame]:
+    """``month_pivot`` for every measure, from one pass; its result, one row a month, is kept."""
+    checkpoint_root(df.sparkSession)
+    months = _by_month(df, date_col, measures).checkpoint()
+    return {m: months.select("month", f"sum_{m}", f"mean_{m}", f"count_{m}").orderBy("month") for m in measures}
+
+
 def month_pivot(df: DataFrame, date_col: str, measure: str) -> DataFrame:
     """Measure by calendar month (yyyy-MM) of a date column: sum, mean, count."""
-    return (
-        df.where(F.col(date_col).isNotNull())
-        .groupBy(month_key(date_col).alias("month"))
-        .agg(
-            _sum0(measure).alias(f"sum_{measure}"),
-            F.avg(measure).alias(f"mean_{measure}"),
-            F.count(measure).alias(f"count_{measure}"),
-        )
-        .orderBy("month")
-    )
+    return _by_month(df, date_col, [measure]).orderBy("month")
 
 
-def record_count_pivot(df: DataFrame, category: str, top_n: int = 10) -> DataFrame:
-    """Rows per category with their share of all rows, top n by count."""
-    grouped = df.groupBy(category).agg(F.count("*").alias("record_count"))
-    total = scalar(df.agg(F.count("*")))
+def _count_pivot(grouped: DataFrame, category: str, total: int, top_n: int) -> DataFrame:
     top = _rank_rows(
-        grouped.withColumn("_rows", F.lit(total)),
+        grouped.select(category, "record_count", F.lit(total).alias("_rows")),
         [F.col("record_count").desc(), F.col(category).asc_nulls_last()],
         top_n,
     )
@@ -159,6 +170,20 @@ def record_count_pivot(df: DataFrame, category: str, top_n: int = 10) -> DataFra
     ).orderBy("rank")
 
 
+def record_count_pivots(df: DataFrame, categories: Sequence[str], top_n: int = 10) -> dict[str, DataFrame]:
+    """``record_count_pivot`` for every category, from one pass; its result, one row a category value, is kept."""
+    checkpoint_root(df.sparkSession)
+    grouped = _stacked(df, categories).groupBy("_category", "_value").agg(F.count("*").alias("record_count")).checkpoint()
+    total = df.count()
+    return {c: _count_pivot(_of_category(grouped, df, c), c, total, top_n) for c in categories}
+
+
+def record_count_pivot(df: DataFrame, category: str, top_n: int = 10) -> DataFrame:
+    """Rows per category with their share of all rows, top n by count."""
+    grouped = df.groupBy(category).agg(F.count("*").alias("record_count"))
+    return _count_pivot(grouped, category, df.count(), top_n)
+
+
 def monthly_totals(df: DataFrame, date_col: str, measure: str, how: str = "sum") -> DataFrame:
     """(month_start date, value) per calendar month; months without a date dropped.
 

@@ -43,36 +43,28 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ).orderBy(F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name")))
 
 
-def _pair_exprs(a: str, b: str) -> list[Column]:
-    both = F.col(a).isNotNull() & F.col(b).isNotNull()
-    x = F.when(both, F.col(a).cast("double"))
-    y = F.when(both, F.col(b).cast("double"))
-    cov = F.covar_samp(x, y)
-    denom = F.stddev_samp(x) * F.stddev_samp(y)
-    return [
-        F.count(F.when(both, 1)).alias(f"{a}__{b}__n"),
-        F.try_divide(cov, denom).alias(f"{a}__{b}__r"),
-    ]
-
-
 def correlation_pairs(df: DataFrame, cols: Sequence[str], keep_pos: bool = False) -> DataFrame:
     """Pearson correlation of every pair (a before b) over rows where both are present.
 
     Null when fewer than two such rows or either column is constant over them.
-    All pairs come from one aggregate.
+    All pairs come from one pass: each row counts once for each pair, so that one short
+    aggregate grouped by pair does the work of one long aggregate with columns for every pair.
     """
     pairs = list(itertools.combinations(cols, 2))
     if not pairs:
         return _rows(df.sparkSession, [], "col_a string, col_b string, n_pairs bigint, corr double")
-    wide = df.agg(*[e for a, b in pairs for e in _pair_exprs(a, b)])
-    long = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                 F.col(f"{a}__{b}__n").alias("n_pairs"), F.col(f"{a}__{b}__r").alias("corr"),
-                 F.lit(i).alias("pos"))
-        for i, (a, b) in enumerate(pairs)
-    ])).alias("s")).select("s.*")
-    out = long.orderBy("pos")
-    return out if keep_pos else out.select("col_a", "col_b", "n_pairs", "corr")
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    cells = [F.struct(F.lit(i).alias("pos"), F.col(a).alias("x"), F.col(b).alias("y")) for i, (a, b) in enumerate(pairs)]
+    both = values.select(F.inline(F.array(*cells))).where("x IS NOT NULL AND y IS NOT NULL")
+    found = both.groupBy("pos").agg(
+        F.count("*").alias("n"),
+        F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y")).alias("corr"),
+    )
+    names = _rows(df.sparkSession, [(a, b, i) for i, (a, b) in enumerate(pairs)], "col_a string, col_b string, pos int")
+    out = names.join(found, "pos", "left").orderBy("pos").select(
+        "col_a", "col_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_pairs"), "corr", "pos"
+    )
+    return out if keep_pos else out.drop("pos")
 
 
 def correlation_grid(df: DataFrame, cols: Sequence[str], max_cols: int = 12, min_cols: int = 3) -> DataFrame:

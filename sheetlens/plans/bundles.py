@@ -37,10 +37,13 @@ def _planned(typed: DataFrame) -> Iterator[tuple[str, str, DataFrame]]:
     if dimensions and measures:
         for (d, m), data in agg.category_pivots(typed, dimensions, measures, 10).items():
             yield f"{m} by {d}", "category", data
-    for d in dimensions:
-        yield f"records by {d}", "count", agg.record_count_pivot(typed, d, 10)
-    for date in (c for c, k in kinds.items() if k.startswith("timestamp")):
-        yield from ((f"{m} by month of {date}", "month", agg.month_pivot(typed, date, m)) for m in measures)
+    if dimensions:
+        for d, data in agg.record_count_pivots(typed, dimensions, 10).items():
+            yield f"records by {d}", "count", data
+    if measures:
+        for date in (c for c, k in kinds.items() if k.startswith("timestamp")):
+            for m, data in agg.month_pivots(typed, date, measures).items():
+                yield f"{m} by month of {date}", "month", data
 
 
 def plan_pivots(typed: DataFrame) -> list[Pivot]:

@@ -91,3 +91,8 @@ def test_every_dimension_measure_and_month_has_its_pivot(spark, small_dir):
     dimensions = {t.removeprefix("records by ") for t in titles if t.startswith("records by ")}
     measures = {t.split(" by ")[0] for t in titles} - {"records"}
     assert {f"{m} by {d}" for m in measures for d in dimensions} <= titles
+
+
+def test_pivots_do_not_read_the_order_table_once_each(spark, small_dir):
+    assert orders.load_typed_orders(spark, small_dir).inputFiles()
+    assert not any(p.data.inputFiles() for p in bundles.plan_pivots(orders.load_typed_orders(spark, small_dir)))

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from comparing import assert_same, run_sql
 
+from sheetlens.operators import stats
 from sheetlens.plans import measures, orders
 
 CASES = [
@@ -112,3 +113,10 @@ def test_identifier_sequences_are_not_measures(spark):
     got = {r["column_name"]: r["usable"] for r in usable_measures(df, df.columns).collect()}
     assert got == {"Row Number": False, "Customer ID": True, "Units": True, "Score": True}
     assert headline_metric(df, ["Row Number", "Units"]).first()["measure"] == "Units"
+
+
+def test_pairs_without_common_rows_keep_their_place(spark):
+    rows = [(1.0, 2, None), (2.0, 4, None), (3.0, 6, None), (None, None, 5.0)]
+    found = stats.correlation_pairs(spark.createDataFrame(rows, "a double, b bigint, c double"), ["a", "b", "c"])
+    assert [(r.col_a, r.col_b, r.n_pairs) for r in found.collect()] == [("a", "b", 3), ("a", "c", 0), ("b", "c", 0)]
+    assert [r.corr and round(r.corr, 12) for r in found.collect()] == [1.0, None, None]

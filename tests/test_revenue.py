@@ -40,3 +40,14 @@ def test_pivots_from_shared_passes_equal_single_ones(spark, small_dir):
         single = aggregates.category_pivot(typed, category, measure)
         assert pivot.dtypes == single.dtypes
         assert_same(pivot, single.toPandas(), key=["rank"])
+
+
+def test_month_and_count_pivots_from_one_pass_equal_single_ones(spark, small_dir):
+    typed = load_typed_orders(spark, small_dir)
+    months = aggregates.month_pivots(typed, "order_ts", ["revenue", "quantity"])
+    counts = aggregates.record_count_pivots(typed, ["region", "returned"])
+    assert list(months) == ["revenue", "quantity"] and list(counts) == ["region", "returned"]
+    pairs = [(p, aggregates.month_pivot(typed, "order_ts", m)) for m, p in months.items()]
+    for pivot, single in pairs + [(p, aggregates.record_count_pivot(typed, c)) for c, p in counts.items()]:
+        assert pivot.dtypes == single.dtypes
+        assert_same(pivot, single.toPandas(), key=[pivot.columns[0]])
